@@ -175,3 +175,16 @@ def run_green_question_answers(spark: SparkSession, folder: str) -> DataFrame:
 def run_sql_query(spark: SparkSession, folder: str) -> DataFrame:
     views = {"green_taxi_data": tables.green_trips(spark, folder), "zones": tables.zones(spark, folder)}
     return run_sql(spark, TOP_ZONES_SQL, views)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) for the questions with a unique answer.
+
+SHORT_TRIP_COUNT_SQL = (
+    "SELECT COUNT(*) AS trip_count FROM green_trips "
+    "WHERE lpep_pickup_datetime >= TIMESTAMP '2025-11-01 00:00:00' "
+    "AND lpep_pickup_datetime < TIMESTAMP '2025-12-01 00:00:00' "
+    "AND trip_distance <= 1 AND NOT isnan(trip_distance)")
+
+LONGEST_TRIP_PER_DAY_SQL = (
+    "SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, MAX(trip_distance) AS max_distance "
+    "FROM green_trips WHERE trip_distance < 100 AND NOT isnan(trip_distance) GROUP BY 1")

@@ -216,3 +216,82 @@ def run_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     return tables.green_trips(spark, folder)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the reports return.
+
+_GREEN_CLEAN = (
+    "WITH g AS (SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, payment_type, "
+    "CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount, "
+    "CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount, "
+    "CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance FROM green_trips), "
+    "z AS (SELECT LocationID, CASE WHEN Zone IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', "
+    "'-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL "
+    "ELSE Zone END AS Zone, CASE WHEN Borough IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', "
+    "'-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL "
+    "ELSE Borough END AS Borough FROM taxi_zones) "
+)
+
+DAILY_ZONE_REVENUE_SQL = _GREEN_CLEAN + (
+    "SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, PULocationID, COUNT(*) AS trips, "
+    "SUM(total_amount) AS revenue FROM g GROUP BY 1, 2")
+
+BOROUGH_DAILY_REVENUE_SQL = _GREEN_CLEAN + (
+    "SELECT CAST(g.lpep_pickup_datetime AS DATE) AS pickup_date, z.Borough, COUNT(*) AS trips, "
+    "SUM(g.total_amount) AS revenue FROM g JOIN z ON g.PULocationID = z.LocationID GROUP BY 1, 2")
+
+ZONE_PAIR_TRIP_COUNTS_SQL = _GREEN_CLEAN + (
+    "SELECT pu.Zone AS pickup_zone, d.Zone AS dropoff_zone, COUNT(*) AS trips FROM g "
+    "JOIN z pu ON g.PULocationID = pu.LocationID JOIN z d ON g.DOLocationID = d.LocationID GROUP BY 1, 2")
+
+TRIP_DURATION_BY_DAY_SQL = _GREEN_CLEAN + (
+    "SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips, "
+    "AVG(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 60e6 AS avg_minutes, "
+    "MIN(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 60e6 AS min_minutes, "
+    "MAX(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 60e6 AS max_minutes "
+    "FROM g GROUP BY 1")
+
+PAYMENT_TYPE_TIPS_SQL = _GREEN_CLEAN + (
+    "SELECT payment_type, COUNT(*) AS trips, SUM(tip_amount) AS tip_sum, AVG(tip_amount) AS avg_tip "
+    "FROM g GROUP BY 1")
+
+ZONE_DAILY_RANK_SQL = _GREEN_CLEAN + (
+    "SELECT * FROM (SELECT pickup_date, PULocationID, trips, "
+    "CAST(RANK() OVER (PARTITION BY pickup_date ORDER BY trips DESC) AS INTEGER) AS rank FROM "
+    "(SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, PULocationID, COUNT(*) AS trips FROM g "
+    "GROUP BY 1, 2)) WHERE rank <= 3")
+
+ROLLING_WEEK_ZONE_TRIPS_SQL = _GREEN_CLEAN + (
+    "SELECT d.PULocationID, d.pickup_date, d.trips, "
+    "(SELECT SUM(e.trips) FROM (SELECT PULocationID, CAST(lpep_pickup_datetime AS DATE) AS pickup_date, "
+    "COUNT(*) AS trips FROM g GROUP BY 1, 2) e WHERE e.PULocationID = d.PULocationID "
+    "AND e.pickup_date BETWEEN d.pickup_date - INTERVAL 6 DAY AND d.pickup_date) AS week_trips "
+    "FROM (SELECT PULocationID, CAST(lpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips "
+    "FROM g GROUP BY 1, 2) d")
+
+FARE_COMPONENT_MISMATCH_SQL = (
+    "WITH g AS (SELECT lpep_pickup_datetime, "
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in (
+        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+        "total_amount", "congestion_surcharge", "cbd_congestion_fee", "ehail_fee"))
+    + " FROM green_trips), c AS (SELECT lpep_pickup_datetime, "
+    "(fare_amount IS NOT NULL AND extra IS NOT NULL AND mta_tax IS NOT NULL AND tip_amount IS NOT NULL "
+    "AND tolls_amount IS NOT NULL AND improvement_surcharge IS NOT NULL AND total_amount IS NOT NULL) AS checked, "
+    "abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge "
+    "+ coalesce(congestion_surcharge, 0) + coalesce(cbd_congestion_fee, 0) + coalesce(ehail_fee, 0))) AS gap "
+    "FROM g) SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, "
+    "COUNT(*) FILTER (WHERE checked) AS rows_checked, "
+    "COUNT(*) FILTER (WHERE checked AND gap > 0.005) AS rows_mismatched FROM c GROUP BY 1")
+
+UNKNOWN_ZONE_TRIPS_SQL = (
+    "SELECT 'pickup' AS role, PULocationID AS location_id, COUNT(*) AS trips FROM green_trips "
+    "WHERE PULocationID NOT IN (SELECT LocationID FROM taxi_zones) GROUP BY 2 UNION ALL "
+    "SELECT 'dropoff' AS role, DOLocationID AS location_id, COUNT(*) AS trips FROM green_trips "
+    "WHERE DOLocationID NOT IN (SELECT LocationID FROM taxi_zones) GROUP BY 2")
+
+ZONE_TRIP_COVERAGE_SQL = _GREEN_CLEAN + (
+    "SELECT z.LocationID, z.Zone, "
+    "coalesce((SELECT COUNT(*) FROM g WHERE g.PULocationID = z.LocationID), 0) AS pickups, "
+    "coalesce((SELECT COUNT(*) FROM g WHERE g.DOLocationID = z.LocationID), 0) AS dropoffs FROM z")
+
+TABLE_PROFILE_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM green_trips"

@@ -152,3 +152,67 @@ def run_congestion_surcharge_by_month(spark: SparkSession, folder: str) -> DataF
 
 def run_fleet_daily_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_daily_comparison(tables.yellow_trips(spark, folder), tables.green_trips(spark, folder))
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+
+_NULL_SPELLINGS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+                   "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
+
+
+def _sql_int(c: str) -> str:
+    d = f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS DECIMAL(38,10))"
+    return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END AS {c}"
+
+
+def _sql_double(c: str) -> str:
+    return f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS DOUBLE) AS {c}"
+
+
+def _sql_ts(c: str) -> str:
+    return f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS TIMESTAMP) AS {c}"
+
+
+# The yellow feed typed leniently, as a common table expression ``y``.
+YELLOW_TYPED_CTE = (
+    "WITH y AS (SELECT source_file, "
+    + ", ".join([_sql_int(c) for c in ("VendorID", "passenger_count", "RatecodeID", "PULocationID",
+                                       "DOLocationID", "payment_type")]
+                + [_sql_double(c) for c in ("trip_distance", "total_amount", "congestion_surcharge")]
+                + [_sql_ts("tpep_pickup_datetime")])
+    + " FROM yellow_trips_raw) ")
+
+HOURLY_PICKUP_COUNTS_SQL = YELLOW_TYPED_CTE + (
+    "SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CAST(hour(tpep_pickup_datetime) AS INTEGER) "
+    "AS pickup_hour, COUNT(*) AS trips FROM y WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2")
+
+PASSENGER_COUNT_DISTRIBUTION_SQL = YELLOW_TYPED_CTE + (
+    "SELECT source_file, passenger_count, COUNT(*) AS trips FROM y GROUP BY 1, 2")
+
+MONTHLY_TRIP_SUMMARY_SQL = YELLOW_TYPED_CTE + (
+    "SELECT source_file, COUNT(*) AS trips, SUM(total_amount) AS revenue, AVG(trip_distance) AS avg_distance "
+    "FROM y GROUP BY 1")
+
+CONGESTION_SURCHARGE_BY_MONTH_SQL = YELLOW_TYPED_CTE + (
+    "SELECT source_file, COUNT(*) FILTER (WHERE congestion_surcharge > 0) AS charged_trips, "
+    "SUM(congestion_surcharge) AS surcharge_sum FROM y GROUP BY 1")
+
+STRAY_PICKUP_ROWS_SQL = YELLOW_TYPED_CTE + (
+    ", m AS (SELECT *, CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01' AS TIMESTAMP) AS lo FROM y) "
+    "SELECT source_file, COUNT(*) FILTER (WHERE tpep_pickup_datetime < lo OR "
+    "tpep_pickup_datetime >= lo + INTERVAL 1 MONTH) AS outside_count, "
+    "MIN(tpep_pickup_datetime) FILTER (WHERE tpep_pickup_datetime < lo OR "
+    "tpep_pickup_datetime >= lo + INTERVAL 1 MONTH) AS earliest_pickup, "
+    "MAX(tpep_pickup_datetime) FILTER (WHERE tpep_pickup_datetime < lo OR "
+    "tpep_pickup_datetime >= lo + INTERVAL 1 MONTH) AS latest_pickup FROM m GROUP BY 1")
+
+VENDOR_MONTHLY_SHARE_SQL = YELLOW_TYPED_CTE + (
+    "SELECT pickup_month, VendorID, trips, trips / SUM(trips) OVER (PARTITION BY pickup_month) AS share FROM "
+    "(SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, VendorID, COUNT(*) AS trips FROM y "
+    "WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)")
+
+BUSIEST_HOUR_PER_ZONE_SQL = YELLOW_TYPED_CTE + (
+    "SELECT PULocationID, CAST(hour AS INTEGER) AS busiest_hour, trips FROM (SELECT PULocationID, hour, trips, "
+    "ROW_NUMBER() OVER (PARTITION BY PULocationID ORDER BY trips DESC, hour ASC) AS rn FROM "
+    "(SELECT PULocationID, hour(tpep_pickup_datetime) AS hour, COUNT(*) AS trips FROM y "
+    "WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)) WHERE rn = 1")
