@@ -4,6 +4,7 @@ import pytest
 
 from farebox.plans import green_questions as gq
 from farebox.plans import green_reports as gr
+from farebox.plans import primitives as pr
 from farebox.plans import yellow_reports as yr
 from tests.oracle import same_rows
 
@@ -35,3 +36,24 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, runner, sql):
     folder = f"{data_dir}/{scale}"
     same_rows(runner(spark, folder), folder, sql)
+
+
+PRIMITIVE_CASES = [
+    (pr.run_filter_equals, pr.FILTER_EQUALS_SQL),
+    (pr.run_filter_threshold, pr.FILTER_THRESHOLD_SQL),
+    (pr.run_filter_time_range, pr.FILTER_TIME_RANGE_SQL),
+    (pr.run_filter_on_date, pr.FILTER_ON_DATE_SQL),
+    (pr.run_filter_date_range, pr.FILTER_DATE_RANGE_SQL),
+    (pr.run_filter_conjunction, pr.FILTER_CONJUNCTION_SQL),
+    (pr.run_date_literal_compare, pr.DATE_LITERAL_COMPARE_SQL),
+    (pr.run_count_rows, pr.COUNT_ROWS_SQL),
+    (pr.run_min_max, pr.MIN_MAX_SQL),
+    (pr.run_average, pr.AVERAGE_SQL),
+    (pr.run_group_max, pr.GROUP_MAX_SQL),
+    (pr.run_group_count, pr.GROUP_COUNT_SQL),
+]
+
+
+@pytest.mark.parametrize("runner,sql", PRIMITIVE_CASES, ids=[c[0].__name__ for c in PRIMITIVE_CASES])
+def test_primitives_match_reference_sql(spark, sf, runner, sql):
+    same_rows(runner(spark, sf), sf, sql)
