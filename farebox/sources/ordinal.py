@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import BROADCAST_ROW_LIMIT
+from farebox.session import checkpoint_root
 
 _FILE, _BLOCK, _SEQ = "_ord_file", "_ord_block", "_ord_seq"
 
@@ -61,6 +62,10 @@ def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = ()) ->
 
     contiguous = True
     if keys:
+        # The run table is small (one row per split and group); materialise it once
+        # in the checkpoint folder so the contiguity check and the join share it.
+        checkpoint_root(df.sparkSession)
+        runs = runs.checkpoint()
         gaps = runs.where(F.col("_ord_last") - F.col("_ord_first") + 1 != F.col("_ord_n")).limit(1).count()
         contiguous = gaps == 0
 
