@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from farebox.functions.casting import type_yellow, untypeable
 from farebox.functions.nulls import normalize_nulls, null_if_token
 from farebox.plans import tables
+from farebox.schemas import NULL_TOKENS, YELLOW_COLUMNS, YELLOW_NON_TIME_COLUMNS, YELLOW_TIME_COLUMNS, YELLOW_TYPES
 from farebox.session import work_folder
-from farebox.schemas import YELLOW_COLUMNS, YELLOW_NON_TIME_COLUMNS, YELLOW_TIME_COLUMNS, YELLOW_TYPES
 from farebox.sinks.tables import write_parquet
 from farebox.sources.files import numbered_lines
 
@@ -152,3 +152,18 @@ def run_trip_row_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_trip_rows(tables.yellow_lines(spark, folder))
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+
+_SPELLINGS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+NORMALIZE_NULLS_SQL = "SELECT source_file, " + ", ".join(
+    f"CASE WHEN {c} IN ({_SPELLINGS}) THEN NULL ELSE {c} END AS {c}" for c in YELLOW_COLUMNS
+) + " FROM yellow_trips_raw"
+
+DUPLICATE_TRIP_ROWS_SQL = (
+    "WITH c AS (SELECT source_file, " + ", ".join(YELLOW_COLUMNS) + ", COUNT(*) AS n FROM yellow_trips_raw "
+    "GROUP BY ALL), f AS (SELECT source_file, n, COUNT(*) OVER (PARTITION BY " + ", ".join(YELLOW_COLUMNS)
+    + ") AS files FROM c) SELECT source_file, SUM(n) AS line_count, COUNT(*) AS distinct_lines, "
+    "SUM(CASE WHEN files > 1 THEN n ELSE 0 END) AS lines_in_other_files FROM f GROUP BY 1")

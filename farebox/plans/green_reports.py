@@ -295,3 +295,10 @@ ZONE_TRIP_COVERAGE_SQL = _GREEN_CLEAN + (
     "coalesce((SELECT COUNT(*) FROM g WHERE g.DOLocationID = z.LocationID), 0) AS dropoffs FROM z")
 
 TABLE_PROFILE_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM green_trips"
+
+ZONE_NAME_CONFLICTS_SQL = _GREEN_CLEAN + (
+    "SELECT lower(trim(Zone)) AS normalized_name, list_sort(list(DISTINCT LocationID)) AS location_ids, "
+    "COUNT(DISTINCT Zone) AS spellings FROM z WHERE Zone IS NOT NULL GROUP BY 1 "
+    "HAVING COUNT(DISTINCT LocationID) >= 2")
+
+PARQUET_SCAN_SQL = "SELECT * FROM green_trips"

@@ -216,3 +216,15 @@ BUSIEST_HOUR_PER_ZONE_SQL = YELLOW_TYPED_CTE + (
     "ROW_NUMBER() OVER (PARTITION BY PULocationID ORDER BY trips DESC, hour ASC) AS rn FROM "
     "(SELECT PULocationID, hour(tpep_pickup_datetime) AS hour, COUNT(*) AS trips FROM y "
     "WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)) WHERE rn = 1")
+
+AIRPORT_TRIP_SUMMARY_SQL = YELLOW_TYPED_CTE + (
+    ", a AS (SELECT DISTINCT LocationID FROM taxi_zones WHERE service_zone = 'Airports') "
+    "SELECT source_file, COUNT(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM a)) AS airport_pickups, "
+    "COUNT(*) FILTER (WHERE DOLocationID IN (SELECT LocationID FROM a)) AS airport_dropoffs, "
+    "COUNT(*) FILTER (WHERE RatecodeID = 2) AS flat_fare_trips FROM y GROUP BY 1")
+
+FLEET_DAILY_COMPARISON_SQL = YELLOW_TYPED_CTE + (
+    "SELECT fleet, CAST(ts AS DATE) AS pickup_date, COUNT(*) AS trips, SUM(total_amount) AS revenue FROM ("
+    "SELECT 'yellow' AS fleet, tpep_pickup_datetime AS ts, total_amount FROM y UNION ALL "
+    "SELECT 'green', lpep_pickup_datetime, CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END "
+    "FROM green_trips) WHERE ts IS NOT NULL GROUP BY 1, 2")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from farebox.plans import feed_quality as fq
 from farebox.plans import green_questions as gq
 from farebox.plans import green_reports as gr
 from farebox.plans import primitives as pr
@@ -28,6 +29,12 @@ CASES = [
     (yr.run_stray_pickup_rows, yr.STRAY_PICKUP_ROWS_SQL),
     (yr.run_vendor_monthly_share, yr.VENDOR_MONTHLY_SHARE_SQL),
     (yr.run_busiest_hour_per_zone, yr.BUSIEST_HOUR_PER_ZONE_SQL),
+    (yr.run_airport_trip_summary, yr.AIRPORT_TRIP_SUMMARY_SQL),
+    (yr.run_fleet_daily_comparison, yr.FLEET_DAILY_COMPARISON_SQL),
+    (gr.run_zone_name_conflicts, gr.ZONE_NAME_CONFLICTS_SQL),
+    (gr.run_parquet_scan, gr.PARQUET_SCAN_SQL),
+    (fq.run_normalize_nulls, fq.NORMALIZE_NULLS_SQL),
+    (fq.run_duplicate_trip_rows, fq.DUPLICATE_TRIP_ROWS_SQL),
 ]
 
 
