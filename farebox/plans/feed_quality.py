@@ -6,7 +6,7 @@ find what a load would reject or silently keep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.casting import type_yellow, untypeable
@@ -88,15 +88,19 @@ def split_typeable(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_load(lines: DataFrame, trips_path: str, quarantine_path: str) -> dict[str, int]:
     """Write typeable lines to the trip table and the others, with their reason, to quarantine.
 
-    Returns the counts read, stored and quarantined; stored plus quarantined
-    equals read or the job fails.
+    Lines read are counted while the trip table is written (an observed metric
+    on the unfiltered lines), so counting costs no extra pass. Returns the
+    counts read, stored and quarantined; stored plus quarantined must equal
+    read or the job fails.
     """
+    spark = lines.sparkSession
     numbered = row_ordinal(lines)
-    good, bad = split_typeable(numbered)
+    observed = Observation("lines_read")
+    good, _ = split_typeable(numbered.observe(observed, F.count(F.lit(1)).alias("n")))
+    _, bad = split_typeable(numbered)
     write_parquet(good, trips_path)
     write_parquet(bad, quarantine_path)
-    spark = lines.sparkSession
-    read = lines.count()
+    read = int(observed.get["n"])
     stored = spark.read.parquet(trips_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
     if stored + quarantined != read:
