@@ -88,18 +88,33 @@ def type_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True,
 
     Columns are matched by name (case-insensitively, as Spark resolves names), so a
     file whose header lists the columns in another order types correctly.
+
+    The work is laid out in stacked projections (null spellings, then values,
+    then the strict check) so each field's text is normalised once and every
+    later step refers to it by name; plans stay small and nothing is computed twice.
     """
     lookup = {k.lower(): v for k, v in types.items()}
+    kinds = {c: lookup.get(c.lower()) for c in df.columns}
+    targets = [c for c in df.columns if kinds[c] is not None]
+    if not targets:
+        return df
+    text_name = {c: f"__text_{i}" for i, c in enumerate(targets)}
+    value_name = {c: f"__value_{i}" for i, c in enumerate(targets)}
+    passthrough = [F.col(c) for c in df.columns if kinds[c] is None]
+    texts = df.select(*passthrough, *[
+        (null_if_token(F.col(c)) if normalize else F.col(c)).alias(text_name[c]) for c in targets])
+    values = texts.select("*", *[typed_value(F.col(text_name[c]), kinds[c]).alias(value_name[c]) for c in targets])
     out = []
     for c in df.columns:
-        kind = lookup.get(c.lower())
-        if kind is None:
+        if kinds[c] is None:
             out.append(F.col(c))
             continue
-        text = null_if_token(F.col(c)) if normalize else F.col(c)
-        value = strict_value(text, kind, c) if strict else typed_value(text, kind)
+        text, value = F.col(text_name[c]), F.col(value_name[c])
+        if strict and kinds[c] != "string":
+            message = F.concat(F.lit(f"cannot type column {c} as {kinds[c]}: '"), text, F.lit("'"))
+            value = F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
         out.append(value.alias(c))
-    return df.select(*out)
+    return values.select(*out)
 
 
 def type_yellow(df: DataFrame, strict: bool = True, order: Iterable[str] | None = None) -> DataFrame:
