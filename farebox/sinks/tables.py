@@ -39,6 +39,21 @@ def replace_table(df: DataFrame, table: str, location: str | None = None) -> Non
     _writer(df, "overwrite", location).saveAsTable(table)
 
 
+def create_table(spark: SparkSession, table: str, columns_ddl: str, location: str | None = None) -> None:
+    """Create an empty Parquet table from declared columns, e.g. ``id INT, name VARCHAR(50)``.
+
+    Declared lengths are enforced: inserting longer text fails the insert.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE {table} ({columns_ddl}) USING parquet{where}")
+
+
+def insert_rows(df: DataFrame, table: str) -> None:
+    """Insert rows into an existing table, matching columns by name."""
+    spark = df.sparkSession
+    df.select(*spark.table(table).columns).write.insertInto(table)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of Parquet files at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

@@ -124,3 +124,21 @@ def test_sample_types_reads_first_lines_only(spark, tmp_path):
     assert types["RatecodeID"] == ("double", 100)
     assert types["payment_type"] == ("string", 0)
     assert types["tpep_pickup_datetime"][0] == "string"
+
+
+def test_chunks_split_lines_in_file_order(spark, landing):
+    from farebox.plans.loaded_checks import chunk_row_counts, with_chunks
+    typed = loads.read_month(spark, landing, 2021, 1)
+    counts = sorted(tuple(r) for r in chunk_row_counts(typed, 100).collect())
+    assert counts == [(0, 100), (1, 100), (2, 50)]
+    chunked = with_chunks(typed, 100).select("chunk_id", "index").collect()
+    assert all(r.chunk_id == r["index"] // 100 for r in chunked)
+
+
+def test_create_and_insert_enforces_declared_length(spark, tmp_path):
+    sinks.create_table(spark, "round_trip_test", "id INT, name VARCHAR(50)", str(tmp_path / "rt"))
+    sinks.insert_rows(spark.createDataFrame([(1, "Hello Docker")], "id int, name string"), "round_trip_test")
+    assert [tuple(r) for r in spark.table("round_trip_test").collect()] == [(1, "Hello Docker")]
+    with pytest.raises(Exception):
+        sinks.insert_rows(spark.createDataFrame([(2, "x" * 51)], "id int, name string"), "round_trip_test")
+    assert spark.table("round_trip_test").count() == 1
