@@ -16,21 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT = "folder string, name string, content string"
-
+from farebox.sources.storage import filesystem as storage_filesystem
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
+OUTPUT = "folder string, name string, content string"
 
 
 def _list_folders(batches: Iterator[pd.DataFrame], root: str, skip: str) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = storage_filesystem(root)
     for batch in batches:
         out = []
         for folder in batch["folder"]:
@@ -50,7 +44,7 @@ def _list_folders(batches: Iterator[pd.DataFrame], root: str, skip: str) -> Iter
 def _subfolders(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = storage_filesystem(root)
     for batch in batches:
         out = []
         for parent in batch["parent"]:

@@ -9,8 +9,10 @@ combined with ``unionByName``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import csv
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from farebox.functions.casting import type_yellow
 from farebox.functions.nulls import nan_to_null, normalize_nulls
 from farebox.schemas import ZONE_TEXT_COLUMNS
 from farebox.sources.ordinal import with_ordinal
+from farebox.sources.storage import first_line
 
 MONTH_FILE = "yellow_tripdata_{year}-{month:02d}.csv.gz"
 _MONTH_IN_NAME = r"(\d{4}-\d{2})"
@@ -29,18 +32,38 @@ def _csv_reader(spark: SparkSession):
             .option("escape", '"').option("mode", "FAILFAST"))
 
 
+def _header_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        headers = []
+        for p in batch["path"]:
+            headers.append(next(csv.reader([first_line(p)]), []))
+        yield pd.DataFrame({"path": batch["path"], "header": headers})
+
+
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The header of each CSV file, read in Spark tasks (first line only, any codec).
+
+    One small job for any number of files; a missing file fails it.
+    """
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    spread = listing.repartition(min(len(paths), spark.sparkContext.defaultParallelism))
+    rows = spread.mapInPandas(_header_rows, "path string, header array<string>").collect()
+    return {r.path: tuple(r.header) for r in rows}
+
+
 def read_csv_text(spark: SparkSession, paths: Sequence[str] | str, file_column: str | None = None,
                   ordinal: str | None = None) -> DataFrame:
     """Read CSV files with a header as text columns named by each file's header.
 
-    ``file_column`` adds the file name each line came from; ``ordinal`` adds the
-    line's 0-based position within its file. An empty field reads as ``""``.
+    ``paths`` are files; files whose headers differ are read apart and combined
+    by name. ``file_column`` adds the file name each line came from; ``ordinal``
+    adds the line's 0-based position within its file. An empty field reads as ``""``.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
+    headers = csv_headers(spark, path_list)
     by_header: dict[tuple[str, ...], list[str]] = {}
     for p in path_list:
-        header = tuple(_csv_reader(spark).csv(p).columns)
-        by_header.setdefault(header, []).append(p)
+        by_header.setdefault(headers[p], []).append(p)
     frames = []
     for header, group in by_header.items():
         # CSV cannot tell an empty field from a missing one; both read as the empty text.

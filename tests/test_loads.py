@@ -142,3 +142,19 @@ def test_create_and_insert_enforces_declared_length(spark, tmp_path):
     with pytest.raises(Exception):
         sinks.insert_rows(spark.createDataFrame([(2, "x" * 51)], "id int, name string"), "round_trip_test")
     assert spark.table("round_trip_test").count() == 1
+
+
+def test_missing_month_fails_the_read(spark, landing):
+    from farebox.sources.files import read_month_files
+    with pytest.raises(Exception):
+        read_month_files(spark, landing, 2021, [1, 4]).count()
+
+
+def test_headers_are_read_per_file(spark, landing, tmp_path):
+    from farebox.sources.files import csv_headers
+    reordered = str(tmp_path / "rev.csv")
+    with open(reordered, "w", newline="") as fh:
+        csv.writer(fh).writerow(list(reversed(YELLOW_COLUMNS)))
+    paths = [os.path.join(landing, "yellow_tripdata_2021-01.csv.gz"), reordered]
+    got = csv_headers(spark, paths)
+    assert got[paths[0]] == tuple(YELLOW_COLUMNS) and got[paths[1]] == tuple(reversed(YELLOW_COLUMNS))
