@@ -158,7 +158,7 @@ def run_duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_trip_rows(tables.yellow_lines(spark, folder))
 
 
-# Reference SQL (DuckDB, over the raw tables as views).
+# The same results stated as DuckDB SQL over the raw tables as views.
 
 _SPELLINGS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 

@@ -177,7 +177,7 @@ def run_sql_query(spark: SparkSession, folder: str) -> DataFrame:
     return run_sql(spark, TOP_ZONES_SQL, views)
 
 
-# Reference SQL (DuckDB, over the raw tables as views) for the questions with a unique answer.
+# The questions with a unique answer, stated as DuckDB SQL over the raw tables as views.
 
 SHORT_TRIP_COUNT_SQL = (
     "SELECT COUNT(*) AS trip_count FROM green_trips "

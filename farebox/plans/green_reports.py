@@ -218,7 +218,7 @@ def run_parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     return tables.green_trips(spark, folder)
 
 
-# Reference SQL (DuckDB, over the raw tables as views) stating what the reports return.
+# What the reports return, stated as DuckDB SQL over the raw tables as views.
 
 _GREEN_CLEAN = (
     "WITH g AS (SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, payment_type, "

@@ -223,7 +223,7 @@ def run_month_export(spark: SparkSession, folder: str, month: int = 11) -> DataF
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, over the raw tables as views).
+# The same results stated as DuckDB SQL over the raw tables as views.
 
 FILTER_EQUALS_SQL = "SELECT * FROM green_trips WHERE payment_type = 1"
 FILTER_THRESHOLD_SQL = "SELECT * FROM green_trips WHERE trip_distance <= 1"

@@ -154,7 +154,7 @@ def run_fleet_daily_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_daily_comparison(tables.yellow_trips(spark, folder), tables.green_trips(spark, folder))
 
 
-# Reference SQL (DuckDB, over the raw tables as views).
+# The same results stated as DuckDB SQL over the raw tables as views.
 
 _NULL_SPELLINGS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
                    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")

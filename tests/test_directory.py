@@ -12,6 +12,7 @@ def test_scan_lists_direct_entries_only(spark, tmp_path):
     (batch / "empty.txt").write_bytes(b"")
     (batch / "script.py").write_text("print('scan')")
     (batch / "nested" / "inner.txt").write_text("not listed")
+    # Deliberately invalid UTF-8, made up for the test.
     (batch / "broken.txt").write_bytes(b"ok\xff")
     (tmp_path / "test" / "other").mkdir()
     rows = {(r.folder, r.name): r.content for r in directory_text_scan(spark, str(tmp_path)).collect()}

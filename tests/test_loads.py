@@ -13,6 +13,7 @@ from farebox.sources.files import read_csv_text, read_yellow_csv, sample_types
 
 
 def _row(i, month="2021-01", passengers="1"):
+    # A trip line made up for the test; fields vary with i so lines can be told apart.
     day = 1 + i % 28
     values = {c: "0.5" for c in YELLOW_COLUMNS}
     values.update(VendorID=str(1 + i % 2), passenger_count=passengers, RatecodeID="1.0",
@@ -137,8 +138,8 @@ def test_chunks_split_lines_in_file_order(spark, landing):
 
 def test_create_and_insert_enforces_declared_length(spark, tmp_path):
     sinks.create_table(spark, "round_trip_test", "id INT, name VARCHAR(50)", str(tmp_path / "rt"))
-    sinks.insert_rows(spark.createDataFrame([(1, "Hello Docker")], "id int, name string"), "round_trip_test")
-    assert [tuple(r) for r in spark.table("round_trip_test").collect()] == [(1, "Hello Docker")]
+    sinks.insert_rows(spark.createDataFrame([(1, "first row")], "id int, name string"), "round_trip_test")
+    assert [tuple(r) for r in spark.table("round_trip_test").collect()] == [(1, "first row")]
     with pytest.raises(Exception):
         sinks.insert_rows(spark.createDataFrame([(2, "x" * 51)], "id int, name string"), "round_trip_test")
     assert spark.table("round_trip_test").count() == 1

@@ -1,4 +1,4 @@
-"""Each report against reference SQL run by DuckDB over the same tables."""
+"""Each report against SQL stating its result, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("runner,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, scale, runner, sql):
+def test_matches_sql_statement(spark, data_dir, scale, runner, sql):
     folder = f"{data_dir}/{scale}"
     same_rows(runner(spark, folder), folder, sql)
 
@@ -62,5 +62,5 @@ PRIMITIVE_CASES = [
 
 
 @pytest.mark.parametrize("runner,sql", PRIMITIVE_CASES, ids=[c[0].__name__ for c in PRIMITIVE_CASES])
-def test_primitives_match_reference_sql(spark, sf, runner, sql):
+def test_primitives_match_sql_statement(spark, sf, runner, sql):
     same_rows(runner(spark, sf), sf, sql)

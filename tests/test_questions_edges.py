@@ -7,6 +7,8 @@ import pytest
 from farebox.functions.nulls import normalize_nulls
 from farebox.plans import green_questions as gq
 
+# Trips and zones made up for the test: boundary times and distances, NULLs,
+# an unknown zone id, a shared zone name and a null spelling.
 TRIPS = [
     (1, "2025-10-31 23:59:59", 0.5, 1, 2, 5.0, 90.0),
     (2, "2025-11-01 00:00:00", 1.0, 1, 2, 10.0, 2.0),
