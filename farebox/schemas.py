@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # Null spellings a CSV field may hold: the empty field plus the default
-# missing-value markers of the pandas CSV reader the feed was built around.
+# missing-value markers of the pandas CSV reader.
 NULL_TOKENS: tuple[str, ...] = (
     "",
     "#N/A",
