@@ -102,7 +102,7 @@ def type_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True,
     value_name = {c: f"__value_{i}" for i, c in enumerate(targets)}
     passthrough = [F.col(c) for c in df.columns if kinds[c] is None]
     texts = df.select(*passthrough, *[
-        (null_if_token(F.col(c)) if normalize else F.col(c)).alias(text_name[c]) for c in targets])
+        (null_if_token(c) if normalize else F.col(c)).alias(text_name[c]) for c in targets])
     values = texts.select("*", *[typed_value(F.col(text_name[c]), kinds[c]).alias(value_name[c]) for c in targets])
     out = []
     for c in df.columns:

@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 from farebox.schemas import NULL_TOKENS
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_token(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """NULL when the text equals one of ``tokens`` exactly (case and blanks matter)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(list(tokens)), c)
+    """NULL when the text equals one of ``tokens`` exactly (case and blanks matter).
+
+    Given a column name, the test is built as one SQL expression (planned as a
+    hash-set lookup), which keeps building wide projections cheap.
+    """
+    if isinstance(col, str):
+        name = "`" + col.replace("`", "``") + "`"
+        spelled = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({spelled}) THEN NULL ELSE {name} END")
+    return F.when(~col.isin(list(tokens)), col)
 
 
 def normalize_nulls(df: DataFrame, columns: Iterable[str] | None = None,
@@ -26,7 +37,7 @@ def normalize_nulls(df: DataFrame, columns: Iterable[str] | None = None,
     targets = set(columns) if columns is not None else string_cols
     toks = list(tokens)
     return df.select(*[
-        null_if_token(F.col(c), toks).alias(c) if c in targets else F.col(c)
+        null_if_token(c, toks).alias(c) if c in targets else F.col(c)
         for c in df.columns
     ])
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.casting import type_yellow
 from farebox.functions.nulls import nan_to_null, normalize_nulls
@@ -66,8 +67,11 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str] | str, file_column:
         by_header.setdefault(headers[p], []).append(p)
     frames = []
     for header, group in by_header.items():
+        # The header is known, so Spark need not read it again to name the columns;
+        # the schema lists the file's own names in the file's own order.
+        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         # CSV cannot tell an empty field from a missing one; both read as the empty text.
-        df = text_as_read(_csv_reader(spark).csv(group), header)
+        df = text_as_read(_csv_reader(spark).schema(schema).csv(group), header)
         if file_column:
             df = df.withColumn(file_column, F.col("_metadata.file_name"))
         if ordinal:
