@@ -43,6 +43,12 @@ def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = ()) ->
     available and the scan order is the file order.
     """
     keys = list(by)
+    n_partitions = df.rdd.getNumPartitions()
+    n_files = len(df.inputFiles())
+    if not keys and n_partitions == 1 and n_files == 1:
+        # One file read as one split (a gzip month, a small file): the scan order
+        # is the file order and the partition's row counter is the line number.
+        return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
     base = df.select(
         "*",
         F.col("_metadata.file_path").alias(_FILE),
@@ -70,7 +76,7 @@ def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = ()) ->
         contiguous = gaps == 0
 
     # One row per split (and group): bounded by the number of input splits.
-    n_runs_bound = df.rdd.getNumPartitions() + len(df.inputFiles())
+    n_runs_bound = n_partitions + n_files
     small = runs.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(group)],
                         "_ord_offset", "_ord_first")
     if n_runs_bound * max(1, len(keys) + 1) <= BROADCAST_ROW_LIMIT:
