@@ -88,7 +88,7 @@ def load_star(spark: SparkSession, trips_parquet: str, zones_csv: str,
 
 def accumulated_schema():
     s = yellow_typed_schema()
-    return s.add("source_month", "string")
+    return s.add("pickup_date", "date").add("source_month", "string")
 
 
 def load_into_months(spark: SparkSession, prefix: str, year: int, month: int, location: str) -> None:
@@ -98,9 +98,15 @@ def load_into_months(spark: SparkSession, prefix: str, year: int, month: int, lo
     the job writes, and only when the job commits: a failed load (for example
     a month holding untypeable values) leaves the table as it was. The month
     comes from the file name, so a late pickup stays with the file it came in.
+
+    Each file also stores ``pickup_date`` and is sorted by pickup time: Parquet
+    row-group statistics on a DATE column let a one-day filter skip the rest of
+    the table (statistics on zoneless timestamps are not used for skipping).
     """
     typed = read_month_files(spark, prefix, year, [month], strict=True)
-    (typed.select(*YELLOW_COLUMNS, "source_month").write.mode("overwrite")
+    rows = typed.select(*YELLOW_COLUMNS, F.to_date("tpep_pickup_datetime").alias("pickup_date"), "source_month")
+    # Leading with the partition column keeps this order through the partitioned write.
+    (rows.sortWithinPartitions("source_month", "pickup_date", "tpep_pickup_datetime").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_month").parquet(location))
 
 
@@ -112,9 +118,15 @@ def accumulate_months(spark: SparkSession, prefix: str, location: str, year: int
     return read_accumulated(spark, location)
 
 
-def read_accumulated(spark: SparkSession, location: str) -> DataFrame:
+def read_accumulated(spark: SparkSession, location: str, with_pickup_date: bool = False) -> DataFrame:
+    """The month-partitioned table: ``source_month`` then the typed columns.
+
+    ``with_pickup_date`` keeps the stored pickup date for filters that should
+    skip data (see :func:`farebox.plans.loaded_checks.trips_on_date`).
+    """
     df = spark.read.schema(accumulated_schema()).parquet(location)
-    return df.select("source_month", *YELLOW_COLUMNS)
+    extra = ["pickup_date"] if with_pickup_date else []
+    return df.select("source_month", *YELLOW_COLUMNS, *extra)
 
 
 __all__ = [

@@ -45,8 +45,15 @@ def top_pickup_locations(trips: DataFrame, k: int = 10) -> DataFrame:
 
 
 def trips_on_date(trips: DataFrame, day: str = "2021-02-15") -> DataFrame:
-    """Every trip picked up on ``day``, whatever monthly file it came in."""
-    return trips.where(on_date(PICKUP, day))
+    """Every trip picked up on ``day``, whatever monthly file it came in.
+
+    When the table stores ``pickup_date`` the filter also tests it, so Parquet
+    skips row groups of other days; the column is dropped from the result.
+    """
+    rows = trips.where(on_date(PICKUP, day))
+    if "pickup_date" in trips.columns:
+        rows = rows.where(F.col("pickup_date") == F.lit(day).cast("date")).drop("pickup_date")
+    return rows
 
 
 def head_rows(loaded: DataFrame, n: int = 5) -> DataFrame:

@@ -41,3 +41,47 @@ def test_reports_aggregate_before_the_shuffle(spark, sf):
     df = yr.run_monthly_trip_summary(spark, sf)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in text or "partial_count" in text
+
+
+def _scanned_rows(df) -> list[int]:
+    df.collect()
+    found = []
+
+    def walk(node):
+        if "Scan" in node.nodeName() and node.metrics().contains("numOutputRows"):
+            found.append(node.metrics().apply("numOutputRows").value())
+        children = node.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    walk(plan)
+    return found
+
+
+def test_one_day_lookup_skips_other_days(spark, tmp_path):
+    from farebox.jobs import loads
+    from farebox.plans.loaded_checks import trips_on_date
+    from tests.test_loads import write_month
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_month(str(landing), "2021-01", 20000)
+    location = str(tmp_path / "acc")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    previous = hadoop.get("parquet.block.size")
+    hadoop.setInt("parquet.block.size", 16384)
+    try:
+        loads.load_into_months(spark, str(landing), 2021, 1, location)
+    finally:
+        if previous is None:
+            hadoop.unset("parquet.block.size")
+        else:
+            hadoop.set("parquet.block.size", previous)
+    table = loads.read_accumulated(spark, location, with_pickup_date=True)
+    day = trips_on_date(table, "2021-01-05")
+    assert "pickup_date" not in day.columns
+    expected = loads.read_accumulated(spark, location).where("to_date(tpep_pickup_datetime) = date'2021-01-05'")
+    assert day.count() == expected.count() > 0
+    assert sum(_scanned_rows(day)) < 20000 / 4
