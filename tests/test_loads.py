@@ -159,3 +159,19 @@ def test_headers_are_read_per_file(spark, landing, tmp_path):
     paths = [os.path.join(landing, "yellow_tripdata_2021-01.csv.gz"), reordered]
     got = csv_headers(spark, paths)
     assert got[paths[0]] == tuple(YELLOW_COLUMNS) and got[paths[1]] == tuple(reversed(YELLOW_COLUMNS))
+
+
+def test_ordinals_per_group_when_groups_interleave(spark, tmp_path):
+    import pandas as pd
+
+    from farebox.sources.files import numbered_lines
+    # Lines of three made-up files interleaved in one table, plus one NULL tag.
+    tags = [f"f{i % 3}" for i in range(3000)] + [None]
+    pdf = pd.DataFrame({"source_file": tags, "line": [str(i) for i in range(len(tags))]})
+    path = str(tmp_path / "mixed.parquet")
+    pdf.to_parquet(path, row_group_size=500)
+    got = numbered_lines(spark.read.parquet(path)).toPandas()
+    want = pdf.assign(index=pdf.groupby("source_file", dropna=False).cumcount())
+    merged = got.merge(want, on="line", suffixes=("", "_want"))
+    assert len(merged) == len(pdf)
+    assert (merged["index"] == merged["index_want"]).all()
