@@ -1 +1 @@
-"""operators"""
+"""Operators built from DataFrame calls: relational helpers, sketches, graph measures, models."""

@@ -1 +1 @@
-"""sinks"""
+"""Sinks: catalog tables (create, append, replace), Parquet exports, JDBC."""
