@@ -8,6 +8,7 @@ storing a NULL in its place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,7 +44,7 @@ def load_month(spark: SparkSession, prefix: str, year: int = 2021, month: int =
     """
     typed = read_month(spark, prefix, year, month)
     create_empty_table(typed, target, location)
-    observed = Observation(f"load_{target}_{year}_{month:02d}".replace(".", "_"))
+    observed = Observation(f"load_{uuid.uuid4().hex}")
     rows = typed.observe(observed, F.count(F.lit(1)).alias("rows"))
     append_table(rows, target, max_records_per_file=chunk_size)
     return int(observed.get["rows"])

@@ -6,6 +6,8 @@ find what a load would reject or silently keep.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ def quarantine_load(lines: DataFrame, trips_path: str, quarantine_path: str) ->
     """
     spark = lines.sparkSession
     numbered = row_ordinal(lines)
-    observed = Observation("lines_read")
+    observed = Observation(f"lines_read_{uuid.uuid4().hex}")
     good, _ = split_typeable(numbered.observe(observed, F.count(F.lit(1)).alias("n")))
     _, bad = split_typeable(numbered)
     write_parquet(good, trips_path)
