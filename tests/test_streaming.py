@@ -60,3 +60,27 @@ def test_dedup_drops_lines_seen_in_an_earlier_file(spark, tmp_path):
     _deliver([second], landing)
     ingest.dedup_lines(spark, landing, target, ckpt)
     assert spark.read.parquet(target).count() == 40
+
+
+def test_windowed_pickups_drop_rows_later_than_the_watermark(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("lpep_pickup_datetime", T.TimestampNTZType()),
+                           T.StructField("PULocationID", T.LongType())])
+    # Made-up pickups: a first file at 10:00-10:20, a second at 13:00, then a third
+    # holding 16:00 and one row back at 10:05, by then more than two hours late.
+    first = [(dt.datetime(2025, 11, 3, 10, m), 7) for m in (0, 5, 14, 20)]
+    second = [(dt.datetime(2025, 11, 3, 13, 0), 7)]
+    third = [(dt.datetime(2025, 11, 3, 16, 0), 7), (dt.datetime(2025, 11, 3, 10, 5), 7)]
+    landing, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, rows in enumerate((first, second, third)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / f"p{i}"))
+        part = next(p for p in os.listdir(tmp_path / f"p{i}") if p.endswith(".parquet"))
+        os.makedirs(landing, exist_ok=True)
+        shutil.copy(os.path.join(tmp_path / f"p{i}", part), os.path.join(landing, f"part{i}.parquet"))
+        ingest.windowed_pickups(spark, landing, schema, target, ckpt)
+    out = {(r.window_start, r.pickups) for r in spark.read.parquet(target).collect()}
+    assert (dt.datetime(2025, 11, 3, 10, 0), 3) in out
+    assert (dt.datetime(2025, 11, 3, 10, 15), 1) in out
+    assert (dt.datetime(2025, 11, 3, 13, 0), 1) in out
