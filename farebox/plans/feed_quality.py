@@ -23,16 +23,17 @@ LOADED_MONTH_FILES = tuple(f"yellow_tripdata_2021-{m:02d}.csv.gz" for m in range
 
 
 def line_key(columns=YELLOW_COLUMNS) -> F.Column:
-    """A 256-bit digest identifying a line by its field texts.
+    """A 128-bit key identifying a line by its field texts.
 
-    Each field is prefixed by its length, so no two different lines share the
-    encoded text; the digest keeps shuffles of line identities small.
+    Two xxHash64 values with different seeds over every field's length and
+    text (a NULL field hashes as length -1), so moved or missing fields change
+    the key. Shuffles and state then carry 16 bytes per line instead of its
+    text; an accidental collision among n lines has probability about n^2 / 2^129.
     """
-    encoded = F.concat_ws("\u001f", *[
-        F.concat(F.coalesce(F.length(c), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce(F.col(c), F.lit("")))
-        for c in columns
-    ])
-    return F.unhex(F.sha2(encoded, 256))
+    parts = []
+    for c in columns:
+        parts += [F.coalesce(F.length(c), F.lit(-1)), F.coalesce(F.col(c), F.lit(""))]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
 
 
 def normalized_lines(lines: DataFrame) -> DataFrame:

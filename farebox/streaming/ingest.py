@@ -9,7 +9,7 @@ is what makes a stop and restart lose nothing and repeat nothing:
 * appends go to a file sink, whose commit log makes each micro-batch land once;
 * running aggregates are kept in checkpointed state and the full current
   result replaces the result table after each micro-batch;
-* de-duplication keeps a digest of every line seen in (RocksDB) state.
+* de-duplication keeps a 128-bit key of every line seen in (RocksDB) state.
 """
 
 from __future__ import annotations
@@ -100,8 +100,8 @@ def dedup_lines(spark: SparkSession, landing: str, target: str, checkpoint: str,
                 max_files_per_trigger: int | None = 1) -> None:
     """Append only the first occurrence of each line text (any file, any run) to ``target``.
 
-    State holds a 32-byte digest per distinct line in RocksDB, spread over the
-    shuffle partitions by digest, so it scales with distinct lines, not memory.
+    State holds a 16-byte key per distinct line in RocksDB, spread over the
+    shuffle partitions by key, so it scales with distinct lines, not memory.
     """
     lines = yellow_text_stream(spark, landing, max_files_per_trigger)
     keyed = lines.select(line_key().alias("line_key"), *YELLOW_COLUMNS)
