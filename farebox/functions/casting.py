@@ -33,12 +33,12 @@ def _text(col: Column | str) -> Column:
 def integer_value(col: Column | str) -> Column:
     """Integer code as BIGINT, NULL when the text is not a whole number.
 
-    Plain digits take the cheap integer cast; only text such as ``1.0`` falls
-    through (``coalesce`` stops at the first non-NULL) to the decimal check.
+    The text is read as a wide decimal, so ``1`` and ``1.0`` give 1 while ``1.5``
+    is detected rather than truncated. (A direct ``try_cast`` to BIGINT is
+    several times slower here, as it fails on every ``1.0``.)
     """
-    text = _text(col)
-    d = text.try_cast(_DECIMAL)
-    return F.coalesce(text.try_cast("bigint"), F.when(d == F.floor(d), d.cast("bigint")))
+    d = _text(col).try_cast(_DECIMAL)
+    return F.when(d == F.floor(d), d.cast("bigint"))
 
 
 def double_value(col: Column | str) -> Column:

@@ -92,7 +92,8 @@ def accumulated_schema():
     return s.add("pickup_date", "date").add("source_month", "string")
 
 
-def load_into_months(spark: SparkSession, prefix: str, year: int, month: int, location: str) -> None:
+def load_into_months(spark: SparkSession, prefix: str, year: int, month: int | Iterable[int],
+                     location: str) -> None:
     """Write one month's file into the month-partitioned table at ``location``.
 
     Dynamic partition overwrite replaces only the ``source_month`` partitions
@@ -100,11 +101,15 @@ def load_into_months(spark: SparkSession, prefix: str, year: int, month: int, lo
     a month holding untypeable values) leaves the table as it was. The month
     comes from the file name, so a late pickup stays with the file it came in.
 
+    Several months given together are written by one job (a backfill): each
+    file is read by its own task and all their partitions are replaced together.
+
     Each file also stores ``pickup_date`` and is sorted by pickup time: Parquet
     row-group statistics on a DATE column let a one-day filter skip the rest of
     the table (statistics on zoneless timestamps are not used for skipping).
     """
-    typed = read_month_files(spark, prefix, year, [month], strict=True)
+    months = [month] if isinstance(month, int) else list(month)
+    typed = read_month_files(spark, prefix, year, months, strict=True)
     rows = typed.select(*YELLOW_COLUMNS, F.to_date("tpep_pickup_datetime").alias("pickup_date"), "source_month")
     # Leading with the partition column keeps this order through the partitioned write.
     (rows.sortWithinPartitions("source_month", "pickup_date", "tpep_pickup_datetime").write.mode("overwrite")
