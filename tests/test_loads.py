@@ -3,6 +3,7 @@
 import csv
 import gzip
 import os
+import shutil
 
 import pytest
 
@@ -175,3 +176,28 @@ def test_ordinals_per_group_when_groups_interleave(spark, tmp_path):
     merged = got.merge(want, on="line", suffixes=("", "_want"))
     assert len(merged) == len(pdf)
     assert (merged["index"] == merged["index_want"]).all()
+
+
+def test_late_pickups_stay_with_the_file_they_came_in(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_month(str(landing), "2021-01", 30)
+    # A February file whose lines were all picked up in January (made up for the test).
+    feb = os.path.join(str(landing), "yellow_tripdata_2021-02.csv.gz")
+    shutil.copy(write_month(str(tmp_path), "2021-01", 12), feb)
+    location = str(tmp_path / "acc")
+    loads.accumulate_months(spark, str(landing), location, 2021, (1, 2))
+    counts = {r.source_month: r["count"] for r in
+              loads.read_accumulated(spark, location).groupBy("source_month").count().collect()}
+    assert counts == {"2021-01": 30, "2021-02": 12}
+
+
+def test_month_export_writes_the_whole_frame_by_default(spark, tmp_path):
+    from farebox.sinks.exports import month_export
+    # Twelve made-up months with ten passengers per month number.
+    frame = spark.createDataFrame([(m, 10 * m) for m in range(1, 13)], "month bigint, num_passengers bigint")
+    assert frame.where("month = 12").collect()[0].num_passengers == 120
+    path = month_export(frame, str(tmp_path), 12, "month")
+    assert path.endswith("output_12.parquet") and spark.read.parquet(path).count() == 12
+    only = month_export(frame, str(tmp_path), 12, "month", only_month=True)
+    assert [tuple(r) for r in spark.read.parquet(only).collect()] == [(12, 120)]
