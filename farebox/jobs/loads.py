@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from farebox.functions.nulls import nan_to_null
 from farebox.schemas import YELLOW_COLUMNS, yellow_typed_schema
 from farebox.sinks.tables import append_table, create_empty_table, replace_table
-from farebox.sources.files import month_paths, read_csv_inferred, read_month_files, read_yellow_csv
+from farebox.functions.casting import type_yellow
+from farebox.sources.files import month_paths, read_csv_inferred, read_csv_text, read_month_files
 
 DEFAULT_TARGET = "yellow_taxi_data"
 DEFAULT_CHUNK = 100_000
@@ -27,9 +28,20 @@ def month_file(prefix: str, year: int, month: int) -> str:
     return month_paths(prefix, year, [month])[0]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan has far fewer tasks.
+
+    A gzip month is read by one task; once each line carries its ordinal, a
+    round-robin repartition lets typing and writing run on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+
+
 def read_month(spark: SparkSession, prefix: str, year: int = 2021, month: int = 1) -> DataFrame:
     """One month's file, strictly typed, led by its 0-based line ordinal ``index``."""
-    return read_yellow_csv(spark, month_file(prefix, year, month), strict=True, ordinal="index")
+    lines = spread(read_csv_text(spark, month_file(prefix, year, month), ordinal="index"))
+    return type_yellow(lines, strict=True, order=["index"])
 
 
 def load_month(spark: SparkSession, prefix: str, year: int = 2021, month: int = 1,
