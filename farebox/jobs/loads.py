@@ -18,7 +18,7 @@ from farebox.functions.nulls import nan_to_null
 from farebox.schemas import YELLOW_COLUMNS, yellow_typed_schema
 from farebox.sinks.tables import append_table, create_empty_table, replace_table
 from farebox.functions.casting import type_yellow
-from farebox.sources.files import month_paths, read_csv_inferred, read_csv_text, read_month_files
+from farebox.sources.files import month_paths, read_csv_inferred, read_csv_text, read_month_files, spread
 
 DEFAULT_TARGET = "yellow_taxi_data"
 DEFAULT_CHUNK = 100_000
@@ -28,16 +28,6 @@ def month_file(prefix: str, year: int, month: int) -> str:
     return month_paths(prefix, year, [month])[0]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan has far fewer tasks.
-
-    A gzip month is read by one task; once each line carries its ordinal, a
-    round-robin repartition lets typing and writing run on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
-
-
 def read_month(spark: SparkSession, prefix: str, year: int = 2021, month: int = 1) -> DataFrame:
     """One month's file, strictly typed, led by its 0-based line ordinal ``index``."""
     lines = spread(read_csv_text(spark, month_file(prefix, year, month), ordinal="index"))
@@ -121,7 +111,7 @@ def load_into_months(spark: SparkSession, prefix: str, year: int, month: int | I
     the table (statistics on zoneless timestamps are not used for skipping).
     """
     months = [month] if isinstance(month, int) else list(month)
-    typed = read_month_files(spark, prefix, year, months, strict=True)
+    typed = read_month_files(spark, prefix, year, months, strict=True, spread_rows=True)
     rows = typed.select(*YELLOW_COLUMNS, F.to_date("tpep_pickup_datetime").alias("pickup_date"), "source_month")
     # Leading with the partition column keeps this order through the partitioned write.
     (rows.sortWithinPartitions("source_month", "pickup_date", "tpep_pickup_datetime").write.mode("overwrite")

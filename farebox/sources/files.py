@@ -100,27 +100,42 @@ def month_of_file(file_name: F.Column) -> F.Column:
     return F.regexp_extract(file_name, _MONTH_IN_NAME, 1)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan has far fewer tasks.
+
+    A gzip file is read by one task; once each line carries what it needs from
+    the scan (its file, its ordinal), a round-robin repartition lets typing and
+    writing run on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+
+
 def read_yellow_csv(spark: SparkSession, paths: Sequence[str] | str, strict: bool = True,
-                    ordinal: str | None = None, file_column: str | None = None) -> DataFrame:
+                    ordinal: str | None = None, file_column: str | None = None,
+                    spread_rows: bool = False) -> DataFrame:
     """Typed yellow trips from CSV files, bound by column name.
 
     Undeclared columns are kept as text ahead of the declared ones.
+    ``spread_rows`` repartitions few-task scans before typing (see :func:`spread`).
     """
     raw = read_csv_text(spark, paths, file_column=file_column, ordinal=ordinal)
+    if spread_rows:
+        raw = spread(raw)
     lead = ([ordinal] if ordinal else []) + ([file_column] if file_column else [])
     typed = type_yellow(raw, strict=strict)
     return typed.select(*lead, *[c for c in typed.columns if c not in lead])
 
 
 def read_month_files(spark: SparkSession, prefix: str, year: int, months: Iterable[int],
-                     strict: bool = True) -> DataFrame:
+                     strict: bool = True, spread_rows: bool = False) -> DataFrame:
     """Typed lines of the monthly files for ``year`` and ``months`` under ``prefix``.
 
     Each row carries ``source_month`` (``YYYY-MM``) from its file name. Only the
     named files are read; a missing month fails the read.
     """
     paths = month_paths(prefix, year, months)
-    df = read_yellow_csv(spark, paths, strict=strict, file_column="_source_file")
+    df = read_yellow_csv(spark, paths, strict=strict, file_column="_source_file", spread_rows=spread_rows)
     return df.select(month_of_file(F.col("_source_file")).alias("source_month"),
                      *[c for c in df.columns if c != "_source_file"])
 
@@ -211,5 +226,6 @@ __all__ = [
     "read_yellow_csv",
     "read_zone_lookup",
     "sample_types",
+    "spread",
     "text_as_read",
 ]
