@@ -149,3 +149,42 @@ __all__ = [
     "read_month",
     "schema_ddl",
 ]
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m farebox.jobs.loads month|months|star ...``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="farebox.jobs.loads", description=__doc__.splitlines()[0])
+    sub = parser.add_subparsers(dest="job", required=True)
+    month = sub.add_parser("month", help="replace a table with one month's file")
+    month.add_argument("--prefix", required=True)
+    month.add_argument("--year", type=int, default=2021)
+    month.add_argument("--month", type=int, default=1)
+    month.add_argument("--target", default=DEFAULT_TARGET)
+    month.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK)
+    month.add_argument("--location")
+    months = sub.add_parser("months", help="load months into a month-partitioned table")
+    months.add_argument("--prefix", required=True)
+    months.add_argument("--location", required=True)
+    months.add_argument("--year", type=int, default=2021)
+    months.add_argument("--months", type=int, nargs="+", required=True)
+    star = sub.add_parser("star", help="replace the trip table (Parquet) and zone table (CSV)")
+    star.add_argument("--trips", required=True)
+    star.add_argument("--zones", required=True)
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
+    if args.job == "month":
+        n = load_month(spark, args.prefix, args.year, args.month, args.target, args.chunk_size, args.location)
+        print(f"{args.target}: {n} lines written")
+    elif args.job == "months":
+        for m in args.months:
+            load_into_months(spark, args.prefix, args.year, m, args.location)
+        print(f"{args.location}: months {args.months} loaded")
+    else:
+        load_star(spark, args.trips, args.zones).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -201,3 +201,10 @@ def test_month_export_writes_the_whole_frame_by_default(spark, tmp_path):
     assert path.endswith("output_12.parquet") and spark.read.parquet(path).count() == 12
     only = month_export(frame, str(tmp_path), 12, "month", only_month=True)
     assert [tuple(r) for r in spark.read.parquet(only).collect()] == [(12, 120)]
+
+
+def test_command_line_loads_a_month(spark, landing, tmp_path, capsys):
+    loads.main(["month", "--prefix", landing, "--month", "2", "--target", "cli_month_test",
+                "--location", str(tmp_path / "cli")])
+    assert "120 lines written" in capsys.readouterr().out
+    assert spark.table("cli_month_test").count() == 120
