@@ -97,15 +97,16 @@ def fare_anomaly_model(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     pickup/drop-off zone; a trip is flagged when its residual exceeds
     ``threshold`` robust standard deviations (1.4826 x median absolute residual).
     """
-    rows = (trips.select(PICKUP, "PULocationID", "DOLocationID", "trip_distance", "fare_amount",
-                         _minutes().alias("minutes"))
+    # Zone ids are one-hot categories; a missing id becomes category 0.
+    rows = (trips.select(PICKUP, F.coalesce("PULocationID", F.lit(0)).alias("PULocationID"),
+                         F.coalesce("DOLocationID", F.lit(0)).alias("DOLocationID"), "trip_distance",
+                         "fare_amount", _minutes().alias("minutes"))
             .where(F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull()))
     fit_rows = rows.where((F.col("minutes") > 0) & (F.col("minutes") <= 180)
                           & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
     zoned = ["PULocationID", "DOLocationID"]
     model = _huber(["trip_distance", "minutes"], "fare_amount", zoned).fit(fit_rows)
-    scored = model.transform(rows.withColumn("PULocationID", F.coalesce("PULocationID", F.lit(0)))
-                             .withColumn("DOLocationID", F.coalesce("DOLocationID", F.lit(0))))
+    scored = model.transform(rows)
     scored = scored.withColumn("residual", F.col("fare_amount") - F.col("prediction"))
     mad = scored.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
     scale = max(1.4826 * mad, 0.01)
