@@ -23,6 +23,7 @@ from farebox.schemas import ZONE_TEXT_COLUMNS
 from farebox.sources.ordinal import with_ordinal
 from farebox.sources.storage import first_line
 
+# Name of a monthly yellow file: year and zero-padded month.
 MONTH_FILE = "yellow_tripdata_{year}-{month:02d}.csv.gz"
 _MONTH_IN_NAME = r"(\d{4}-\d{2})"
 
@@ -47,8 +48,8 @@ def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[st
     One small job for any number of files; a missing file fails it.
     """
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    spread = listing.repartition(min(len(paths), spark.sparkContext.defaultParallelism))
-    rows = spread.mapInPandas(_header_rows, "path string, header array<string>").collect()
+    tasks = listing.repartition(min(len(paths), spark.sparkContext.defaultParallelism))
+    rows = tasks.mapInPandas(_header_rows, "path string, header array<string>").collect()
     return {r.path: tuple(r.header) for r in rows}
 
 
