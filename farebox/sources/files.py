@@ -21,7 +21,7 @@ from farebox.functions.casting import type_yellow
 from farebox.functions.nulls import nan_to_null, normalize_nulls
 from farebox.schemas import ZONE_TEXT_COLUMNS
 from farebox.sources.ordinal import with_ordinal
-from farebox.sources.storage import first_line
+from farebox.sources.storage import first_line, first_records
 
 # Name of a monthly yellow file: year and zero-padded month.
 MONTH_FILE = "yellow_tripdata_{year}-{month:02d}.csv.gz"
@@ -198,13 +198,23 @@ def sample_types(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
     """Types inferred from the first ``n`` lines of a CSV file, in file order.
 
     Output: ``column_name``, ``data_type``, ``non_null_count`` within the sample.
-    The line ordinal picks the first lines exactly, however the file is split.
+    A Spark task reads just the header and the first ``n`` records (any codec),
+    so the cost does not grow with the file; the inference is one aggregate.
     """
-    text = read_csv_text(spark, path, ordinal="_line")
-    head = normalize_nulls(text.where(F.col("_line") < n).drop("_line"))
-    kinds = infer_types(head)
-    counts = head.agg(*[F.count(c).alias(c) for c in head.columns]).first()
-    rows = [(c, kinds[c], int(counts[c])) for c in head.columns]
+    header = list(csv_headers(spark, [path])[path])
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+
+    def head(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p in batch["path"]:
+                records = first_records(p, n)[1:]
+                yield pd.DataFrame([r + [""] * (len(header) - len(r)) for r in records], columns=header)
+
+    listing = spark.createDataFrame([(path,)], "path string")
+    lines = normalize_nulls(listing.mapInPandas(head, schema))
+    kinds = infer_types(lines)
+    counts = lines.agg(*[F.count(c).alias(c) for c in header]).first()
+    rows = [(c, kinds[c], int(counts[c])) for c in header]
     return spark.createDataFrame(rows, "column_name string, data_type string, non_null_count bigint")
 
 

@@ -7,6 +7,8 @@ object stores and HDFS that Arrow supports all work the same way.
 
 from __future__ import annotations
 
+import io
+
 
 def filesystem(path: str):
     """(file system, path within it) for a local path or a URI."""
@@ -31,3 +33,33 @@ def first_line(path: str, chunk: int = 65_536) -> str:
             data += block
     line = data.split(b"\n", 1)[0].rstrip(b"\r")
     return line.decode("utf-8-sig")
+
+
+def first_records(path: str, n: int) -> list[list[str]]:
+    """The first ``n`` + 1 CSV records of a file (header first), reading no further."""
+    import csv
+
+    fs_, inner = filesystem(path)
+    out: list[list[str]] = []
+    with fs_.open_input_stream(inner, compression="detect") as raw:
+        text = io.TextIOWrapper(io.BufferedReader(_Readable(raw)), encoding="utf-8-sig", newline="")
+        for record in csv.reader(text):
+            out.append(record)
+            if len(out) > n:
+                break
+    return out
+
+
+class _Readable(io.RawIOBase):
+    """Adapts an Arrow input stream to Python's buffered reader."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self._stream.read(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
