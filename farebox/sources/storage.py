@@ -7,6 +7,7 @@ object stores and HDFS that Arrow supports all work the same way.
 
 from __future__ import annotations
 
+import csv
 import io
 
 
@@ -37,8 +38,6 @@ def first_line(path: str, chunk: int = 65_536) -> str:
 
 def first_records(path: str, n: int) -> list[list[str]]:
     """The first ``n`` + 1 CSV records of a file (header first), reading no further."""
-    import csv
-
     fs_, inner = filesystem(path)
     out: list[list[str]] = []
     with fs_.open_input_stream(inner, compression="detect") as raw:
