@@ -134,3 +134,13 @@ def run_zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_zone_reachability(spark: SparkSession, folder: str) -> DataFrame:
     return connected_components(tables.green_trips(spark, folder))
+
+
+# Zones connected by trips, stated as DuckDB SQL over the raw tables as views:
+# every id reachable from a node over undirected links, keeping the smallest.
+ZONE_REACHABILITY_SQL = (
+    "WITH RECURSIVE e AS (SELECT PULocationID AS a, DOLocationID AS b FROM green_trips "
+    "UNION SELECT DOLocationID, PULocationID FROM green_trips), "
+    "r(node, reach) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON r.reach = e.a) "
+    "SELECT node AS location_id, MIN(reach) AS component_id FROM r GROUP BY 1"
+)

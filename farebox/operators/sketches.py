@@ -60,3 +60,13 @@ def run_approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_pickup_zones(tables.yellow_trips(spark, folder))
+
+
+# The exact counts the heavy-hitter report returns, as DuckDB SQL over the raw tables.
+APPROX_TOP_PICKUP_ZONES_SQL = (
+    "WITH t AS (SELECT CASE WHEN TRY_CAST(PULocationID AS DECIMAL(38,10)) = "
+    "floor(TRY_CAST(PULocationID AS DECIMAL(38,10))) THEN CAST(TRY_CAST(PULocationID AS DECIMAL(38,10)) AS BIGINT) "
+    "END AS PULocationID FROM yellow_trips_raw), c AS (SELECT PULocationID, COUNT(*) AS approx_trips FROM t GROUP BY 1) "
+    "SELECT PULocationID, approx_trips FROM c WHERE PULocationID IS NOT NULL "
+    "AND approx_trips >= 0.01 * (SELECT SUM(approx_trips) FROM c)"
+)

@@ -302,3 +302,21 @@ ZONE_NAME_CONFLICTS_SQL = _GREEN_CLEAN + (
     "HAVING COUNT(DISTINCT LocationID) >= 2")
 
 PARQUET_SCAN_SQL = "SELECT * FROM green_trips"
+
+# Green trip columns in table order with their types, for the profile statement.
+GREEN_COLUMNS = (
+    ("VendorID", "bigint"), ("lpep_pickup_datetime", "timestamp_ntz"), ("lpep_dropoff_datetime", "timestamp_ntz"),
+    ("store_and_fwd_flag", "string"), ("RatecodeID", "bigint"), ("PULocationID", "bigint"),
+    ("DOLocationID", "bigint"), ("passenger_count", "bigint"), ("trip_distance", "double"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+    ("tolls_amount", "double"), ("ehail_fee", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("payment_type", "bigint"), ("trip_type", "bigint"),
+    ("congestion_surcharge", "double"), ("cbd_congestion_fee", "double"),
+)
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+    + (f"COUNT(CASE WHEN NOT isnan({name}) THEN 1 END)" if kind == "double" else f"COUNT({name})")
+    + " AS non_null_count, COUNT(*) AS row_count FROM green_trips"
+    for i, (name, kind) in enumerate(GREEN_COLUMNS)
+)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from farebox.operators import graph, sketches
 from farebox.plans import feed_quality as fq
 from farebox.plans import green_questions as gq
 from farebox.plans import green_reports as gr
@@ -35,6 +36,9 @@ CASES = [
     (gr.run_parquet_scan, gr.PARQUET_SCAN_SQL),
     (fq.run_normalize_nulls, fq.NORMALIZE_NULLS_SQL),
     (fq.run_duplicate_trip_rows, fq.DUPLICATE_TRIP_ROWS_SQL),
+    (gr.run_table_profile, gr.TABLE_PROFILE_SQL),
+    (graph.run_zone_reachability, graph.ZONE_REACHABILITY_SQL),
+    (sketches.run_approx_top_pickup_zones, sketches.APPROX_TOP_PICKUP_ZONES_SQL),
 ]
 
 
