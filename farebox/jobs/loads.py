@@ -188,3 +188,24 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def store_typed_feed(lines: DataFrame, location: str) -> None:
+    """Type the whole feed once (leniently) and store it for the reports.
+
+    The yellow reports accept any leniently typed frame; on a large feed it is
+    cheaper to parse the text once into Parquet, partitioned by the month of
+    the file each line came in and sorted by pickup within each file (with a
+    DATE ``pickup_date`` for row-group skipping), than to parse it per report.
+    """
+    typed = type_yellow(spread(lines), strict=False)
+    month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+    rows = typed.select("source_file", *YELLOW_COLUMNS,
+                        F.to_date("tpep_pickup_datetime").alias("pickup_date"), month.alias("source_month"))
+    (rows.sortWithinPartitions("source_month", "pickup_date", "tpep_pickup_datetime")
+     .write.mode("overwrite").partitionBy("source_month").parquet(location))
+
+
+def read_typed_feed(spark: SparkSession, location: str) -> DataFrame:
+    """The stored typed feed: ``source_file`` then the typed columns, as the reports expect."""
+    return spark.read.parquet(location).select("source_file", *YELLOW_COLUMNS)

@@ -208,3 +208,14 @@ def test_command_line_loads_a_month(spark, landing, tmp_path, capsys):
                 "--location", str(tmp_path / "cli")])
     assert "120 lines written" in capsys.readouterr().out
     assert spark.table("cli_month_test").count() == 120
+
+
+def test_reports_agree_over_the_stored_typed_feed(spark, sf, tmp_path):
+    from farebox.plans import tables, yellow_reports
+    location = str(tmp_path / "feed")
+    loads.store_typed_feed(tables.yellow_lines(spark, sf), location)
+    stored = loads.read_typed_feed(spark, location)
+    live = tables.yellow_trips(spark, sf)
+    for report in (yellow_reports.monthly_trip_summary, yellow_reports.hourly_pickup_counts,
+                   yellow_reports.stray_pickup_rows):
+        assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(live).collect()))
