@@ -80,3 +80,17 @@ def test_question_plans_broadcast_lookup_and_take_top_k(spark, sf):
     assert plan.count("BroadcastHashJoin") >= 1 or "BroadcastExchange" in plan
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_loaded_table_checks_on_edge_rows(trips):
+    from farebox.plans import loaded_checks as lc
+    yellow = trips.withColumnRenamed("lpep_pickup_datetime", "tpep_pickup_datetime")
+    span = lc.pickup_time_span(yellow).first()
+    assert (span.min_pickup, span.max_pickup) == (dt.datetime(2025, 10, 31, 23, 59, 59), dt.datetime(2025, 12, 1))
+    assert round(lc.average_trip_distance(yellow).first().avg_distance, 6) == 17.192308
+    days = [(r.trip_date.isoformat(), r.num_trips) for r in lc.trips_per_day(yellow).collect()]
+    assert days == [("2025-10-31", 1), ("2025-11-01", 1), ("2025-11-14", 1), ("2025-11-15", 1),
+                    ("2025-11-18", 8), ("2025-11-30", 1), ("2025-12-01", 1)]
+    top = [tuple(r) for r in lc.top_pickup_locations(yellow).collect()]
+    assert top == [(1, 6), (2, 3), (3, 1), (4, 1), (5, 1), (99, 1), (None, 1)]
+    assert lc.trips_on_date(yellow, "2025-11-18").count() == 8
