@@ -56,12 +56,6 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(F.round(c * 100).cast("bigint")) / F.lit(100.0)
 
 
-def money_avg(col: Column | str) -> Column:
-    """Exact-in-cents mean of a two-decimal amount (distances, dollars)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(F.round(c * 100).cast("bigint")) / F.count(c) / F.lit(100.0)
-
-
 def checked_broadcast(small: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``small`` for broadcast when it has at most ``limit_rows`` rows.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import checked_broadcast, money_avg, money_sum, top_k
+from farebox.operators.relational import checked_broadcast, money_sum, top_k
 from farebox.plans import tables
 from farebox.sources.files import month_of_file
 
@@ -66,11 +66,11 @@ def passenger_count_distribution(trips: DataFrame) -> DataFrame:
 
 
 def monthly_trip_summary(trips: DataFrame) -> DataFrame:
-    """Per monthly file: lines, revenue (exact to the cent) and mean distance."""
+    """Per monthly file: lines, revenue (exact to the cent) and mean distance (outliers kept)."""
     return trips.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("trips"),
         money_sum("total_amount").alias("revenue"),
-        money_avg("trip_distance").alias("avg_distance"),
+        F.avg("trip_distance").alias("avg_distance"),
     )
 
 

@@ -52,7 +52,8 @@ def test_money_sums_are_exact_whatever_the_partitioning(spark, cents, parts):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    # Means are plain floating-point averages, so compare them to 9 places.
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
 def test_reports_ignore_the_session_time_zone(spark, sf):
