@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.nulls import nan_to_null
 from farebox.schemas import YELLOW_COLUMNS, yellow_typed_schema
-from farebox.sinks.tables import append_table, create_empty_table, replace_table
+from farebox.sinks.tables import append_table, create_empty_table, read_jdbc, replace_table, write_jdbc
 from farebox.functions.casting import type_yellow
 from farebox.sources.files import month_paths, read_csv_inferred, read_csv_text, read_month_files, spread
 
@@ -52,6 +52,20 @@ def load_month(spark: SparkSession, prefix: str, year: int = 2021, month: int =
     return int(observed.get["rows"])
 
 
+def load_month_to_database(spark: SparkSession, prefix: str, url: str, table: str = DEFAULT_TARGET,
+                           properties: dict[str, str] | None = None, year: int = 2021, month: int = 1,
+                           batch_size: int = DEFAULT_CHUNK, connections: int | None = None) -> DataFrame:
+    """Replace a database table with one month's typed lines and ordinal, then read it back.
+
+    Rows are inserted in batches of ``batch_size`` by at most ``connections``
+    concurrent writers; the table (schema included) is dropped and recreated.
+    Zoneless timestamps are read back without time-zone shift.
+    """
+    typed = read_month(spark, prefix, year, month)
+    write_jdbc(typed, url, table, properties, mode="overwrite", batch_size=batch_size, connections=connections)
+    return read_jdbc(spark, url, f"SELECT * FROM {table}", properties)
+
+
 def schema_ddl(spark: SparkSession, prefix: str, year: int = 2021, month: int = 1) -> str:
     """The DDL of a loaded month's table (``index`` then the file's columns)."""
     return read_month(spark, prefix, year, month).schema.toDDL()
@@ -144,6 +158,7 @@ __all__ = [
     "load_audit",
     "load_into_months",
     "load_month",
+    "load_month_to_database",
     "load_star",
     "read_accumulated",
     "read_month",
