@@ -106,10 +106,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A gzip file is read by one task; once each line carries what it needs from
     the scan (its file, its ordinal), a round-robin repartition lets typing and
-    writing run on every core.
+    writing run on many cores. Each scan task is split at most 64 ways, so a
+    single month on a large cluster becomes a few dozen sizeable tasks rather
+    than thousands of tiny ones.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    parts = df.rdd.getNumPartitions()
+    target = min(cores, 64 * parts)
+    return df.repartition(target) if parts * 2 <= target else df
 
 
 def read_yellow_csv(spark: SparkSession, paths: Sequence[str] | str, strict: bool = True,
