@@ -216,6 +216,10 @@ def test_reports_agree_over_the_stored_typed_feed(spark, sf, tmp_path):
     loads.store_typed_feed(tables.yellow_lines(spark, sf), location)
     stored = loads.read_typed_feed(spark, location)
     live = tables.yellow_trips(spark, sf)
+    def rows(df):
+        # Means are floating-point averages whose last bits follow the addition order.
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
     for report in (yellow_reports.monthly_trip_summary, yellow_reports.hourly_pickup_counts,
                    yellow_reports.stray_pickup_rows):
-        assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(live).collect()))
+        assert rows(report(stored)) == rows(report(live))
