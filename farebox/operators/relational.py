@@ -34,7 +34,11 @@ def in_time_range(ts: Column | str, start: str, end: str) -> Column:
 
 
 def on_date(ts: Column | str, day: str) -> Column:
-    """Rows of one calendar day, written as a timestamp range so Parquet can skip data."""
+    """Rows of one calendar day, as a timestamp range that is pushed to the scan.
+
+    (Parquet statistics on zoneless timestamps are not used to skip row groups;
+    tables that need day lookups to skip data also store a DATE column.)
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
     lo = ts_literal(day)
     return (c >= lo) & (c < F.date_add(date_literal(day), 1).cast("timestamp_ntz"))

@@ -140,7 +140,13 @@ def table_profile(df: DataFrame) -> DataFrame:
     single result row into one row per column without leaving the JVM.
     """
     fields = df.schema.fields
-    counts = [F.count(F.col(f.name)).alias(f"c{i}") for i, f in enumerate(fields)]
+
+    def present(f):
+        # NaN is not a value: it counts as missing, like NULL.
+        c = F.col(f.name)
+        return F.when(~F.isnan(c), c) if f.dataType.simpleString() in ("double", "float") else c
+
+    counts = [F.count(present(f)).alias(f"c{i}") for i, f in enumerate(fields)]
     agg = df.agg(F.count(F.lit(1)).alias("row_count"), *counts)
     pieces = []
     for i, f in enumerate(fields):
