@@ -149,3 +149,15 @@ def test_validation_quarantines_untypeable_lines(spark, sf, tmp_path):
     assert counts["stored"] + counts["quarantined"] == counts["read"]
     bad = spark.read.parquet(str(tmp_path / "bad"))
     assert set(r.source_file for r in bad.collect()) <= {"yellow_tripdata_2021-06.csv.gz"}
+
+
+def test_zone_flow_rank_matches_power_iteration_on_the_tables(spark, sf):
+    got = {r.LocationID: r["rank"] for r in graph.run_zone_flow_rank(spark, sf).collect()}
+    trips = pd.read_parquet(f"{sf}/green_trips.parquet", columns=["PULocationID", "DOLocationID"])
+    nodes = sorted(pd.read_parquet(f"{sf}/taxi_zones.parquet").LocationID.unique())
+    known = set(nodes)
+    flows = trips[trips.PULocationID.isin(known) & trips.DOLocationID.isin(known)]
+    edges = [(s, t, w) for (s, t), w in flows.groupby(["PULocationID", "DOLocationID"]).size().items()]
+    want = _power_iteration(nodes, edges, iters=300)
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9
