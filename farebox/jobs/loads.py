@@ -1,7 +1,8 @@
 """Load jobs: monthly CSV into a table, the fact-and-lookup load, month-by-month growth.
 
 A monthly load is one plan: CSV scan (text, bound by header names) -> exact line
-ordinal -> typing by name -> one write. No row passes through Python. A value
+ordinal -> spread over the cores (a gzip file is one scan task) -> typing by
+name -> one write. No row passes through Python. A value
 that cannot be typed raises inside the write, so the job fails rather than
 storing a NULL in its place.
 """
@@ -14,10 +15,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.casting import type_yellow
 from farebox.functions.nulls import nan_to_null
 from farebox.schemas import YELLOW_COLUMNS, yellow_typed_schema
 from farebox.sinks.tables import append_table, create_empty_table, read_jdbc, replace_table, write_jdbc
-from farebox.functions.casting import type_yellow
 from farebox.sources.files import month_paths, read_csv_inferred, read_csv_text, read_month_files, spread
 
 DEFAULT_TARGET = "yellow_taxi_data"
