@@ -106,8 +106,9 @@ def connected_components(trips: DataFrame, max_iter: int = 1_000) -> DataFrame:
     stop when no label changes (at most the graph's diameter).
     """
     checkpoint_root(trips.sparkSession)
-    pairs = trips.select(F.col("PULocationID").alias("a"), F.col("DOLocationID").alias("b")).distinct()
-    links = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = trips.select(F.col("PULocationID").alias("a"), F.col("DOLocationID").alias("b"))
+    # Both directions of every trip, de-duplicated with a map-side partial aggregate.
+    links = (ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint())
     nodes = (trips.select(F.col("PULocationID").alias("id"))
              .unionByName(trips.select(F.col("DOLocationID").alias("id")))
@@ -118,11 +119,11 @@ def connected_components(trips: DataFrame, max_iter: int = 1_000) -> DataFrame:
                    .select(F.col("b").alias("id"), F.col("label").alias("offer")))
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
         new = (labels.join(best, "id", "left")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
+               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                       F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"))
                .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        changed = new.where("moved").limit(1).count()
+        labels = new.drop("moved")
         if changed == 0:
             break
     return labels.select(F.col("id").alias("location_id"), F.col("label").alias("component_id"))
