@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farebox.functions.casting import type_yellow, untypeable
 from farebox.functions.nulls import normalize_nulls, null_if_token
 from farebox.plans import tables
+from farebox.plans.yellow_reports import typed_sql
 from farebox.schemas import NULL_TOKENS, YELLOW_COLUMNS, YELLOW_NON_TIME_COLUMNS, YELLOW_TIME_COLUMNS, YELLOW_TYPES
 from farebox.session import work_folder
 from farebox.sinks.tables import write_parquet
@@ -169,6 +170,14 @@ NORMALIZE_NULLS_SQL = "SELECT source_file, " + ", ".join(
     f"CASE WHEN {c} IN ({_SPELLINGS}) THEN NULL ELSE {c} END AS {c}" for c in YELLOW_COLUMNS
 ) + " FROM yellow_trips_raw"
 
+_LOADED_MONTHS_SQL = ", ".join(f"'{f}'" for f in LOADED_MONTH_FILES)
+
+CAST_COLUMNS_SQL = ("SELECT source_file, " + ", ".join(typed_sql(c) for c in YELLOW_NON_TIME_COLUMNS)
+                    + f" FROM yellow_trips_raw WHERE source_file IN ({_LOADED_MONTHS_SQL})")
+
+PARSE_TIMESTAMPS_SQL = ("SELECT source_file, " + ", ".join(typed_sql(c) for c in YELLOW_TIME_COLUMNS)
+                        + f" FROM yellow_trips_raw WHERE source_file IN ({_LOADED_MONTHS_SQL})")
+
 DUPLICATE_TRIP_ROWS_SQL = (
     "WITH c AS (SELECT source_file, " + ", ".join(YELLOW_COLUMNS) + ", COUNT(*) AS n FROM yellow_trips_raw "
     "GROUP BY ALL), f AS (SELECT source_file, n, COUNT(*) OVER (PARTITION BY " + ", ".join(YELLOW_COLUMNS)

@@ -246,3 +246,24 @@ MIN_MAX_SQL = ("SELECT MIN(lpep_pickup_datetime) AS min_lpep_pickup_datetime, "
                "MAX(lpep_pickup_datetime) AS max_lpep_pickup_datetime FROM green_trips")
 AVERAGE_SQL = ("SELECT AVG(CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END) "
                "AS avg_trip_distance FROM green_trips")
+
+_ZONES = ("SELECT LocationID, " + ", ".join(
+    f"CASE WHEN {c} IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    f"'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE {c} END AS {c}"
+    for c in ("Borough", "Zone", "service_zone")) + " FROM taxi_zones")
+
+PROJECT_ALIAS_SQL = ("SELECT lpep_pickup_datetime AS pickup_time, PULocationID AS pickup_zone_id, "
+                     "CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total FROM green_trips")
+TIMESTAMP_TO_DATE_SQL = ("SELECT lpep_pickup_datetime, CAST(lpep_pickup_datetime AS DATE) AS pickup_date "
+                         "FROM green_trips")
+TABLE_SCAN_SQL = "SELECT * FROM green_trips"
+JOIN_LOOKUP_SQL = (f"SELECT g.*, z.Borough AS pu_Borough, z.Zone AS pu_Zone, z.service_zone AS pu_service_zone "
+                   f"FROM green_trips g JOIN ({_ZONES}) z ON g.PULocationID = z.LocationID")
+JOIN_TWO_ROLES_SQL = (f"SELECT g.*, p.Zone AS pu_Zone, d.Zone AS do_Zone FROM green_trips g "
+                      f"JOIN ({_ZONES}) p ON g.PULocationID = p.LocationID "
+                      f"JOIN ({_ZONES}) d ON g.DOLocationID = d.LocationID")
+FILTER_DIMENSION_SQL = (f"SELECT g.*, z.Zone AS pu_Zone FROM green_trips g JOIN ({_ZONES}) z "
+                        "ON g.PULocationID = z.LocationID WHERE z.Zone = 'Marlow Harbor North'")
+GROUP_SUM_SQL = (f"SELECT z.Zone, SUM(CASE WHEN isnan(g.total_amount) THEN NULL ELSE g.total_amount END) "
+                 f"AS sum_total_amount FROM green_trips g JOIN ({_ZONES}) z ON g.PULocationID = z.LocationID "
+                 "GROUP BY 1")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.relational import checked_broadcast, money_sum, top_k
 from farebox.plans import tables
+from farebox.schemas import YELLOW_TYPES
 from farebox.sources.files import month_of_file
 
 PICKUP = "tpep_pickup_datetime"
@@ -173,6 +174,18 @@ def _sql_ts(c: str) -> str:
     return f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS TIMESTAMP) AS {c}"
 
 
+def typed_sql(column: str) -> str:
+    """SQL typing one yellow text column by its declared kind (NULL when it does not fit)."""
+    kind = YELLOW_TYPES[column]
+    if kind == "bigint":
+        return _sql_int(column)
+    if kind == "double":
+        return _sql_double(column)
+    if kind == "timestamp_ntz":
+        return _sql_ts(column)
+    return f"CASE WHEN {column} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {column} END AS {column}"
+
+
 # The yellow feed typed leniently, as a common table expression ``y``.
 YELLOW_TYPED_CTE = (
     "WITH y AS (SELECT source_file, "

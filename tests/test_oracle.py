@@ -62,6 +62,15 @@ PRIMITIVE_CASES = [
     (pr.run_average, pr.AVERAGE_SQL),
     (pr.run_group_max, pr.GROUP_MAX_SQL),
     (pr.run_group_count, pr.GROUP_COUNT_SQL),
+    (pr.run_project_alias, pr.PROJECT_ALIAS_SQL),
+    (pr.run_timestamp_to_date, pr.TIMESTAMP_TO_DATE_SQL),
+    (pr.run_table_scan, pr.TABLE_SCAN_SQL),
+    (pr.run_join_lookup, pr.JOIN_LOOKUP_SQL),
+    (pr.run_join_two_roles, pr.JOIN_TWO_ROLES_SQL),
+    (pr.run_filter_dimension, pr.FILTER_DIMENSION_SQL),
+    (pr.run_group_sum, pr.GROUP_SUM_SQL),
+    (fq.run_cast_columns, fq.CAST_COLUMNS_SQL),
+    (fq.run_parse_timestamps, fq.PARSE_TIMESTAMPS_SQL),
 ]
 
 
