@@ -94,3 +94,11 @@ def test_loaded_table_checks_on_edge_rows(trips):
     top = [tuple(r) for r in lc.top_pickup_locations(yellow).collect()]
     assert top == [(1, 6), (2, 3), (3, 1), (4, 1), (5, 1), (99, 1), (None, 1)]
     assert lc.trips_on_date(yellow, "2025-11-18").count() == 8
+
+
+def test_sql_text_gives_the_revenue_question_answer(spark, sf):
+    via_sql = [r.total_sum for r in gq.run_sql_query(spark, sf).collect()]
+    direct = [r.total_sum for r in gq.run_top_pickup_zones(spark, sf).collect()]
+    assert len(via_sql) == len(direct)
+    for a, b in zip(via_sql, direct):
+        assert (a is None and b is None) or abs(a - b) < 1e-6
