@@ -75,5 +75,7 @@ PRIMITIVE_CASES = [
 
 
 @pytest.mark.parametrize("runner,sql", PRIMITIVE_CASES, ids=[c[0].__name__ for c in PRIMITIVE_CASES])
-def test_primitives_match_sql_statement(spark, sf, runner, sql):
-    same_rows(runner(spark, sf), sf, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_primitives_match_sql_statement(spark, data_dir, scale, runner, sql):
+    folder = f"{data_dir}/{scale}"
+    same_rows(runner(spark, folder), folder, sql)
