@@ -50,7 +50,8 @@ def airport_trip_summary(trips: DataFrame, zone_lookup: DataFrame, service_zone:
 
 def stray_pickup_rows(trips: DataFrame) -> DataFrame:
     """Per monthly file: lines picked up outside the month the file is named for."""
-    start = F.concat(month_of_file(F.col("source_file")), F.lit("-01")).cast("date")
+    # A file name without a month gives no month, and so no stray lines.
+    start = F.concat(month_of_file(F.col("source_file")), F.lit("-01")).try_cast("date")
     lo = start.cast("timestamp_ntz")
     hi = F.add_months(start, 1).cast("timestamp_ntz")
     ts = F.col(PICKUP)
