@@ -34,11 +34,11 @@ def integer_value(col: Column | str) -> Column:
     """Integer code as BIGINT, NULL when the text is not a whole number.
 
     The text is read as a wide decimal, so ``1`` and ``1.0`` give 1 while ``1.5``
-    is detected rather than truncated. (A direct ``try_cast`` to BIGINT is
+    is detected rather than truncated; a whole number beyond BIGINT gives NULL. (A direct ``try_cast`` to BIGINT is
     several times slower here, as it fails on every ``1.0``.)
     """
     d = _text(col).try_cast(_DECIMAL)
-    return F.when(d == F.floor(d), d.cast("bigint"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def double_value(col: Column | str) -> Column:
