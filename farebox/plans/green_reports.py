@@ -55,7 +55,9 @@ def trip_duration_by_day(trips: DataFrame) -> DataFrame:
     return (trips.select(F.to_date(PICKUP).alias("pickup_date"), duration_micros(trips).alias("us"))
             .groupBy("pickup_date")
             .agg(F.count(F.lit(1)).alias("trips"),
-                 (F.sum("us") / F.count("us") / F.lit(60_000_000.0)).alias("avg_minutes"),
+                 # A double-accumulated mean: a BIGINT sum of microseconds could
+                 # overflow on a day holding tens of billions of trips.
+                 (F.avg("us") / F.lit(60_000_000.0)).alias("avg_minutes"),
                  (F.min("us") / F.lit(60_000_000.0)).alias("min_minutes"),
                  (F.max("us") / F.lit(60_000_000.0)).alias("max_minutes")))
 
