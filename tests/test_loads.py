@@ -223,3 +223,22 @@ def test_reports_agree_over_the_stored_typed_feed(spark, sf, tmp_path):
     for report in (yellow_reports.monthly_trip_summary, yellow_reports.hourly_pickup_counts,
                    yellow_reports.stray_pickup_rows):
         assert rows(report(stored)) == rows(report(live))
+
+
+def test_star_load_prints_inputs_and_counts_rows(spark, sf, tmp_path, capsys):
+    zones_csv = str(tmp_path / "zones.csv")
+    spark.read.parquet(f"{sf}/taxi_zones.parquet").toPandas().to_csv(zones_csv, index=False)
+    out = loads.load_star(spark, f"{sf}/green_trips.parquet", zones_csv, "star_trips_test", "star_zones_test",
+                          str(tmp_path / "t"), str(tmp_path / "z"), verbose=True)
+    printed = capsys.readouterr().out
+    assert "star_trips_test:" in printed and "LocationID: bigint" in printed
+    counts = {r.table_name: r.row_count for r in out.collect()}
+    assert counts["star_zones_test"] == 265
+    assert dict(spark.table("star_zones_test").dtypes)["LocationID"] == "bigint"
+
+
+def test_post_load_checks_show_a_preview(spark, landing, tmp_path, capsys):
+    from farebox.plans.loaded_checks import post_load_checks
+    loads.load_month(spark, landing, 2021, 1, "preview_test", location=str(tmp_path / "p"))
+    row = post_load_checks(spark.table("preview_test"), preview=3).first()
+    assert row.trip_count == 250 and "tpep_pickup_datetime" in capsys.readouterr().out

@@ -102,3 +102,11 @@ def test_sql_text_gives_the_revenue_question_answer(spark, sf):
     assert len(via_sql) == len(direct)
     for a, b in zip(via_sql, direct):
         assert (a is None and b is None) or abs(a - b) < 1e-6
+
+
+def test_answers_print_each_question_and_result(trips, zones, capsys):
+    gq.green_question_answers(trips, zones, verbose=True, pickup_zone="Alpha").collect()
+    out = capsys.readouterr().out
+    for number in (3, 4, 5, 6):
+        assert f"Question {number}:" in out
+    assert "Twin" in out and "trip_count" in out
