@@ -62,3 +62,23 @@ def test_columns_bind_by_name_not_position(spark):
     assert type_yellow(reordered).first().trip_distance == 3.5
     out = type_yellow(extra)
     assert out.columns[0] == "extra_col" and out.first().VendorID == 2
+
+
+def test_quarantine_reports_the_first_bad_field_in_file_order(spark, tmp_path):
+    from farebox.plans.feed_quality import bad_lines, split_typeable
+    # Made-up lines of one file: clean, two bad fields, a bad time, NULL spellings only.
+    rows = [
+        dict(VendorID="1", passenger_count="1", PULocationID="5", tpep_pickup_datetime="2021-06-01 10:00:00"),
+        dict(VendorID="2", passenger_count="1.5", PULocationID="1O2", tpep_pickup_datetime="2021-06-01 10:00:00"),
+        dict(VendorID="2", passenger_count="2", PULocationID="7", tpep_pickup_datetime="2021-06-31 10:15:00"),
+        dict(VendorID="N/A", passenger_count="NaN", PULocationID="", tpep_pickup_datetime="None"),
+    ]
+    full = [tuple(["yellow_tripdata_2021-06.csv.gz", i] + [r.get(c, "") for c in YELLOW_COLUMNS])
+            for i, r in enumerate(rows)]
+    schema = "source_file string, index bigint, " + ", ".join(f"{c} string" for c in YELLOW_COLUMNS)
+    numbered = spark.createDataFrame(full, schema)
+    bad = {r.line_index: (r.bad_column, r.bad_value) for r in bad_lines(numbered).collect()}
+    assert bad == {1: ("passenger_count", "1.5"), 2: ("tpep_pickup_datetime", "2021-06-31 10:15:00")}
+    good, quarantined = split_typeable(numbered)
+    assert good.count() == 2 and quarantined.count() == 2
+    assert {r.VendorID for r in good.collect()} == {1, None}
