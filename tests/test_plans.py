@@ -85,3 +85,14 @@ def test_one_day_lookup_skips_other_days(spark, tmp_path):
     expected = loads.read_accumulated(spark, location).where("to_date(tpep_pickup_datetime) = date'2021-01-05'")
     assert day.count() == expected.count() > 0
     assert sum(_scanned_rows(day)) < 20000 / 4
+
+
+def test_monthly_load_plan_has_no_python(spark, tmp_path):
+    from farebox.jobs import loads
+    from tests.test_loads import write_month
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_month(str(landing), "2021-01", 300)
+    plan = _plan(loads.read_month(spark, str(landing), 2021, 1))
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert "raise_error" in plan
