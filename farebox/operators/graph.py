@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans import tables
-from farebox.session import checkpoint_root
+from farebox.session import checkpoint_root, materialize
 
 DAMPING = 0.85
 # Largest node count solved exactly inside one task (dense N x N system);
@@ -60,10 +60,11 @@ def _pagerank_in_task(node_ids: DataFrame, edges: DataFrame, damping: float) ->
 def _pagerank_iterative(node_ids: DataFrame, edges: DataFrame, damping: float,
                         tol: float, max_iter: int, checkpoint_every: int = 5) -> DataFrame:
     checkpoint_root(node_ids.sparkSession)
-    nodes = node_ids.select(F.col("id")).distinct().checkpoint()
+    nodes = materialize(node_ids.select(F.col("id")).distinct(), "rank-nodes")
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))).checkpoint()
+    trans = materialize(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")),
+                        "rank-edges")
     dangling = nodes.join(out.withColumnRenamed("src", "id"), "id", "left_anti")
     ranks = nodes.select("id", F.lit(1.0 / n).alias("r"))
     for i in range(max_iter):
@@ -74,7 +75,7 @@ def _pagerank_iterative(node_ids: DataFrame, edges: DataFrame, damping: float,
                .select("id", (F.lit((1 - damping) / n)
                               + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(lost / n))).alias("r")))
         if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
+            new = materialize(new, "rank-values")
             delta = new.join(ranks.withColumnRenamed("r", "old"), "id").agg(
                 F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
             ranks = new
@@ -101,27 +102,29 @@ def pagerank(trips: DataFrame, zone_lookup: DataFrame, damping: float = DAMPING,
 def connected_components(trips: DataFrame, max_iter: int = 1_000) -> DataFrame:
     """Each zone id seen in trips with the smallest id reachable through trips as links.
 
-    Min-label propagation over the distinct undirected id pairs, one join and
-    one grouped minimum per round, checkpointed so lineage stays short. Rounds
-    stop when no label changes (at most the graph's diameter).
+    Min-label propagation over the distinct undirected id pairs: one join and
+    one grouped minimum per round (combined map-side, so a node with many links
+    is not a skewed group). Each round is written to the checkpoint folder, so
+    lineage and size estimates stay short. Rounds stop when no label changes,
+    after at most the graph's diameter; zone graphs are shallow.
     """
     checkpoint_root(trips.sparkSession)
     ends = trips.select(F.col("PULocationID").alias("a"), F.col("DOLocationID").alias("b"))
     # Both directions of every trip, de-duplicated with a map-side partial aggregate.
-    links = (ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint())
+    links = materialize(ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                        .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct(), "component-links")
     nodes = (trips.select(F.col("PULocationID").alias("id"))
              .unionByName(trips.select(F.col("DOLocationID").alias("id")))
              .where(F.col("id").isNotNull()).distinct())
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    labels = materialize(nodes.select("id", F.col("id").alias("label")), "component-labels")
     for _ in range(max_iter):
         offered = (links.join(labels.withColumnRenamed("id", "a"), "a")
                    .select(F.col("b").alias("id"), F.col("label").alias("offer")))
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "id", "left")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"))
-               .checkpoint())
+        new = materialize(labels.join(best, "id", "left")
+                          .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                                  F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved")),
+                          "component-labels")
         changed = new.where("moved").limit(1).count()
         labels = new.drop("moved")
         if changed == 0:

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,6 +33,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/farebox/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` and survives lost executors, and the
+    re-read frame carries size statistics of the written files. (A checkpointed
+    frame keeps the estimates of the plan it came from; in an iterative job
+    those compound round after round until the planner cannot handle them.)
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextlib.contextmanager
 def sql_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set SQL options for the duration of a block and restore the previous values.

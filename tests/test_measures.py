@@ -161,3 +161,14 @@ def test_zone_flow_rank_matches_power_iteration_on_the_tables(spark, sf):
     want = _power_iteration(nodes, edges, iters=300)
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def test_components_on_a_long_chain_and_separate_pieces(spark):
+    # A made-up path of 40 zones (ids shuffled) plus a separate pair.
+    import random
+    ids = list(range(1000, 1040))
+    random.Random(5).shuffle(ids)
+    rows = [(ids[i], ids[i + 1]) for i in range(len(ids) - 1)] + [(7, 9)]
+    trips = spark.createDataFrame(rows, "PULocationID long, DOLocationID long")
+    got = {r.location_id: r.component_id for r in graph.connected_components(trips).collect()}
+    assert got == {**{i: 1000 for i in ids}, 7: 7, 9: 7}
