@@ -175,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, key: str = "doc_i
     White space between kept words stays as it was.
     """
     marked = _with_spans(docs, width, key, text)
-    at = docs.columns.index(text)
+    names, at = docs.columns, docs.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,8 +189,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, key: str = "doc_i
                     raw = block.data.tobytes()
                     texts[i] = b"".join(raw[a:b] for a, b, k in zip(starts.tolist(), upto.tolist(), keep) if k).rstrip().decode() if keep.any() else None
             left = [t is not None or not s for t, s in zip(texts, spans)]
-            columns = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(docs.columns))]
-            yield pa.record_batch(columns, docs.columns).filter(pa.array(left, pa.bool_()))
+            columns = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(names))]
+            yield pa.record_batch(columns, names).filter(pa.array(left, pa.bool_()))
 
     return marked.withColumn(text, F.col(text).cast("string")).mapInArrow(remove, docs.withColumn(text, F.col(text).cast("string")).schema)
 
