@@ -26,6 +26,8 @@ from farebox.llm.mixing_model import N_COUNTERS, count_symbols, log10_probabilit
 from farebox.llm.words import text_blocks
 from farebox.session import materialize
 
+#: Text bytes modelled at once; each takes some 70 bytes of memory.
+MODEL_BYTES = 4 << 20
 #: Counters that are added up together; whole slots.
 PART = 1 << 16
 #: Share of all tokens from which on a word's count goes to every task.
@@ -39,7 +41,7 @@ def learn_table(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, codec = np.zeros(N_COUNTERS, np.uint32), pa.Codec("zstd", 1)
         for batch in batches:
-            for block in text_blocks(batch.column(0), lower=True):
+            for block in text_blocks(batch.column(0), True, MODEL_BYTES):
                 count_symbols(block, counts)
         for part in range(-(-N_COUNTERS // PART)):
             own = counts[part * PART:(part + 1) * PART]
@@ -96,7 +98,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(2), lower=True):
+            for block in text_blocks(batch.column(2), True, MODEL_BYTES):
                 hashes = np.append(block.word_hashes, END)
                 at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
                 n = np.where(words[at] == hashes, seen[at], 0) if len(words) else np.zeros(len(hashes), np.int64)
