@@ -129,23 +129,26 @@ def log10_probabilities(block: TextBlock, table: np.ndarray) -> np.ndarray:
         symbol = stream[at]
         base = [slot[at] for slot in slots]
         node, chance = np.ones(n, np.int64), np.ones(n, np.float32)
+        product, place = np.empty(n, np.float32), np.empty(n, np.int64)
         for depth in range(5):
-            inputs = [table.take(b + node, mode="clip").astype(np.float32) for b in base]
             own = weights[depth, :, :n]
-            place = lane[:n] + node
+            inputs = [table.take(np.add(b, node, out=place), mode="clip").astype(np.float32) for b in base]
+            np.add(lane[:n], node, out=place)
             offset = offsets.take(place, mode="clip")
-            mixed = offset.copy()
+            mixed = np.negative(offset)
             for w, x in zip(own, inputs):
-                mixed += w * x
+                mixed -= np.multiply(w, x, out=product)
             bit = (symbol >> (4 - depth)) & 1
-            np.exp(np.negative(mixed, out=mixed), out=mixed)
+            np.exp(mixed, out=mixed)
             mixed += one
-            error = bit.astype(np.float32) - one / mixed
-            chance *= one - np.abs(error) + np.float32(1e-6)
-            offsets[place] = offset + np.float32(OFFSET_RATE) * error
+            error = np.subtract(bit, np.reciprocal(mixed, out=mixed), out=mixed, dtype=np.float32, casting="same_kind")
+            chance *= np.subtract(one, np.abs(error, out=product), out=product)
+            offset += np.multiply(error, np.float32(OFFSET_RATE), out=product)
+            offsets[place] = offset
             error *= rate
             for w, x in zip(own, inputs):
-                w += error * x
-            node += node + bit
-        total[:n] += np.log10(chance)
+                w += np.multiply(error, x, out=x)
+            node += node
+            node += bit
+        total[:n] += np.log10(np.maximum(chance, np.float32(1e-30)))
     return np.bincount(text[order], total, minlength=len(size))
