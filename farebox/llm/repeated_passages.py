@@ -99,7 +99,7 @@ def repeated_spans(docs: DataFrame, width: int, key: str = "doc_id", text: str =
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // BUCKET_CHARS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
+        codec = pa.Codec("zstd", 3)
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in text_blocks(batch.column(1)):

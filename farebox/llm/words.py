@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes worked on at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Longer words are hashed one at a time.
 LONG_WORD = 512
 
