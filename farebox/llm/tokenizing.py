@@ -22,7 +22,7 @@ import pyarrow as pa
 from farebox.llm.words import _SPACE, TextBlock
 
 #: Distinct units whose ids a Python worker remembers.
-REMEMBERED_UNITS = 250_000
+REMEMBERED_UNITS = 500_000
 #: UTF-8 of white space beyond ASCII, and control characters that some rules count as white space.
 _OTHER_SPACE = rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 
