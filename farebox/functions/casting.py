@@ -25,6 +25,11 @@ from farebox.schemas import YELLOW_TYPES
 # fractional digits so that a fraction can be detected rather than truncated.
 _DECIMAL = "decimal(38,10)"
 
+# Spark's casts also accept dates as times, years as dates and letters after numbers.
+_WHOLE = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|^\s*[+-]?(?i:inf|infinity)\s*$"
+_TIME = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?\s*$"
+
 
 def _text(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -37,17 +42,19 @@ def integer_value(col: Column | str) -> Column:
     is detected rather than truncated; a whole number beyond BIGINT gives NULL. (A direct ``try_cast`` to BIGINT is
     several times slower here, as it fails on every ``1.0``.)
     """
-    d = _text(col).try_cast(_DECIMAL)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    text = _text(col)
+    return F.when(text.rlike(_WHOLE), text.try_cast(_DECIMAL).try_cast("bigint"))
 
 
 def double_value(col: Column | str) -> Column:
-    return _text(col).try_cast("double")
+    text = _text(col)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def timestamp_value(col: Column | str) -> Column:
     """Zoneless wall-clock timestamp; an impossible date gives NULL."""
-    return _text(col).try_cast("timestamp_ntz")
+    text = _text(col)
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
 def typed_value(col: Column | str, kind: str) -> Column:

@@ -79,11 +79,11 @@ def _pagerank_iterative(node_ids: DataFrame, edges: DataFrame, damping: float,
             delta = new.join(ranks.withColumnRenamed("r", "old"), "id").agg(
                 F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
             ranks = new
-            if delta is not None and delta < tol:
-                break
+            if delta is None or delta < tol:
+                return ranks.select(F.col("id").alias("LocationID"), F.col("r").alias("rank"))
         else:
             ranks = new
-    return ranks.select(F.col("id").alias("LocationID"), "r").withColumnRenamed("r", "rank")
+    raise RuntimeError(f"ranks did not settle within {max_iter} rounds")
 
 
 def pagerank(trips: DataFrame, zone_lookup: DataFrame, damping: float = DAMPING,
@@ -99,7 +99,7 @@ def pagerank(trips: DataFrame, zone_lookup: DataFrame, damping: float = DAMPING,
     return _pagerank_iterative(node_ids, edges, damping, tol, max_iter)
 
 
-def connected_components(trips: DataFrame, max_iter: int = 1_000) -> DataFrame:
+def connected_components(trips: DataFrame) -> DataFrame:
     """Each zone id seen in trips with the smallest id reachable through trips as links.
 
     Min-label propagation over the distinct undirected id pairs: one join and
@@ -117,7 +117,7 @@ def connected_components(trips: DataFrame, max_iter: int = 1_000) -> DataFrame:
              .unionByName(trips.select(F.col("DOLocationID").alias("id")))
              .where(F.col("id").isNotNull()).distinct())
     labels = materialize(nodes.select("id", F.col("id").alias("label")), "component-labels")
-    for _ in range(max_iter):
+    while True:
         offered = (links.join(labels.withColumnRenamed("id", "a"), "a")
                    .select(F.col("b").alias("id"), F.col("label").alias("offer")))
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))

@@ -81,7 +81,7 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     train, test = _split(rows)
     model = _huber(["trip_distance"], "minutes", ["hour", "weekday"]).fit(train)
     # Lower median: the smallest value with at least half of the values at or below it.
-    median = train.agg(F.percentile_approx("minutes", 0.5, 1_000_000)).first()[0]
+    median = train.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY minutes)")).first()[0]
     scored = model.transform(test)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),

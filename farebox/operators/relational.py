@@ -51,14 +51,8 @@ def in_date_range(ts: Column | str, start: str, end: str) -> Column:
 
 
 def money_sum(col: Column | str) -> Column:
-    """Exact sum of a dollar amount, NULLs skipped, NULL when no value.
-
-    Amounts are cents; adding them as whole cents keeps the result independent
-    of partitioning and of the order in which partial sums meet. An infinite
-    amount has no cents and is skipped like NULL rather than failing the query.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(F.round(c * 100).try_cast("bigint")) / F.lit(100.0)
+    """Sum of a dollar amount as it stands, sub-cent and infinite values included; only NULL is skipped."""
+    return F.sum(col)
 
 
 def checked_broadcast(small: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -28,10 +28,10 @@ def approx_distinct_routes(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 def approx_fare_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of ``total_amount`` per monthly file.
 
-    Each returned value occurs in the data; its rank is within n/accuracy of q*n.
+    A file without any amount has NULL quantiles. Each returned value occurs in the data; its rank is within n/accuracy of q*n.
     """
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
-    return (trips.where(F.col("total_amount").isNotNull()).groupBy("source_file").agg(q.alias("q"))
+    return (trips.groupBy("source_file").agg(q.alias("q"))
             .select("source_file", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
 

@@ -169,7 +169,7 @@ def run_top_tip_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_green_question_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return green_question_answers(tables.green_trips(spark, folder), tables.zones(spark, folder))
+    return green_question_answers(tables.green_trips(spark, folder), tables.zones(spark, folder), verbose=True)
 
 
 def run_sql_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -219,7 +219,7 @@ def run_table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_sample(tables.green_trips(spark, folder))
+    return trip_sample(spark.read.parquet(tables.table_path(folder, "green_trips")))  # values as stored, NaN included
 
 
 def run_parquet_scan(spark: SparkSession, folder: str) -> DataFrame:

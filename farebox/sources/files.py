@@ -171,12 +171,13 @@ def infer_types(df: DataFrame) -> dict[str, str]:
             F.count(v).alias(f"{c}__n"),
             F.count_if(v.rlike(int_re)).alias(f"{c}__int"),
             F.count_if(v.try_cast("double").isNotNull()).alias(f"{c}__num"),
+            F.count_if(v.rlike(int_re) & v.try_cast("bigint").isNull()).alias(f"{c}__long"),
         ]
     stats = df.agg(*aggs).first()
     kinds = {}
     for c in df.columns:
         n, n_int, n_num = stats[f"{c}__n"], stats[f"{c}__int"], stats[f"{c}__num"]
-        if n == 0:
+        if n == 0 or stats[f"{c}__long"]:  # whole numbers too long for a type that keeps every digit
             kinds[c] = "string"
         elif n_int == n:
             kinds[c] = "bigint"

@@ -37,6 +37,10 @@ def _as_wall_clock(instant: F.Column) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
+#: Spark skips files much older than the newest one seen unless this age is long.
+ANY_AGE = "36500d"
+
+
 def yellow_text_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving yellow CSV files as text lines, with the name of the file each came in.
 
@@ -45,7 +49,8 @@ def yellow_text_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     values to the wrong columns.
     """
     reader = (spark.readStream.schema(YELLOW_TEXT_SCHEMA).option("header", True)
-              .option("enforceSchema", False).option("escape", '"'))
+              .option("enforceSchema", False).option("escape", '"')
+              .option("mode", "FAILFAST").option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(landing)
@@ -61,7 +66,7 @@ def _run(writer) -> None:
 
 
 def load_new_files(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                   max_files_per_trigger: int | None = 1) -> None:
+                   max_files_per_trigger: int | None = None) -> None:
     """Append each newly arrived monthly file, typed by name, to the table at ``target``."""
     typed = type_yellow(yellow_text_stream(spark, landing, max_files_per_trigger), strict=True)
     _run(typed.writeStream.format("parquet").option("path", target)
@@ -75,7 +80,7 @@ def _replace_with(path: str):
 
 
 def daily_counts(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                 max_files_per_trigger: int | None = 1) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Running trip counts per pickup date over every arrived file (lenient typing)."""
     trips = type_yellow(yellow_text_stream(spark, landing, max_files_per_trigger), strict=False)
     counts = (trips.where(F.col("tpep_pickup_datetime").isNotNull())
@@ -86,9 +91,9 @@ def daily_counts(spark: SparkSession, landing: str, result: str, checkpoint: str
 
 
 def zone_revenue(spark: SparkSession, source: str, schema: T.StructType, result: str, checkpoint: str,
-                 max_files_per_trigger: int | None = 1) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Running trips and revenue per pickup zone over arriving Parquet trip files."""
-    trips = nan_to_null(spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or 1000)
+    trips = nan_to_null(spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger or 1000)
                         .parquet(source))
     totals = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"),
                                                 money_sum("total_amount").alias("revenue"))
@@ -97,7 +102,7 @@ def zone_revenue(spark: SparkSession, source: str, schema: T.StructType, result:
 
 
 def dedup_lines(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                max_files_per_trigger: int | None = 1) -> None:
+                max_files_per_trigger: int | None = None) -> None:
     """Append only the first occurrence of each line text (any file, any run) to ``target``.
 
     State holds a 16-byte key per distinct line in RocksDB, spread over the
@@ -119,7 +124,7 @@ def windowed_pickups(spark: SparkSession, source: str, schema: T.StructType, tar
     A window is appended to ``target`` once the watermark passes its end, so each
     window is written exactly once with its final count.
     """
-    trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or 1000).parquet(source)
+    trips = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger or 1000).parquet(source)
     # Event time must be an instant: read the wall clock as if it were UTC, which
     # keeps every window exactly 15 wall-clock minutes whatever the session zone.
     event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col("lpep_pickup_datetime")))

@@ -38,7 +38,7 @@ def test_top_pickup_locations_match_brute_force(spark, sf):
 
 
 def test_sample_size_and_rows(spark, sf):
-    green = tables.green_trips(spark, sf)
+    green = spark.read.parquet(tables.table_path(sf, "green_trips"))
     n = green.count()
     sample = green_reports.trip_sample(green, 0.01, seed=7)
     m = sample.count()
