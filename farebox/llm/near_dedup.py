@@ -12,9 +12,12 @@ many there are. Candidates for links come from min-hashes with tensored banding:
 Two sets meet in a table when at least two collections agree. With the defaults, a
 pair of similarity 0.8 misses all 66 tables once in about 10,000 times. Within a
 table key, sets are paired with each other as long as there are few, and with
-several of the first ones beyond, so pairs grow in proportion to the sets. Every
-candidate is confirmed on the full sets, first each set's likeliest partner, then
-all candidates that are still in different components.
+several of the first ones beyond. Every candidate is confirmed on the full sets, first
+each set's likeliest partner, then all candidates that are still in different
+components. The later sets of a crowded key come back as long as they belong to
+different components: those of the smallest components are then paired with all others.
+So no meeting of two unconnected sets is left out, and a large group of copies, which is
+one component after the first look, never pairs up with itself.
 
 Defined results for odd input: a document without words is linked with nothing; a
 document without an id stands alone, without a component; rows that share an id are
@@ -47,6 +50,8 @@ class Similarity:
     #: Sets of one table key that are all paired with each other, and first sets that every later one is paired with.
     paired: int = 24
     leaders: int = 6
+    #: First sets of a crowded key that are paired with all later ones in one further look; it starts lower and grows up to this.
+    most_leaders: int = 1536
 
 
 def _shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +104,8 @@ def sketch_documents(docs: DataFrame, how: Similarity, key: str, text: str) -> D
     return rows.mapInArrow(sketch, f"key {rows.schema[0].dataType.simpleString()}, set_id long, n_shingles long, collections array<long>")
 
 
-def candidate_pairs(sets: DataFrame, how: Similarity) -> DataFrame:
-    """Pairs of sets that meet in a table, with the number of tables they are paired in."""
+def table_rows(sets: DataFrame, how: Similarity) -> DataFrame:
+    """Each set's key in every table."""
     left, right = np.triu_indices(how.collections, 1)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +116,22 @@ def candidate_pairs(sets: DataFrame, how: Similarity) -> DataFrame:
                                    "set_id": pa.array(np.repeat(batch.column(0).to_numpy(), len(left))),
                                    "size": pa.array(np.repeat(batch.column(1).to_numpy(), len(left)).astype(np.int32))})
 
+    return sets.select("set_id", "n_shingles", "collections").mapInArrow(keys, "table long, set_id long, size int")
+
+
+def meetings(rows: DataFrame, percent: int, paired: int, leaders: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that meet in a table, with the number of ``tables`` they are paired in.
+
+    ``rows`` are sorted by table key within their partitions. With a fourth column, sets
+    of the same label are not paired. Sets of a crowded key that were not paired with all
+    others are rows of their own: ``a``, their ``table`` key and their ``size``.
+    """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried: np.ndarray | None = None  # the open table key's first sets, and its last ones
+        carried: np.ndarray | None = None  # the open table key's first sets, and its last one
         for batch in batches:
-            rows = np.rec.fromarrays([*(batch.column(c).to_numpy() for c in range(3)), np.zeros(batch.num_rows, np.int64)], names="table,set_id,n,rank")
+            columns = [batch.column(c).to_numpy() for c in range(batch.num_columns)]
+            rows = np.rec.fromarrays([*columns[:3], columns[-1] if len(columns) > 3 else columns[1], np.zeros(batch.num_rows, np.int64)],
+                                     names="table,set_id,n,label,rank")
             start = np.flatnonzero(np.append(True, rows.table[1:] != rows.table[:-1])) if len(rows) else np.zeros(0, np.int64)
             rows.rank = np.arange(len(rows)) - np.repeat(start, np.diff(np.append(start, len(rows))))
             if carried is not None and len(rows) and carried.table[0] == rows.table[0]:
@@ -127,28 +144,41 @@ def candidate_pairs(sets: DataFrame, how: Similarity) -> DataFrame:
             if not len(rows):
                 continue
             first = np.repeat(*_runs(rows.table))
-            later, earlier = [], []
             index = np.arange(len(rows))
-            for back in range(1, how.paired):
-                near = index[max(new, back):]
-                near = near[(rows.table[near] == rows.table[near - back]) & (rows.rank[near] - rows.rank[near - back] == back)
-                            & (rows.rank[near] < how.paired)]
-                later.append(near)
-                earlier.append(near - back)
-            many = index[new:][rows.rank[new:] >= how.paired]
-            for leader in range(how.leaders):
-                later.append(many)
-                earlier.append(first[many] + leader)
-            a, b = rows[np.concatenate(later)], rows[np.concatenate(earlier)]
-            fit = 100 * np.minimum(a.n, b.n).astype(np.int64) >= how.percent * np.maximum(a.n, b.n).astype(np.int64)
-            low, high = np.minimum(a.set_id, b.set_id)[fit], np.maximum(a.set_id, b.set_id)[fit]
-            yield pa.record_batch({"a": pa.array(low), "b": pa.array(high)})
+            many = index[new:][rows.rank[new:] >= paired]
+
+            def partners() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for back in range(1, min(paired, int(rows.rank.max()) + 1)):
+                    near = index[max(new, back):]
+                    near = near[(rows.rank[near] >= back) & (rows.rank[near] < paired)]
+                    yield near, near - back
+                for leader in range(leaders if len(many) else 0):
+                    yield many, first[many] + leader
+
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for later, earlier in partners():
+                small, large = np.minimum(rows.n[later], rows.n[earlier]).astype(np.int64), np.maximum(rows.n[later], rows.n[earlier]).astype(np.int64)
+                fit = (100 * small >= percent * large) & (rows.label[later] != rows.label[earlier])
+                found.append((rows.set_id[later[fit]], rows.set_id[earlier[fit]]))
+                if sum(len(x) for x, _ in found) > 1_000_000:
+                    yield _meeting_rows(found)
+                    found = found[:1]
+            yield _meeting_rows(found)
+            crowded = many[rows.rank[many] == paired]
+            open_rows = rows[np.concatenate([many, (first[crowded][:, None] + np.arange(leaders, paired)).ravel()])]
+            yield pa.record_batch({"a": pa.array(open_rows.set_id), "b": pa.nulls(len(open_rows), pa.int64()),
+                                   "table": pa.array(open_rows.table), "size": pa.array(open_rows.n)})
             last = rows[rows.table == rows.table[-1]]
-            carried = last if len(last) <= how.paired else np.concatenate([last[:how.paired - 1], last[-1:]]).view(np.recarray)
+            carried = last if len(last) <= paired else np.concatenate([last[:paired], last[-1:]]).view(np.recarray)
+
+    return (rows.mapInArrow(pairs, "a long, b long, table long, size int")
+            .groupBy("a", "b", "table").agg(F.count("*").alias("tables"), F.first("size").alias("size")))
 
-    tables = sets.select("set_id", "n_shingles", "collections").mapInArrow(keys, "table long, set_id long, size int")
-    return (tables.repartition("table").sortWithinPartitions("table", "set_id").mapInArrow(pairs, "a long, b long")
-            .where("a != b").groupBy("a", "b").agg(F.count("*").alias("tables")))
+
+def _meeting_rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    one, other = (np.concatenate(side) for side in zip(*found))
+    return pa.record_batch({"a": pa.array(np.minimum(one, other)), "b": pa.array(np.maximum(one, other)),
+                            "table": pa.nulls(len(one), pa.int64()), "size": pa.nulls(len(one), pa.int32())})
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,13 +203,24 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
             .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"))
 
 
+def _still_apart(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sets of crowded table keys that hold several components, with the number of ``members`` that theirs has there."""
+    rows = (crowded.select("table", F.col("a").alias("set_id"), "size").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("label", F.coalesce("label", "set_id")))
+    members = rows.groupBy("table", "label").agg(F.count("*").alias("members"))
+    several = members.groupBy("table").agg(F.count("*").alias("components")).where("components > 1")
+    return rows.join(members.join(several, "table", "left_semi"), ["table", "label"])
+
+
 def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``kept`` for each document."""
     sketches = materialize(sketch_documents(docs, how, key, text), "sketches")
     sets = sketches.where("set_id is not null and key is not null").groupBy("set_id").agg(
         F.min("key").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("collections").alias("collections"))
-    pairs = materialize(candidate_pairs(sets, how), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "least"), "set_id")
+    tables = table_rows(sets, how).repartition("table").sortWithinPartitions("table", "set_id")
+    met = materialize(meetings(tables, how.percent, how.paired, how.leaders), "pairs")
+    pairs, crowded = met.where("b is not null").select("a", "b", "tables"), met.where("b is null")
+    involved = met.select(F.explode(F.array("a", "b")).alias("set_id")).where("set_id is not null").distinct().join(sets.select("set_id", "least"), "set_id")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,9 +241,19 @@ def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key:
     label_of = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab"]
     apart = (pairs.join(label_of[0], "a", "left").join(label_of[1], "b", "left")
              .where(~(F.coalesce("label_a", "a") == F.coalesce("label_b", "b"))).join(likeliest, ["a", "b"], "left_anti"))
-    more = materialize(_confirmed(apart, shingles, how.percent), "links")
-    if not more.isEmpty():
-        labels = connected_components(links.union(more))
+    leaders = how.leaders
+    while True:
+        more = materialize(_confirmed(apart, shingles, how.percent), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = connected_components(links)
+        mixed = materialize(_still_apart(crowded, labels), "crowded")
+        if mixed.isEmpty():
+            break
+        leaders = min(4 * leaders, how.most_leaders)
+        rows = mixed.repartition("table").sortWithinPartitions("table", "members", "label", "set_id").select("table", "set_id", "size", "label")
+        met = materialize(meetings(rows, how.percent, leaders, leaders), "pairs")
+        apart, crowded = met.where("b is not null").join(pairs, ["a", "b"], "left_anti"), met.where("b is null")
     grouped = sets.select("set_id", "least").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("least").alias("smallest"))
     component = grouped.join(smallest, "label", "left").select("set_id", F.coalesce("smallest", "least").alias("component_id"))

@@ -209,3 +209,15 @@ def test_main_text_of_pages(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in main_text.extract_pages(rows).collect()}
     want = "A title & more\nThe first of the paragraphs is long and it has what the rules want. Next line\nShort.\na < b"
     assert found == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("plain words", 11)}
+
+
+def test_near_duplicates_in_crowded_tables(spark):
+    """Many documents share half of their words, so they crowd the same table keys; some late ones are links of each other only."""
+    rng = random.Random(8)
+    common = " ".join(f"common{i}" for i in range(60))
+    own = {i: f"{common} " + " ".join(f"own{i}x{k}" for k in range(24)) for i in range(150)}
+    own |= {1000 + i: own[i] + f" tail{i}" for i in rng.sample(range(150), 40)}
+    docs = spark.createDataFrame(list(own.items()), "doc_id long, text string").repartition(4)
+    how = near_dedup.Similarity(shingle_words=4, paired=5, leaders=2, most_leaders=8)
+    found = near_dedup.group_near_duplicates(docs, how).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i in own}
