@@ -15,7 +15,8 @@ table key, sets are paired with each other as long as there are few, and with
 several of the first ones beyond. Every candidate is confirmed on the full sets, first
 each set's likeliest partner, then all candidates that are still in different
 components. The later sets of a crowded key come back as long as they belong to
-different components: those of the smallest components are then paired with all others.
+different components: those of the smallest components are then paired with all others,
+unless small bit maps of their shingles already prove too many differences.
 So no meeting of two unconnected sets is left out, and a large group of copies, which is
 one component after the first look, never pairs up with itself.
 
@@ -39,6 +40,9 @@ from farebox.llm.words import TextBlock, mix, text_blocks, window_hashes, window
 from farebox.session import materialize
 
 
+MARK_BITS = 2048
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What counts as nearly the same, and how candidates are searched."""
@@ -50,8 +54,8 @@ class Similarity:
     #: Sets of one table key that are all paired with each other, and first sets that every later one is paired with.
     paired: int = 24
     leaders: int = 6
-    #: First sets of a crowded key that are paired with all later ones in one further look; it starts lower and grows up to this.
-    most_leaders: int = 1536
+    #: First sets of a crowded key that are paired with all later ones in each further look.
+    more_leaders: int = 1536
 
 
 def _shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +77,13 @@ def _sets(block: TextBlock, width: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+def _marks(shingles: np.ndarray) -> bytes:
+    """A bit map in which each shingle sets one bit. A bit of one set only stands for at least one shingle that the other lacks."""
+    bits = np.zeros(MARK_BITS, np.uint8)
+    bits[(mix(shingles.copy()) % np.uint64(MARK_BITS)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
 def _set_id(shingles: np.ndarray) -> int:
     """A hash of a whole set."""
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
@@ -122,16 +133,28 @@ def table_rows(sets: DataFrame, how: Similarity) -> DataFrame:
 def meetings(rows: DataFrame, percent: int, paired: int, leaders: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets that meet in a table, with the number of ``tables`` they are paired in.
 
-    ``rows`` are sorted by table key within their partitions. With a fourth column, sets
-    of the same label are not paired. Sets of a crowded key that were not paired with all
-    others are rows of their own: ``a``, their ``table`` key and their ``size``.
+    ``rows`` are sorted by table key within their partitions. With labels and bit maps as
+    further columns, sets of the same label, and those with too many differences, are not
+    paired. Sets of a crowded key that were not paired with all others are rows of their
+    own: ``a``, their ``table`` key and their ``size``.
     """
+    labelled = len(rows.columns) > 3
+    fields = [("table", np.int64), ("set_id", np.int64), ("n", np.int64), ("label", np.int64), ("rank", np.int64),
+              ("marks", np.uint64, (MARK_BITS // 64 if labelled else 1,))]
+
+    def could_link(x: np.recarray, y: np.recarray) -> np.ndarray:
+        only_x, only_y = (np.bitwise_count(one.marks & ~other.marks).sum(1, dtype=np.int64) for one, other in ((x, y), (y, x)))
+        return (100 + percent) * np.minimum(x.n - only_x, y.n - only_y) >= percent * (x.n + y.n)
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried: np.ndarray | None = None  # the open table key's first sets, and its last one
         for batch in batches:
-            columns = [batch.column(c).to_numpy() for c in range(batch.num_columns)]
-            rows = np.rec.fromarrays([*columns[:3], columns[-1] if len(columns) > 3 else columns[1], np.zeros(batch.num_rows, np.int64)],
-                                     names="table,set_id,n,label,rank")
+            rows = np.zeros(batch.num_rows, fields).view(np.recarray)
+            for column, name in enumerate(("table", "set_id", "n")):
+                rows[name] = batch.column(column).to_numpy()
+            rows.label = batch.column(3).to_numpy() if labelled else rows.set_id
+            if labelled and len(rows):
+                rows.marks = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(len(rows), -1)
             start = np.flatnonzero(np.append(True, rows.table[1:] != rows.table[:-1])) if len(rows) else np.zeros(0, np.int64)
             rows.rank = np.arange(len(rows)) - np.repeat(start, np.diff(np.append(start, len(rows))))
             if carried is not None and len(rows) and carried.table[0] == rows.table[0]:
@@ -157,9 +180,10 @@ def meetings(rows: DataFrame, percent: int, paired: int, leaders: int) -> DataFr
 
             found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for later, earlier in partners():
-                small, large = np.minimum(rows.n[later], rows.n[earlier]).astype(np.int64), np.maximum(rows.n[later], rows.n[earlier]).astype(np.int64)
-                fit = (100 * small >= percent * large) & (rows.label[later] != rows.label[earlier])
-                found.append((rows.set_id[later[fit]], rows.set_id[earlier[fit]]))
+                apart = rows.label[later] != rows.label[earlier]
+                one, other = rows[later[apart]], rows[earlier[apart]]
+                fit = could_link(one, other)
+                found.append((one.set_id[fit], other.set_id[fit]))
                 if sum(len(x) for x, _ in found) > 1_000_000:
                     yield _meeting_rows(found)
                     found = found[:1]
@@ -167,7 +191,7 @@ def meetings(rows: DataFrame, percent: int, paired: int, leaders: int) -> DataFr
             crowded = many[rows.rank[many] == paired]
             open_rows = rows[np.concatenate([many, (first[crowded][:, None] + np.arange(leaders, paired)).ravel()])]
             yield pa.record_batch({"a": pa.array(open_rows.set_id), "b": pa.nulls(len(open_rows), pa.int64()),
-                                   "table": pa.array(open_rows.table), "size": pa.array(open_rows.n)})
+                                   "table": pa.array(open_rows.table), "size": pa.array(open_rows.n.astype(np.int32))})
             last = rows[rows.table == rows.table[-1]]
             carried = last if len(last) <= paired else np.concatenate([last[:paired], last[-1:]]).view(np.recarray)
 
@@ -228,10 +252,11 @@ def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key:
                 found = _sets(block, how.shingle_words)
                 wanted = batch.column(0).to_numpy()[block.first:block.first + len(block)]
                 same = [i for i, s in enumerate(found) if len(s) and _set_id(s) == wanted[i]]  # another row may share the key
-                yield pa.record_batch({"set_id": pa.array(wanted[same]), "shingles": pa.array([found[i].tobytes() for i in same], pa.binary())})
+                yield pa.record_batch({"set_id": pa.array(wanted[same]), "shingles": pa.array([found[i].tobytes() for i in same], pa.binary()),
+                                       "marks": pa.array([_marks(found[i]) for i in same], pa.binary())})
 
     texts = docs.select(F.col(key).alias("least"), F.col(text).cast("string").alias("text")).join(involved, "least")
-    shingles = materialize(texts.select("set_id", "text").mapInArrow(full_sets, "set_id long, shingles binary"), "shingles")
+    shingles = materialize(texts.select("set_id", "text").mapInArrow(full_sets, "set_id long, shingles binary, marks binary"), "shingles")
 
     likeliest = (pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"), "tables")
                  .groupBy("p.a").agg(F.max(F.struct("tables", F.negative("p.b").alias("other"))).alias("best"))
@@ -241,7 +266,6 @@ def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key:
     label_of = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab"]
     apart = (pairs.join(label_of[0], "a", "left").join(label_of[1], "b", "left")
              .where(~(F.coalesce("label_a", "a") == F.coalesce("label_b", "b"))).join(likeliest, ["a", "b"], "left_anti"))
-    leaders = how.leaders
     while True:
         more = materialize(_confirmed(apart, shingles, how.percent), "links")
         if not more.isEmpty():
@@ -250,9 +274,9 @@ def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key:
         mixed = materialize(_still_apart(crowded, labels), "crowded")
         if mixed.isEmpty():
             break
-        leaders = min(4 * leaders, how.most_leaders)
-        rows = mixed.repartition("table").sortWithinPartitions("table", "members", "label", "set_id").select("table", "set_id", "size", "label")
-        met = materialize(meetings(rows, how.percent, leaders, leaders), "pairs")
+        rows = (mixed.join(shingles.select("set_id", "marks"), "set_id").repartition("table")
+                .sortWithinPartitions("table", "members", "label", "set_id").select("table", "set_id", "size", "label", "marks"))
+        met = materialize(meetings(rows, how.percent, how.more_leaders, how.more_leaders), "pairs")
         apart, crowded = met.where("b is not null").join(pairs, ["a", "b"], "left_anti"), met.where("b is null")
     grouped = sets.select("set_id", "least").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("least").alias("smallest"))

@@ -218,6 +218,6 @@ def test_near_duplicates_in_crowded_tables(spark):
     own = {i: f"{common} " + " ".join(f"own{i}x{k}" for k in range(24)) for i in range(150)}
     own |= {1000 + i: own[i] + f" tail{i}" for i in rng.sample(range(150), 40)}
     docs = spark.createDataFrame(list(own.items()), "doc_id long, text string").repartition(4)
-    how = near_dedup.Similarity(shingle_words=4, paired=5, leaders=2, most_leaders=8)
+    how = near_dedup.Similarity(shingle_words=4, paired=5, leaders=2, more_leaders=30)
     found = near_dedup.group_near_duplicates(docs, how).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i in own}
