@@ -129,6 +129,23 @@ def duplicate_trip_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_lines(lines: DataFrame) -> DataFrame:
+    """Lines that a later monthly file holds again, with both files and the months between them.
+
+    Only a line's 16-byte key and its file names are grouped, combined map-side; the
+    text is fetched for the lines found. A line in several later files has a row for each.
+    """
+    part = lambda group: F.regexp_extract("source_file", r"(\d{4})-(\d{2})", group).try_cast("int")
+    keyed = lines.select(line_key().alias("k"), F.struct((part(1) * 12 + part(2)).alias("month"), "source_file").alias("file"))
+    files = (keyed.where("file.month IS NOT NULL").groupBy("k").agg(F.sort_array(F.collect_set("file")).alias("files"))
+             .where(F.element_at("files", -1)["month"] > F.col("files")[0]["month"]))
+    text = (lines.withColumn("k", line_key()).join(files.select("k"), "k", "left_semi")
+            .groupBy("k").agg(F.first(F.struct(*YELLOW_COLUMNS)).alias("line")))
+    later = files.select("k", F.col("files")[0].alias("first"), F.explode("files").alias("later")).where("later.month > first.month")
+    return later.join(text, "k").select("line.*", F.col("first.source_file").alias("first_file"), F.col("later.source_file").alias("later_file"),
+                                        (F.col("later.month") - F.col("first.month")).alias("months_apart"))
+
+
 # Runners over a folder of tables.
 
 def run_normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +179,11 @@ def run_duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_trip_rows(tables.yellow_lines(spark, folder))
 
 
+def run_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    late = spark.read.parquet(tables.table_path(folder, "yellow_late_files_raw"))
+    return redelivered_lines(tables.yellow_lines(spark, folder).unionByName(late))
+
+
 # The same results stated as DuckDB SQL over the raw tables as views.
 
 _SPELLINGS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)

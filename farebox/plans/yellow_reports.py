@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import checked_broadcast, money_sum, top_k
+from farebox.operators.relational import checked_broadcast, money_sum, role_columns, top_k
 from farebox.plans import tables
 from farebox.schemas import YELLOW_TYPES
 from farebox.sources.files import month_of_file
@@ -114,6 +114,23 @@ def fleet_daily_comparison(yellow: DataFrame, green: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")))
 
 
+def borough_flow_by_month(yellow: DataFrame, green: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """Trips and revenue of both fleets per pickup month, pickup borough and drop-off borough.
+
+    Trips are first summed by month and pair of zone ids, so the lookups join small
+    rows. Ids missing from the lookup and NULL pickups drop.
+    """
+    ids = ["PULocationID", "DOLocationID"]
+    both = (yellow.select(F.col(PICKUP).alias("ts"), *ids, "total_amount")
+            .unionByName(green.select(F.col("lpep_pickup_datetime").alias("ts"), *ids, "total_amount")))
+    pairs = (both.where(F.col("ts").isNotNull()).groupBy(F.date_format("ts", "yyyy-MM").alias("pickup_month"), *ids)
+             .agg(F.count(F.lit(1)).alias("n"), money_sum("total_amount").alias("amount")))
+    pu, do = (checked_broadcast(role_columns(zone_lookup, role, ["Borough"])) for role in ("pu", "do"))
+    return (pairs.join(pu, F.col("PULocationID") == F.col("pu_LocationID")).join(do, F.col("DOLocationID") == F.col("do_LocationID"))
+            .groupBy("pickup_month", F.col("pu_Borough").alias("pickup_borough"), F.col("do_Borough").alias("dropoff_borough"))
+            .agg(F.sum("n").alias("trips"), money_sum("amount").alias("revenue")))
+
+
 # Runners over a folder of tables.
 
 def run_top_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +173,10 @@ def run_fleet_daily_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_daily_comparison(tables.yellow_trips(spark, folder), tables.green_trips(spark, folder))
 
 
+def run_borough_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return borough_flow_by_month(tables.yellow_trips(spark, folder), tables.green_trips(spark, folder), tables.zones(spark, folder))
+
+
 # The same results stated as DuckDB SQL over the raw tables as views.
 
 _NULL_SPELLINGS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
