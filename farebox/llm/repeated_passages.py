@@ -15,6 +15,11 @@ the earliest are reported at once and stay behind. A passage in a third of all
 documents so reaches its bucket once for each block, not once for each document.
 The number of buckets follows the amount of text, so a bucket fits in memory.
 
+A common line shorter than a window gives one minimiser to different windows of many
+documents, and no number of buckets parts those. So windows are first counted by
+minimiser. Those of frequent minimisers are dealt out by a hash of the whole window
+instead, where equal ones still meet; there the hash alone is sent.
+
 Defined results for odd input: a null text has no words; a document without an id is
 neither changed nor compared; spans found in rows that share an id are removed from
 all of them; a text shorter than a window is unchanged unless it repeats nothing.
@@ -23,7 +28,7 @@ all of them; a text shorter than a window is unchanged unless it repeats nothing
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,10 @@ from farebox.llm.words import TextBlock, text_blocks, window_hashes, windows_ins
 GROUP_WORDS = 3
 #: Characters of text for each bucket.
 BUCKET_CHARS = 64 << 20
+#: Minimisers with more windows than this are dealt out by whole windows.
+FREQUENT_WINDOWS = 1 << 18
+#: Characters of text for each counter of windows; minimisers share the counters by their hashes.
+COUNTER_CHARS = 1 << 16
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,8 +79,8 @@ def _spans(doc: np.ndarray, start: np.ndarray, width: int) -> dict[str, np.ndarr
     return {"doc": doc[first], "start": start[first], "end": start[last] + width}
 
 
-def _runs(block: TextBlock, docs: np.ndarray, width: int) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """A block's super-k-mers, and the spans that repeat something earlier in the block."""
+def _first_windows(block: TextBlock, docs: np.ndarray, width: int) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """A block's windows with their minimisers, each distinct one once, and the spans that repeat something earlier in the block."""
     at, text = windows_inside(block.word_bounds, width)
     window = window_hashes(block.word_hashes, width)[at]
     start = at - block.word_bounds[text]
@@ -80,50 +89,91 @@ def _runs(block: TextBlock, docs: np.ndarray, width: int) -> tuple[dict[str, np.
     first = np.ones(len(at), bool)
     first[later] = False
     least = _sliding_minimum(window_hashes(block.word_hashes, GROUP_WORDS), width - GROUP_WORDS + 1)[at] if len(at) else window
-    at, text, start, least = at[first], text[first], start[first], least[first]
+    return {"at": at[first], "doc": docs[text[first]], "text": text[first], "start": start[first], "window": window[first], "least": least[first]}, repeated
+
+
+def _runs(block: TextBlock, windows: dict[str, np.ndarray], width: int) -> dict[str, np.ndarray]:
+    """The super-k-mers of a block's windows."""
+    at, text, least = windows["at"], windows["text"], windows["least"]
     new = np.append(True, (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1]) | (least[1:] != least[:-1])) if len(at) else np.zeros(0, bool)
     head = np.flatnonzero(new)
     count = np.diff(np.append(head, len(at)))
     word_starts, word_ends = block.spans
-    return {"doc": docs[text[head]], "start": start[head], "windows": count, "least": least[head],
-            "from": word_starts[at[head]], "to": word_ends[at[head] + count + width - 2] if len(head) else head}, repeated
+    return {"doc": windows["doc"][head], "start": windows["start"][head], "windows": count, "least": least[head],
+            "from": word_starts[at[head]], "to": word_ends[at[head] + count + width - 2] if len(head) else head}
+
+
+def _frequent_minimisers(rows: DataFrame, width: int, n_counters: int) -> np.ndarray:
+    """The counters, sorted, whose minimisers have more than ``FREQUENT_WINDOWS`` windows."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_counters, np.int64)
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for block in text_blocks(batch.column(1)):
+                windows, _ = _first_windows(block, ids[block.first:block.first + len(block)], width)
+                np.add.at(total, (windows["least"] % np.uint64(n_counters)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"counter": pa.array(used), "n": pa.array(total[used])})
+
+    counted = rows.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    return np.sort(counted.where(F.col("n") > FREQUENT_WINDOWS).select("counter").toArrow().column(0).to_numpy())
 
 
 _ROW = "bucket int, docs array<long>, starts array<int>, windows array<int>, words binary, size int, doc array<long>, start array<int>, end array<int>"
 
 
-def repeated_spans(docs: DataFrame, width: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Spans of words (``doc``, ``start``, ``end``) that repeat an earlier passage."""
+def _packed_windows(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
+    """Rows of ``_ROW``: windows by bucket, and in the last columns the spans already settled.
+
+    ``words`` holds the words of super-k-mers, or the hashes of single windows where ``windows`` is null.
+    """
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("string"))
     chars = rows.agg(F.sum(F.length(rows[1]))).first()[0] or 0
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // BUCKET_CHARS))
+    n_counters = max(1 << 10, -(-chars // COUNTER_CHARS))
+    frequent = _frequent_minimisers(rows, width, n_counters)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 3)
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in text_blocks(batch.column(1)):
-                runs, repeated = _runs(block, ids[block.first:block.first + len(block)], width)
-                bucket = (runs["least"] % np.uint64(n_buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
+                windows, repeated = _first_windows(block, ids[block.first:block.first + len(block)], width)
+                alone = np.isin((windows["least"] % np.uint64(n_counters)).astype(np.int64), frequent)
+                runs = _runs(block, {c: x[~alone] for c, x in windows.items()}, width)
                 raw = block.data.tobytes()
-                parts = [raw[a:b] for a, b in zip(runs["from"][order].tolist(), runs["to"][order].tolist())]
-                own, first = np.unique(bucket[order], return_index=True)
-                cuts = np.append(first, len(order)).astype(np.int32)
-                packed = [b"\n".join(parts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-                if not len(own):  # all repeated, or no window at all
-                    own, cuts, packed = np.zeros(1, np.int64), np.zeros(2, np.int32), [b""]
-                listed = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts), pa.array(values[order].astype(kind)))
-                ends = np.append(0, np.full(len(own), len(repeated["doc"]))).astype(np.int32)  # in the block's first row
-                spans = [pa.ListArray.from_arrays(pa.array(ends), pa.array(repeated[c].astype(kind)))
-                         for c, kind in (("doc", np.int64), ("start", np.int32), ("end", np.int32))]
-                yield pa.record_batch([pa.array(own.astype(np.int32)), listed(runs["doc"], np.int64), listed(runs["start"], np.int32),
-                                       listed(runs["windows"], np.int32), pa.array([codec.compress(p, asbytes=True) for p in packed], pa.binary()),
-                                       pa.array([len(p) for p in packed], pa.int32()), *spans],
-                                      ["bucket", "docs", "starts", "windows", "words", "size", "doc", "start", "end"])
+                parts = [raw[a:b] for a, b in zip(runs["from"].tolist(), runs["to"].tolist())]
+                yield by_bucket(runs["least"], runs, lambda order: b"\n".join([parts[i] for i in order.tolist()]), repeated)
+                if alone.any():
+                    single = {c: windows[c][alone] for c in ("doc", "start", "window")}
+                    yield by_bucket(single["window"], single, lambda order: single["window"][order].tobytes(), {c: x[:0] for c, x in repeated.items()})
 
+    def by_bucket(dealt_by: np.ndarray, found: dict[str, np.ndarray], pack_words: Callable[[np.ndarray], bytes], repeated: dict[str, np.ndarray]) -> pa.RecordBatch:
+        codec = pa.Codec("zstd", 3)
+        bucket = (dealt_by % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        own, first = np.unique(bucket[order], return_index=True)
+        cuts = np.append(first, len(order)).astype(np.int32)
+        packed = [pack_words(order[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        if not len(own):  # all repeated, or no window at all
+            own, cuts, packed = np.zeros(1, np.int64), np.zeros(2, np.int32), [b""]
+        listed = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts), pa.array(values[order].astype(kind)))
+        ends = np.append(0, np.full(len(own), len(repeated["doc"]))).astype(np.int32)  # in the first row
+        spans = [pa.ListArray.from_arrays(pa.array(ends), pa.array(repeated[c].astype(kind)))
+                 for c, kind in (("doc", np.int64), ("start", np.int32), ("end", np.int32))]
+        counts = listed(found["windows"], np.int32) if "windows" in found else pa.nulls(len(own), pa.list_(pa.int32()))
+        return pa.record_batch([pa.array(own.astype(np.int32)), listed(found["doc"], np.int64), listed(found["start"], np.int32), counts,
+                                pa.array([codec.compress(p, asbytes=True) for p in packed], pa.binary()), pa.array([len(p) for p in packed], pa.int32()), *spans],
+                               ["bucket", "docs", "starts", "windows", "words", "size", "doc", "start", "end"])
+
+    return rows.mapInArrow(pack, _ROW)
+
+
+def repeated_spans(docs: DataFrame, width: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Spans of words (``doc``, ``start``, ``end``) that repeat an earlier passage."""
     def unpack(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data = np.frombuffer(pa.Codec("zstd").decompress(row["words"].as_buffer(), row["size"].as_py()), np.uint8)
+        if not row["windows"].is_valid:
+            return data.view(np.uint64), row["docs"].values.to_numpy(), row["starts"].values.to_numpy().astype(np.int64)
         count = row["windows"].values.to_numpy().astype(np.int64)
         window = window_hashes(TextBlock(data, np.array([0, len(data)]), 0).word_hashes, width)
         within = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
@@ -152,7 +202,7 @@ def repeated_spans(docs: DataFrame, width: int, key: str = "doc_id", text: str =
         if held:
             yield settle()
 
-    return rows.mapInArrow(pack, _ROW).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "doc long, start long, end long")
+    return _packed_windows(docs, width, key, text).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "doc long, start long, end long")
 
 
 def _with_spans(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:

@@ -89,6 +89,23 @@ def test_repeated_passages_match_a_scan(docs, texts, none):
     assert repeated_passages.summarize_removals(none).count() == 0
 
 
+def test_windows_around_a_common_line_spread_over_buckets(spark, monkeypatch):
+    """Documents that share a line shorter than a window, and some that share a whole passage around it."""
+    rng = random.Random(4)
+    make = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    line = " ".join(f"line{i}" for i in range(17))
+    passage = f"{make(6)} {line} {make(6)}"
+    texts = {i: f"{make(5)} {passage if i % 50 == 7 else f'{make(6)} {line} {make(6)}'} {make(5)}" for i in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(repeated_passages, "FREQUENT_WINDOWS", 200)
+    sizes = collections.Counter()
+    for r in repeated_passages._packed_windows(docs, 20, "doc_id", "text").collect():
+        sizes[r.bucket] += len(r.docs) if r.windows is None else sum(r.windows)
+    assert max(sizes.values()) < 0.4 * sum(sizes.values())
+    removed = {r.doc_id: r.n_removed for r in repeated_passages.summarize_removals(docs).collect()}
+    assert removed == {i: 29 if i % 50 == 7 and i != 7 else 0 for i in texts}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
 def test_ids_are_those_of_whole_texts(texts, name):
     rng = random.Random(5)
