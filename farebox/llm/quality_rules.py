@@ -1,12 +1,14 @@
 """Reject documents that repeat themselves or whose make-up differs from their language's.
 
 A first set of rules needs the text alone: enough words, and not too many of them
-in word windows that the text repeats. The rest is judged by distributions. Two
-histograms are counted for each document, of character classes and of common
-words, and compared with the mean histograms of the documents of the same
-language by the Jensen-Shannon distance (square root of the divergence to base 2,
-0 for equal and 1 for disjoint histograms). Short texts have noisy histograms, so
-each comparison only counts from a minimum length on.
+in word windows that the text repeats. The rest is judged by distributions.
+Histograms are counted for each document and compared with the mean histograms of
+the documents of the same language by the Jensen-Shannon distance (square root of
+the divergence to base 2, 0 for equal and 1 for disjoint histograms). Short texts
+have noisy histograms, so those of character classes and of common words only count
+from a minimum length on. Two histograms of two bins each are steady enough for every
+text with enough words: symbols against other characters, and words equal to the one
+before against other words. There only more symbols or repeats than usual count.
 
 The references are gathered over all documents in a first pass; a second pass
 judges each row where it lies, so no text is shuffled and no row is joined.
@@ -52,6 +54,8 @@ class Rules:
     max_class_distance: float = 0.33
     min_words_compared: int = 150
     max_word_distance: float = 0.3
+    max_symbol_distance: float = 0.1
+    max_echo_distance: float = 0.3
 
 
 def _common_word_table() -> tuple[np.ndarray, np.ndarray, int]:
@@ -65,6 +69,9 @@ def _common_word_table() -> tuple[np.ndarray, np.ndarray, int]:
 
 
 _BINS, _CONFIRM, N_WORD_BINS = _common_word_table()
+#: Histograms that have a reference, with their numbers of bins.
+HISTOGRAMS = {"classes": N_CLASSES, "common": N_WORD_BINS, "symbols": 2, "echoes": 2}
+N_BINS = sum(HISTOGRAMS.values())
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -110,21 +117,25 @@ def _repeated_words(block: TextBlock, width: int) -> np.ndarray:
 
 
 def measure(block: TextBlock, width: int) -> dict[str, np.ndarray]:
-    """Counts for each text of a block: ``METRICS``, and the ``classes`` and ``common`` histograms."""
+    """Counts for each text of a block: ``METRICS`` and ``HISTOGRAMS``."""
     kinds = np.repeat(np.arange(len(block)) * (N_CLASSES + 1), np.diff(block.bounds)) + _CLASS[block.data]
     classes = np.bincount(kinds, minlength=len(block) * (N_CLASSES + 1)).reshape(len(block), -1)[:, :N_CLASSES]
     hashes = block.word_hashes
     slots = (hashes & np.uint64(0xFFFF)).astype(np.int64)
     bins = np.where(_CONFIRM[slots] == hashes, _BINS[slots], 0)
     common = np.bincount(block.text_of_word * N_WORD_BINS + bins, minlength=len(block) * N_WORD_BINS)
+    text, n_words, word_chars = block.text_of_word, np.diff(block.word_bounds), classes.sum(axis=1) - classes[:, 3]
+    echoes = np.bincount(text[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])], minlength=len(block))
     return {
-        "n_words": np.diff(block.word_bounds),
-        "word_chars": classes.sum(axis=1) - classes[:, 3],
+        "n_words": n_words,
+        "word_chars": word_chars,
         "n_symbols": classes[:, 7],
         "n_dup_lines": _duplicate_lines(block),
         "n_repeat_words": _repeated_words(block, width),
         "classes": classes,
         "common": common.reshape(len(block), N_WORD_BINS),
+        "symbols": np.column_stack([classes[:, 7], word_chars - classes[:, 7]]),
+        "echoes": np.column_stack([echoes, n_words - echoes]),
     }
 
 
@@ -157,14 +168,13 @@ def language_references(docs: DataFrame, rules: Rules = Rules(), text: str = "te
     n_lang = len(COMMON_WORDS) + 1
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n_lang, 1 + N_CLASSES + N_WORD_BINS))
+        total = np.zeros((n_lang, 1 + N_BINS))
         for batch in batches:
             langs = _languages(batch.column(1))
             for block in text_blocks(batch.column(0)):
                 found = measure(block, rules.window)
                 good = ~base_failed(found, rules)
-                shares = [np.ones((len(block), 1))] + [x / np.maximum(x.sum(axis=1, keepdims=True), 1)
-                                                       for x in (found["classes"], found["common"])]
+                shares = [np.ones((len(block), 1))] + [found[h] / np.maximum(found[h].sum(axis=1, keepdims=True), 1) for h in HISTOGRAMS]
                 np.add.at(total, langs[block.first:block.first + len(block)][good], np.hstack(shares)[good])
         rows = np.flatnonzero(total[:, 0])
         lang_of, bin_of = np.nonzero(total[rows])
@@ -173,21 +183,23 @@ def language_references(docs: DataFrame, rules: Rules = Rules(), text: str = "te
     gathered = (docs.select(F.col(text).cast("string"), F.col(lang).cast("string"))
                 .mapInArrow(sums, "lang long, bin long, share double")
                 .groupBy("lang", "bin").agg(F.sum("share").alias("share")).collect())
-    total = np.zeros((n_lang, 1 + N_CLASSES + N_WORD_BINS))
+    total = np.zeros((n_lang, 1 + N_BINS))
     for row in gathered:
         total[row["lang"], row["bin"]] = row["share"]
     return total[:, 1:] / np.maximum(total[:, :1], 1)
 
 
 def verdict(found: dict[str, np.ndarray], langs: np.ndarray, references: np.ndarray, rules: Rules) -> dict[str, np.ndarray]:
-    """Whether each text failed the first rules, its two distances, and whether it is kept."""
+    """Whether each text failed the first rules, its distances in character classes and common words, and whether it is kept."""
     own = references[langs]
-    classes = js_distance(found["classes"], own[:, :N_CLASSES])
-    common = js_distance(found["common"], own[:, N_CLASSES:])
+    usual = dict(zip(HISTOGRAMS, np.split(own, np.cumsum([*HISTOGRAMS.values()])[:-1], axis=1)))
+    classes, common, symbols, echoes = (js_distance(found[h], usual[h]) for h in HISTOGRAMS)
+    more = lambda h: found[h][:, 0] > usual[h][:, 0] * found[h].sum(axis=1)
     has = own.sum(axis=1) > 0  # a language without any good document has no reference
     failed = base_failed(found, rules)
     strange = has & (((found["classes"].sum(axis=1) >= rules.min_chars_compared) & (classes > rules.max_class_distance))
-                     | ((found["n_words"] >= rules.min_words_compared) & (common > rules.max_word_distance)))
+                     | ((found["n_words"] >= rules.min_words_compared) & (common > rules.max_word_distance))
+                     | (more("symbols") & (symbols > rules.max_symbol_distance)) | (more("echoes") & (echoes > rules.max_echo_distance)))
     return {"base_failed": failed, "kept": ~failed & ~strange, "class_distance": classes, "word_distance": common}
 
 

@@ -191,6 +191,17 @@ def test_quality_counts_match_a_scan(docs, texts, none):
     assert quality_rules.keep_good_documents(docs).columns == docs.columns and quality_rules.judge_documents(none).count() == 0
 
 
+def test_short_texts_of_symbols_or_echoes_go(spark):
+    """Made-up texts of 40 words: clean ones, one with bars between its words, and one that says each word several times."""
+    rng = random.Random(6)
+    words = ["the", "of", "and", "to", "in", *("".join(rng.choices("abcdeimnorst", k=rng.randrange(3, 9))) for _ in range(200))]
+    texts = {i: " ".join(rng.choices(words, k=40)) for i in range(60)}
+    texts[100] = " | ".join(rng.choices(words, k=20))
+    texts[101] = " ".join(w for w in rng.sample(words, 10) for _ in range(4))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == set(range(60))
+
+
 def test_distance_of_histograms():
     assert quality_rules.js_distance(np.array([[2, 0], [1, 1], [0, 0]]), np.array([[0, 1], [0.5, 0.5], [1, 0]])).tolist() == [1, 0, 0]
 
