@@ -1,10 +1,15 @@
 """Extract the main text of web pages by classifying their blocks.
 
 A block is the text between two block-level tags. The first pass decides what is
-clear. Blocks inside navigation, forms, footers, adverts, comments and the like, or
-made of links, are not main text; longer blocks with enough function words are. The
-second pass gives each undecided block, mostly headings and short paragraphs, the label
-of the nearest decided block in the same article, or of the page if it has no article.
+clear. Blocks inside navigation, footers and the like, made of links, or long with
+hardly any function word outside an article are not main text; longer blocks with enough
+function words are. The second pass gives each undecided block, mostly headings and short
+paragraphs, the label of the nearest decided block in the same article, or of the page if
+it has no article.
+
+Forms and elements named after adverts, notices, comments and so on are weaker signs.
+They speak for the text and paragraphs of the element itself, not for further sections
+inside, and for nothing if the page has no clear main text without them.
 
 Defined results for odd input: a null or empty page has an empty text; tags that are
 never closed end with their parent; a page whose blocks are all undecided keeps those
@@ -24,19 +29,21 @@ from pyspark.sql import functions as F
 
 from farebox.llm.languages import COMMON_WORDS
 
-_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                      r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 _ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
               "time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-_BESIDE = set("nav footer aside form button dialog menu".split())
-#: Words in class, id or role attributes that mark such parts of a page.
+_BESIDE = set("nav footer aside button dialog menu".split())
+#: Words in class, id or role attributes that hint at such parts of a page.
 _BESIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
                     "disqus footer form gdpr header menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted "
                     "promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _ARTICLES = {"article", "main"}
+#: Elements that belong to the section they are in; others begin a section.
+_PARTS = _ARTICLES | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th caption figure figcaption".split())
 _COMMON = frozenset(w for own in COMMON_WORDS.values() for w in own)
 
 
@@ -47,20 +54,31 @@ class BlockRules:
     min_words: int = 10
     min_common: float = 0.15
     max_links: float = 0.5
+    min_words_foreign: int = 20
+    max_common_foreign: float = 0.05
+
+
+@dataclass(frozen=True)
+class Block:
+    """A block's text, share of linked characters, and place in the page."""
 
+    text: str
+    links: float
+    beside: bool
+    hinted: bool
+    article: int  # 0: none
 
-def _blocks(page: str) -> Iterator[tuple[str, float, bool, int]]:
-    """Text, share of linked characters, whether it stands beside the main text, and number of the article (0: none)."""
-    open_tags: list[tuple[str, bool, int]] = []  # name, beside, article
+
+def _blocks(page: str) -> Iterator[Block]:
+    open_tags: list[tuple[str, bool, bool, int]] = []  # name, beside, hinted, article
     parts: list[str] = []
     linked = in_link = articles = 0
 
-    def close() -> Iterator[tuple[str, float, bool, int]]:
+    def close() -> Iterator[Block]:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
-            _, beside, article = open_tags[-1] if open_tags else ("", False, 0)
-            yield text, linked / len(text), beside, article
+            yield Block(text, linked / len(text), *(open_tags[-1][1:] if open_tags else (False, False, 0)))
         parts, linked = [], 0
 
     for token in _TOKENS.finditer(page):
@@ -82,7 +100,7 @@ def _blocks(page: str) -> Iterator[tuple[str, float, bool, int]]:
         yield from close()
         in_link = 0
         if token[2]:
-            names = [n for n, _, _ in open_tags]
+            names = [n for n, *_ in open_tags]
             if name in names:
                 del open_tags[len(names) - 1 - names[::-1].index(name):]
             continue
@@ -90,36 +108,50 @@ def _blocks(page: str) -> Iterator[tuple[str, float, bool, int]]:
             continue
         if name == "p" and open_tags and open_tags[-1][0] == "p":
             open_tags.pop()
-        _, beside, article = open_tags[-1] if open_tags else ("", False, 0)
+        _, beside, hinted, article = open_tags[-1] if open_tags else ("", False, False, 0)
         if name in _ARTICLES and not beside:
             articles += 1
             article = article or articles
         labels = {w for a in _ATTRIBUTES.findall(token[4]) for w in re.split(r"[^a-z]+", a.lower())}
-        beside = beside or name in _BESIDE or name == "header" and not article or name not in ("html", "body", *_ARTICLES) and bool(labels & _BESIDE_NAMES)
-        open_tags.append((name, beside, article))
+        beside = beside or name in _BESIDE or name == "header" and not article
+        hinted = hinted and name in _PARTS or name == "form" or name not in ("html", "head", "body", *_ARTICLES) and bool(labels & _BESIDE_NAMES)
+        open_tags.append((name, beside, hinted, article))
     yield from close()
 
 
-def extract_main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
-    """The main text's blocks, joined by line breaks."""
-    blocks = list(_blocks(page or ""))
-    has_article = any(article and not beside for _, _, beside, article in blocks)
+def _first_labels(blocks: list[Block], common: list[float], rules: BlockRules, hints: bool) -> list[bool | None]:
+    """Whether each block is main text, or None if that is not clear."""
+    beside = [b.beside or hints and b.hinted for b in blocks]
+    has_article = any(b.article and not away for b, away in zip(blocks, beside))
+    known = any(len(b.text.split()) >= rules.min_words and c >= rules.min_common for b, c in zip(blocks, common))  # else the language may be another
     labels: list[bool | None] = []
-    for text, links, beside, article in blocks:
-        words = text.lower().split()
-        common = sum(w in _COMMON for w in words) / len(words)
-        if beside or links > rules.max_links or has_article and not article:
+    for block, share, away in zip(blocks, common, beside):
+        n_words = len(block.text.split())
+        if away or block.links > rules.max_links or has_article and not block.article:
+            labels.append(False)
+        elif known and not block.article and n_words >= rules.min_words_foreign and share < rules.max_common_foreign:
             labels.append(False)
         else:
-            labels.append(True if len(words) >= rules.min_words and common >= rules.min_common else None)
+            labels.append(True if n_words >= rules.min_words and share >= rules.min_common else None)
+    return labels
+
+
+def extract_main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
+    """The main text's blocks, joined by line breaks."""
+    blocks = list(_blocks(page or ""))
+    common = [sum(w in _COMMON for w in words) / len(words) for words in (b.text.lower().split() for b in blocks)]
+    labels, hints = _first_labels(blocks, common, rules, True), True
+    if True not in labels and True in (others := _first_labels(blocks, common, rules, False)):
+        labels, hints = others, False
     kept = []
-    for i, (text, _, _, article) in enumerate(blocks):
+    for i, block in enumerate(blocks):
         label = labels[i]
         if label is None:  # ties go to main text
-            near = [(abs(j - i), not other) for j, other in enumerate(labels) if other is not None and blocks[j][3] == article and not blocks[j][2]]
+            near = [(abs(j - i), not other) for j, other in enumerate(labels)
+                    if other is not None and blocks[j].article == block.article and not (blocks[j].beside or hints and blocks[j].hinted)]
             label = not min(near)[1] if near else True
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return "\n".join(kept)
 
 

@@ -239,6 +239,26 @@ def test_main_text_of_pages(spark):
     assert found == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("plain words", 11)}
 
 
+_PROSE = "<p>The first of the paragraphs is long and it has what the rules want.</p><p>Short.</p>"
+_PROSE_TEXT = "The first of the paragraphs is long and it has what the rules want.\nShort."
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div class='has-sidebar'><div>{_PROSE}</div><div class='sidebar'><p>Of all the things that we have, this is the one for you</p></div></div></body>",
+    f"<body><div class='has-sidebar'>{_PROSE}</div></body>",
+    f"<body><form action='/'>{_PROSE}</form></body>",
+    f"<html><head><title>The title</title><meta charset='utf-8'><body>{_PROSE}</body></html>",
+    f"<body><div>{_PROSE}</div><div>{' '.join(f'Brand{i} sale' for i in range(12))}</div></body>",
+])
+def test_main_text_without_telling_tags(page):
+    assert main_text.extract_main_text(page) == _PROSE_TEXT
+
+
+def test_main_text_in_other_languages():
+    page = "<p>" + " ".join(f"slovo{i}" for i in range(40)) + "</p>"
+    assert main_text.extract_main_text(page) == page[3:-4]
+
+
 def test_near_duplicates_in_crowded_tables(spark):
     """Many documents share half of their words, so they crowd the same table keys; some late ones are links of each other only."""
     rng = random.Random(8)
