@@ -22,7 +22,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,8 +35,10 @@ from farebox.llm.tokenizing import TextEncoder
 from farebox.llm.words import TextBlock, text_blocks
 from farebox.session import materialize
 
-#: Text bytes aligned at once; each takes some 60 bytes of memory.
-ALIGN_BYTES = 2 << 20
+#: Text bytes aligned at once; each takes some 80 bytes of memory.
+ALIGN_BYTES = 1 << 19
+#: Distinct words whose ids each of a worker's two tokenizers remembers.
+REMEMBERED = 200_000
 #: Share of all links from which on a pair's count goes to every task, so at most as many pairs as its inverse.
 FREQUENT = 1 / (1 << 18)
 
@@ -44,6 +46,8 @@ FREQUENT = 1 / (1 << 18)
 class PlainTextEncoder(TextEncoder):
     """Reads the strings of special tokens as the text they are, and knows the bytes of its tokens."""
 
+    remembered = REMEMBERED
+
     def __init__(self, path: str) -> None:
         super().__init__(path)
         self.tokenizer.encode_special_tokens = True
@@ -65,6 +69,8 @@ class PieceEncoder(TextEncoder):
     follows another character always starts a new token.
     """
 
+    remembered = REMEMBERED
+
     def __init__(self, path: str) -> None:
         import sentencepiece
 
@@ -190,9 +196,19 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.int32(
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values).cast(kind))
 
 
-def _spaced(docs: DataFrame, key: str, text: str) -> DataFrame:
-    text = F.col(text).cast("string")
-    return docs.select(F.col(key).alias("key"), F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).otherwise("").alias("text"))
+def _map_alignments(docs: DataFrame, files: tuple[str, str], key: str, text: str, columns: str, describe: Callable[[Alignment], list[pa.Array]]) -> DataFrame:
+    """``key`` and the ``columns`` that ``describe`` makes of each block of aligned texts."""
+    words = F.col(text).cast("string")
+    rows = docs.select(F.col(key), F.when(F.length(words) > 0, F.concat(F.lit(" "), words)).otherwise("").alias("text"))
+    names = [key, *(c.split()[0] for c in columns.split(", "))]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoders = _encoders(*files)
+        for batch in batches:
+            for block in text_blocks(batch.column(1), block_bytes=ALIGN_BYTES):
+                yield pa.record_batch([batch.column(0)[block.first:block.first + len(block)], *describe(align_block(block, encoders))], names)
+
+    return rows.mapInArrow(align, f"`{key}` {rows.schema[0].dataType.simpleString()}, {columns}")
 
 
 def align_documents(docs: DataFrame, one: str, other: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,19 +216,12 @@ def align_documents(docs: DataFrame, one: str, other: str, key: str = "doc_id",
 
     ``one`` is the file of a byte-level tokenizer, ``other`` that of a sentencepiece model.
     """
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = _encoders(one, other)
-        for batch in batches:
-            for block in text_blocks(batch.column(1), block_bytes=ALIGN_BYTES):
-                found = align_block(block, encoders)
-                text_of_group = np.repeat(np.arange(len(block)), np.diff(found.groups))
-                yield pa.record_batch([batch.column(0)[block.first:block.first + len(block)],
-                                       *[_lists(found.ids[side], found.bounds[side]) for side in (0, 1)],
-                                       *[_lists(found.last[side] - found.bounds[side][text_of_group], found.groups) for side in (0, 1)]],
-                                      [key, "a_ids", "b_ids", "a_last", "b_last"])
+    def arrays(found: Alignment) -> list[pa.Array]:
+        sides = (0, 1)
+        starts = [np.repeat(found.bounds[side][:-1], np.diff(found.groups)) for side in sides]
+        return [*[_lists(found.ids[side], found.bounds[side]) for side in sides], *[_lists(found.last[side] - starts[side], found.groups) for side in sides]]
 
-    rows = _spaced(docs, key, text)
-    return rows.mapInArrow(align, f"`{key}` {rows.schema[0].dataType.simpleString()}, a_ids array<int>, b_ids array<int>, a_last array<int>, b_last array<int>")
+    return _map_alignments(docs, (one, other), key, text, "a_ids array<int>, b_ids array<int>, a_last array<int>, b_last array<int>", arrays)
 
 
 @lru_cache(maxsize=1)
@@ -241,29 +250,22 @@ def write_groups(ids: tuple[np.ndarray, np.ndarray], last: tuple[np.ndarray, np.
     return text[np.arange(text.shape[1]) <= size[:, None]], ends[places[1][last[1]]]
 
 
-def summarize_alignment(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
+def summarize_alignment(docs: DataFrame, one: str, other: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts and a checksum of each document's groups, and how its links stand among all links of the corpus.
 
     ``n_best`` counts the links that are the most frequent ones of their second id, and
     ``count_sum`` adds up how often each link's pair is linked in the corpus.
     """
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = [np.diff(batch.column(c).offsets.to_numpy()).astype(np.int64) for c in range(1, 5)]
-            ids = [batch.column(c).flatten().to_numpy() for c in (1, 2)]
-            starts = [np.repeat(np.cumsum(n[side]) - n[side], n[2]) for side in (0, 1)]
-            last = [batch.column(c).flatten().to_numpy() + start for c, start in zip((3, 4), starts)]
-            text, ends = write_groups(tuple(ids), tuple(last))
-            text, bounds = memoryview(text), np.concatenate([[0], np.cumsum(n[2])])
-            ends = np.concatenate([[0], ends])[bounds]
-            sums = [hashlib.sha256(text[a:b - 1]).hexdigest() if b > a else "" for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            links = ids[0][last[0]].astype(np.int64) << 32 | ids[1][last[1]]
-            yield pa.record_batch([batch.column(0), *map(pa.array, n[:3]), pa.array(sums), _lists(links, bounds, pa.int64())],
-                                  [key, "n_a", "n_b", "n_groups", "groups_sha256", "links"])
-
-    kind = aligned.schema[key].dataType.simpleString()
-    counted = f"`{key}` {kind}, n_a long, n_b long, n_groups long, groups_sha256 string"
-    groups = materialize(aligned.mapInArrow(digest, f"{counted}, links array<long>"), "links")
+    def digest(found: Alignment) -> list[pa.Array]:
+        text, ends = write_groups(found.ids, found.last)
+        text, ends = memoryview(text), np.concatenate([[0], ends])[found.groups].tolist()
+        sums = [hashlib.sha256(text[a:b - 1]).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
+        links = found.ids[0][found.last[0]].astype(np.int64) << 32 | found.ids[1][found.last[1]]
+        return [*[pa.array(np.diff(x)) for x in (*found.bounds, found.groups)], pa.array(sums, pa.string()), _lists(links, found.groups, pa.int64())]
+
+    counted = "n_a long, n_b long, n_groups long, groups_sha256 string"
+    groups = materialize(_map_alignments(docs, (one, other), key, text, f"{counted}, links array<long>", digest), "links")
+    counted = f"`{key}` {groups.schema[key].dataType.simpleString()}, {counted}"
     pairs = groups.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     pairs = materialize(pairs, "pairs")
     best = pairs.groupBy("b").agg(F.max("n").alias("most"))
@@ -296,4 +298,4 @@ def summarize_alignment(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
 def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Align the byte-level and the piece tokenizer of the folder TOKENIZER_DIR over the whole ``documents`` table."""
     files = os.environ["TOKENIZER_DIR"]
-    return summarize_alignment(align_documents(spark.read.parquet(f"{folder}/documents.parquet"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model"))
+    return summarize_alignment(spark.read.parquet(f"{folder}/documents.parquet"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")

@@ -21,8 +21,6 @@ import pyarrow as pa
 
 from farebox.llm.words import _SPACE, TextBlock
 
-#: Distinct units whose ids a Python worker remembers.
-REMEMBERED_UNITS = 500_000
 #: UTF-8 of white space beyond ASCII, and control characters that some rules count as white space.
 _OTHER_SPACE = rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 
@@ -40,6 +38,9 @@ _LATIN[[0x97, 0xB7]] = False
 class TextEncoder:
     """Encodes blocks of texts with the tokenizer in one file, without special tokens added."""
 
+    #: Distinct units whose ids a Python worker remembers.
+    remembered = 500_000
+
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -107,7 +108,7 @@ class TextEncoder:
         units, is_run, per_text = self._units(block)
         coded = units.dictionary_encode()
         codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED_UNITS:
+        if len(self.known) > self.remembered:
             self._forget()
         at = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
         if (new := np.flatnonzero(at < 0)).size:
