@@ -70,8 +70,8 @@ def draw_shard(key: Column, shards: Sequence[Shard]) -> Column:
 
 
 def shard_rows(docs: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> DataFrame:
-    """``docs`` with two further columns: their ``shard``, and their ``slot`` there, numbered from 0 by key."""
-    return number_rows(docs.withColumn("shard", draw_shard(F.col(key), shards)), "slot", [F.col(key)], ["shard"])
+    """``docs`` with their ``shard``, and their ``slot`` there, numbered from 0 by key, in place of columns of these names."""
+    return number_rows(docs.drop("slot").withColumn("shard", draw_shard(F.col(key), shards)), "slot", [F.col(key)], ["shard"])
 
 
 def write_shards(docs: DataFrame, path: str, shards: Sequence[Shard], key: str = "doc_id") -> None:
