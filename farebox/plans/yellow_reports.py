@@ -179,21 +179,21 @@ def run_borough_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # The same results stated as DuckDB SQL over the raw tables as views.
 
-_NULL_SPELLINGS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+NULL_SPELLINGS_SQL = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
                    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
 
 
 def _sql_int(c: str) -> str:
-    d = f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS DECIMAL(38,10))"
+    d = f"TRY_CAST(CASE WHEN {c} IN ({NULL_SPELLINGS_SQL}) THEN NULL ELSE {c} END AS DECIMAL(38,10))"
     return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END AS {c}"
 
 
 def _sql_double(c: str) -> str:
-    return f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS DOUBLE) AS {c}"
+    return f"TRY_CAST(CASE WHEN {c} IN ({NULL_SPELLINGS_SQL}) THEN NULL ELSE {c} END AS DOUBLE) AS {c}"
 
 
 def _sql_ts(c: str) -> str:
-    return f"TRY_CAST(CASE WHEN {c} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {c} END AS TIMESTAMP) AS {c}"
+    return f"TRY_CAST(CASE WHEN {c} IN ({NULL_SPELLINGS_SQL}) THEN NULL ELSE {c} END AS TIMESTAMP) AS {c}"
 
 
 def typed_sql(column: str) -> str:
@@ -205,7 +205,7 @@ def typed_sql(column: str) -> str:
         return _sql_double(column)
     if kind == "timestamp_ntz":
         return _sql_ts(column)
-    return f"CASE WHEN {column} IN ({_NULL_SPELLINGS}) THEN NULL ELSE {column} END AS {column}"
+    return f"CASE WHEN {column} IN ({NULL_SPELLINGS_SQL}) THEN NULL ELSE {column} END AS {column}"
 
 
 # The yellow feed typed leniently, as a common table expression ``y``.

@@ -6,6 +6,8 @@ that path (the usual choice on a cluster whose warehouse is shared storage).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +41,19 @@ def replace_table(df: DataFrame, table: str, location: str | None = None) -> Non
     _writer(df, "overwrite", location).saveAsTable(table)
 
 
+def publish_table(df: DataFrame, name: str) -> str:
+    """Store ``df`` and let ``name`` stand for it from one moment to the next; return the stored table's own name.
+
+    The rows go into a new table first. Then ``name``, a view, is pointed to it in one step,
+    so readers always see a whole result, and a run that fails leaves the earlier one. Tables
+    stored by earlier runs stay until someone drops them.
+    """
+    stored = f"{name}_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(stored)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {stored}")
+    return stored
+
+
 def create_table(spark: SparkSession, table: str, columns_ddl: str, location: str | None = None) -> None:
     """Create an empty Parquet table from declared columns, e.g. ``id INT, name VARCHAR(50)``.
 

@@ -2,7 +2,9 @@
 
 import pytest
 
+from farebox.jobs import unified_trips
 from farebox.operators import graph, sketches
+from farebox.plans import feed_drift, timelines
 from farebox.plans import feed_quality as fq
 from farebox.plans import green_questions as gq
 from farebox.plans import green_reports as gr
@@ -39,6 +41,10 @@ CASES = [
     (gr.run_table_profile, gr.TABLE_PROFILE_SQL),
     (graph.run_zone_reachability, graph.ZONE_REACHABILITY_SQL),
     (sketches.run_approx_top_pickup_zones, sketches.APPROX_TOP_PICKUP_ZONES_SQL),
+    (timelines.run_peak_trips_under_way, timelines.PEAK_TRIPS_UNDER_WAY_SQL),
+    (timelines.run_next_pickup_after_dropoff, timelines.NEXT_PICKUP_AFTER_DROPOFF_SQL),
+    (feed_drift.run_monthly_value_drift, feed_drift.MONTHLY_VALUE_DRIFT_SQL),
+    (unified_trips.run_unified_trip_table, unified_trips.UNIFIED_TRIPS_SQL),
 ]
 
 
