@@ -122,11 +122,13 @@ def read_yellow_csv(spark: SparkSession, paths: Sequence[str] | str, strict: boo
     """Typed yellow trips from CSV files, bound by column name.
 
     Undeclared columns are kept as text ahead of the declared ones.
-    ``spread_rows`` repartitions few-task scans before typing (see :func:`spread`).
+    ``spread_rows`` repartitions few-task scans before typing (see :func:`spread`). With a
+    file column, each file's lines are dealt to as many tasks as their size needs, so a
+    table partitioned by file gets a few files of a good size in each partition.
     """
     raw = read_csv_text(spark, paths, file_column=file_column, ordinal=ordinal)
     if spread_rows:
-        raw = spread(raw)
+        raw = raw.hint("rebalance", file_column) if file_column else spread(raw)
     lead = ([ordinal] if ordinal else []) + ([file_column] if file_column else [])
     typed = type_yellow(raw, strict=strict)
     return typed.select(*lead, *[c for c in typed.columns if c not in lead])

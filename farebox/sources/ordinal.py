@@ -75,11 +75,11 @@ def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = ()) ->
         gaps = runs.where(F.col("_ord_last") - F.col("_ord_first") + 1 != F.col("_ord_n")).limit(1).count()
         contiguous = gaps == 0
 
-    # One row per split (and group): bounded by the number of input splits.
-    n_runs_bound = n_partitions + n_files
+    # One row per split and group: splits are known beforehand, groups have to be counted.
+    n_runs = runs.count() if keys else n_partitions + n_files
     small = runs.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(group)],
                         "_ord_offset", "_ord_first")
-    if n_runs_bound * max(1, len(keys) + 1) <= BROADCAST_ROW_LIMIT:
+    if n_runs <= BROADCAST_ROW_LIMIT:
         small = F.broadcast(small)
     # NULL-safe on the grouping keys: a line whose group value is NULL is numbered too.
     cond = [base[c].eqNullSafe(small[f"_r{i}"]) for i, c in enumerate(group)]

@@ -216,13 +216,12 @@ def test_reports_agree_over_the_stored_typed_feed(spark, sf, tmp_path):
     loads.store_typed_feed(tables.yellow_lines(spark, sf), location)
     stored = loads.read_typed_feed(spark, location)
     live = tables.yellow_trips(spark, sf)
-    def rows(df):
-        # Means are floating-point averages whose last bits follow the addition order.
-        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
-
     for report in (yellow_reports.monthly_trip_summary, yellow_reports.hourly_pickup_counts,
                    yellow_reports.stray_pickup_rows):
-        assert rows(report(stored)) == rows(report(live))
+        one, other = (sorted(map(tuple, report(trips).collect()), key=str) for trips in (stored, live))
+        # Sums and means of doubles differ in their last bits with the order of addition.
+        assert all(x == (pytest.approx(y, rel=1e-9) if isinstance(y, float) else y)
+                   for a, b in zip(one, other, strict=True) for x, y in zip(a, b, strict=True))
 
 
 def test_star_load_prints_inputs_and_counts_rows(spark, sf, tmp_path, capsys):
@@ -242,3 +241,10 @@ def test_post_load_checks_show_a_preview(spark, landing, tmp_path, capsys):
     loads.load_month(spark, landing, 2021, 1, "preview_test", location=str(tmp_path / "p"))
     row = post_load_checks(spark.table("preview_test"), preview=3).first()
     assert row.trip_count == 250 and "tpep_pickup_datetime" in capsys.readouterr().out
+
+
+def test_a_backfill_writes_few_files_a_month(spark, landing, tmp_path):
+    loads.load_into_months(spark, landing, 2021, [1, 2], str(tmp_path / "months"))
+    files = [f for f in (tmp_path / "months").rglob("*.parquet")]
+    assert {f.parent.name for f in files} == {"source_month=2021-01", "source_month=2021-02"} and len(files) <= 4
+    assert loads.read_accumulated(spark, str(tmp_path / "months")).count() == 370
