@@ -26,6 +26,8 @@ FIRST_SLOT = np.concatenate([[0], np.cumsum([1 << b for b in SLOT_BITS])])
 N_COUNTERS = int(FIRST_SLOT[-1]) * 32
 #: Symbols that are read from the same starting weights.
 STRETCH = 512
+#: Steps whose symbols and slots are fetched together.
+AHEAD = 16
 
 _SPACE = 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -90,9 +92,8 @@ def _contexts(stream: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
 def count_symbols(block: TextBlock, counts: np.ndarray) -> None:
     """Add a block's symbols to the counters."""
     stream, bounds = symbols(block)
-    for i, slot in enumerate(_contexts(stream, bounds)):
-        low, high = FIRST_SLOT[i] * 32, FIRST_SLOT[i + 1] * 32
-        counts[low:high] += np.bincount(slot + (stream - low), minlength=high - low).astype(counts.dtype)
+    for slot in _contexts(stream, bounds):
+        np.add.at(counts, slot + stream, counts.dtype.type(1))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -125,9 +126,10 @@ def log10_probabilities(block: TextBlock, table: np.ndarray) -> np.ndarray:
     total = np.zeros(lanes)
     one, rate = np.float32(1), np.float32(WEIGHT_RATE * ODDS_STEP ** 2)
     for step, n in enumerate(active):
-        at = start[:n] + step
-        symbol = stream[at]
-        base = [slot[at] for slot in slots]
+        if step % AHEAD == 0:  # neighbours in a text share memory, so a few steps are fetched at once
+            at = np.minimum(start[:n, None] + np.arange(step, step + AHEAD), len(stream) - 1)
+            fetched = [np.ascontiguousarray(values[at].T) for values in (stream, *slots)]
+        symbol, *base = [values[step % AHEAD, :n] for values in fetched]
         node, chance = np.ones(n, np.int64), np.ones(n, np.float32)
         product, place = np.empty(n, np.float32), np.empty(n, np.int64)
         for depth in range(5):

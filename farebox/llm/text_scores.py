@@ -27,7 +27,7 @@ from farebox.llm.words import text_blocks
 from farebox.session import materialize
 
 #: Text bytes modelled at once; each takes some 70 bytes of memory.
-MODEL_BYTES = 4 << 20
+MODEL_BYTES = 2 << 20
 #: Counters that are added up together; whole slots.
 PART = 1 << 16
 #: Share of all tokens from which on a word's count goes to every task.
