@@ -7,13 +7,14 @@ have them, and similarity is the weight of the common shingles over that of all.
 1. A window can only be similar if it shares a shingle with some item, so windows
    are laid where a document's shingle lines up with the same one of an item.
 2. Each distinct window gets a SimHash fingerprint of its weighted shingles. The
-   fingerprint is cut into one block more than the search radius; two fingerprints
-   within the radius then agree in at least one block, so an index of the items by
-   block finds all of them.
+   fingerprint is cut into four blocks. Two fingerprints within the search radius differ
+   in at most a fourth of it in at least one block, so looking up every value that near in
+   an index of the items by block finds all of them, and few others.
 3. The weighted similarity of each item found is computed on the full sets.
 
-The benchmark is held in blocks of a fixed number of items, one pass over the
-documents each, so memory does not depend on its size. Documents never move.
+The benchmark is held in parts of a fixed number of items, one pass over the
+documents each, so memory does not depend on its size; shingles are weighed by all
+items together. Documents never move.
 
 Defined results for odd input: null or empty texts and items match nothing; an item
 shorter than a shingle is one shingle; repeated items and rows are reported each;
@@ -34,10 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from farebox.llm.words import TextBlock, mix, text_blocks, window_hashes
+from farebox.session import materialize
 
 SHINGLE_WORDS = 5
 #: Fingerprints of windows at similarity 0.8 differ in about 10 of 64 bits; three deviations more are allowed.
 RADIUS = 19
+#: Blocks of a fingerprint, and all differences of a block's bits that have to be looked up.
+BLOCKS, BLOCK_BITS = 4, 16
+_NEAR = np.flatnonzero(np.bitwise_count(np.arange(1 << BLOCK_BITS)) <= RADIUS // BLOCKS)
 #: Benchmark items searched in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
 
@@ -50,7 +55,8 @@ def _set_bits(values: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Shingles, weights and fingerprints of some benchmark items."""
 
-    def __init__(self, items: list[tuple[object, str | None]], min_similarity: float) -> None:
+    def __init__(self, items: list[tuple[object, str | None]], min_similarity: float, counts: DataFrame | None = None, n_items: int = 0) -> None:
+        """``counts`` tells how many of all ``n_items`` have each shingle; without it, these are all."""
         self.min_similarity = min_similarity
         self.ids, self.sets, self.lengths, self.widths = [], [], [], []
         self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
@@ -69,34 +75,46 @@ class ItemIndex:
         self.places = {width: {s: sorted(set(at)) for s, at in own.items()} for width, own in self.places.items()}
         self.shingles = {width: np.array(sorted(own), np.uint64) for width, own in self.places.items()}
         every, df = np.unique(np.concatenate(self.sets), return_counts=True) if self.sets else (np.zeros(0, np.uint64), np.zeros(0))
-        self.weighed, self.weight = every, np.log1p(len(self.sets) / np.maximum(df, 1))
-        self.bits = np.array_split(np.arange(64), RADIUS + 1)
+        self.n_items = n_items if counts is not None else len(self.sets)
+        if counts is not None and len(every):
+            own = counts.sparkSession.createDataFrame(pa.table({"shingle": every.view(np.int64)}))
+            found = counts.join(own, "shingle").toArrow().sort_by("shingle")
+            order = np.argsort(found.column("shingle").to_numpy().view(np.uint64))
+            every, df = found.column("shingle").to_numpy().view(np.uint64)[order], found.column("n").to_numpy()[order]
+        self.weighed, self.weight = every, np.log1p(self.n_items / np.maximum(df, 1))
         self.prints = np.array([self.fingerprint(s) for s in self.sets], np.uint64)
-        self.index: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for item, own in enumerate(self.prints.tolist()):
-            for key in self._blocks(own):
-                self.index[key].append(item)
-        self.index = dict(self.index)
+        values = self._blocks(self.prints)
+        self.by_block = [np.argsort(v, kind="stable") for v in values]
+        self.starts = [np.searchsorted(v[order], np.arange((1 << BLOCK_BITS) + 1)) for v, order in zip(values, self.by_block)]
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         """A shingle of no item weighs as much as one of a single item."""
         at = np.minimum(np.searchsorted(self.weighed, shingles), len(self.weighed) - 1)
-        return np.where(self.weighed[at] == shingles, self.weight[at], np.log1p(len(self.sets)))
+        return np.where(self.weighed[at] == shingles, self.weight[at], np.log1p(self.n_items))
 
     def fingerprint(self, shingles: np.ndarray) -> int:
         """The sign of each bit's weighted sum over the shingles."""
         signs = _set_bits(mix(shingles.copy())) * 2.0 - 1
         return int(np.packbits(self.weights(shingles) @ signs > 0, bitorder="little").view("<u8")[0])
 
-    def _blocks(self, own: int) -> Iterator[tuple[int, int]]:
-        for number, bits in enumerate(self.bits):
-            yield number, own >> int(bits[0]) & (1 << len(bits)) - 1
+    @staticmethod
+    def _blocks(prints: np.ndarray) -> list[np.ndarray]:
+        return [(prints >> np.uint64(i * BLOCK_BITS) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64) for i in range(BLOCKS)]
+
+    def candidates(self, own: int) -> np.ndarray:
+        """The items of which at least one block is near that of a fingerprint."""
+        found = []
+        for value, order, starts in zip(self._blocks(np.array([own], np.uint64)), self.by_block, self.starts):
+            near = value ^ _NEAR
+            filled = near[starts[near + 1] > starts[near]]
+            found += [order[starts[v]:starts[v + 1]] for v in filled.tolist()]
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
     def similar_items(self, shingles: np.ndarray, width: int) -> list[tuple[int, float]]:
         """Items within the radius whose weighted similarity is high enough."""
         own = self.fingerprint(shingles)
-        found = np.unique(np.concatenate([np.array(self.index.get(k, []), np.int64) for k in self._blocks(own)]))
-        found = found[np.bitwise_count(self.prints[found] ^ np.uint64(own)) <= RADIUS] if len(found) else found
+        found = self.candidates(own)
+        found = found[np.bitwise_count(self.prints[found] ^ np.uint64(own)) <= RADIUS]
         out = []
         for item in found.tolist():
             if self.widths[item] == width:
@@ -132,15 +150,31 @@ class ItemIndex:
         return best
 
 
-def _indexes(items: DataFrame, min_similarity: float, key: str, text: str) -> Iterator[ItemIndex]:
-    """The benchmark as indexes of at most ``ITEMS_AT_ONCE`` items."""
+def _shingle_counts(texts: DataFrame) -> DataFrame:
+    """In how many items each ``shingle`` occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = ItemIndex(list(enumerate(batch.column(0).to_pylist())), 1.0).sets
+            shingles, n = np.unique(np.concatenate(own), return_counts=True) if own else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            yield pa.record_batch({"shingle": pa.array(shingles.view(np.int64)), "n": pa.array(n)})
+
+    return texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+
+
+def _indexes(items: DataFrame, min_similarity: float, key: str, text: str) -> Iterator[tuple[ItemIndex, bool]]:
+    """The benchmark as indexes of at most ``ITEMS_AT_ONCE`` items, and whether there are several."""
+    items = items.select(F.col(key), F.col(text).cast("string").alias("text"))
+    n_items, counts = items.where(F.col("text").rlike(r"[^ \t-\r]")).count(), None
+    if several := items.count() > ITEMS_AT_ONCE:
+        counts = materialize(_shingle_counts(items.select("text")), "shingle-counts")
     held: list[tuple[object, str | None]] = []
-    for row in items.select(F.col(key), F.col(text).cast("string")).toLocalIterator():
+    for row in items.toLocalIterator():
         held.append((row[0], row[1]))
         if len(held) == ITEMS_AT_ONCE:
-            yield ItemIndex(held, min_similarity)
+            yield ItemIndex(held, min_similarity, counts, n_items), several
             held = []
-    yield ItemIndex(held, min_similarity)
+    if held or not several:
+        yield ItemIndex(held, min_similarity, counts, n_items), several
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, key: str = "doc_id", text: str = "text",
@@ -162,7 +196,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_similarity: float
         return rows.mapInArrow(find, schema)
 
     out_type = to_arrow_type(item_type)
-    return reduce(DataFrame.union, [search(index) for index in _indexes(items, min_similarity, item_key, item_text)])
+    # several indexes are used and let go one by one
+    return reduce(DataFrame.union, (materialize(search(index), "matches") if several else search(index)
+                                    for index, several in _indexes(items, min_similarity, item_key, item_text)))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, text: str = "text",
@@ -179,7 +215,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, min_similarity: float =
                     yield batch[block.first:block.first + len(block)].filter(pa.array(good))
         return docs.mapInArrow(keep, docs.schema)
 
-    return reduce(clean, _indexes(items, min_similarity, item_key, item_text), docs)
+    for index, several in _indexes(items, min_similarity, item_key, item_text):
+        docs = materialize(clean(docs, index), "clean") if several else clean(docs, index)
+    return docs
 
 
 def run_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ inside an article, or all if there is none; repeated rows are extracted each.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 
 from farebox.llm.languages import COMMON_WORDS
 
-_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+#: A quote only opens a value behind an equals sign. Every alternative ends at the end of the page at the latest, so no part is read twice.
+_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|title)\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+                     r"|<(/?)([a-zA-Z][\w:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)|[^<]++|<", re.S | re.I)
 _ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
+_TARGET = re.compile(r"(?:^|\s)href\s*=", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
               "time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -71,8 +74,10 @@ class Block:
 
 def _blocks(page: str) -> Iterator[Block]:
     open_tags: list[tuple[str, bool, bool, int]] = []  # name, beside, hinted, article
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
-    linked = in_link = articles = 0
+    linked = articles = 0
+    link: int | None = None  # elements that were open when the current link began
 
     def close() -> Iterator[Block]:
         nonlocal parts, linked
@@ -88,34 +93,39 @@ def _blocks(page: str) -> Iterator[Block]:
                 continue
             words = unescape(token[0])
             parts.append(words)
-            linked += len(words.strip()) if in_link else 0
+            linked += len(words.strip()) if link is not None else 0
             continue
         name = name.lower()
         if name == "a":
-            in_link = not token[2]
+            link = None if token[2] or not _TARGET.search(token[4]) else len(open_tags)
         if name in _INLINE:
             if name == "br":
                 parts.append(" ")
             continue
         yield from close()
-        in_link = 0
         if token[2]:
-            names = [n for n, *_ in open_tags]
-            if name in names:
-                del open_tags[len(names) - 1 - names[::-1].index(name):]
+            while n_open[name]:
+                closed = open_tags.pop()[0]
+                n_open[closed] -= 1
+                if closed == name:
+                    break
+            if link is not None and link > len(open_tags):  # a link ends with the element around it
+                link = None
             continue
         if name in _VOID:
             continue
         if name == "p" and open_tags and open_tags[-1][0] == "p":
             open_tags.pop()
+            n_open["p"] -= 1
         _, beside, hinted, article = open_tags[-1] if open_tags else ("", False, False, 0)
         if name in _ARTICLES and not beside:
             articles += 1
             article = article or articles
         labels = {w for a in _ATTRIBUTES.findall(token[4]) for w in re.split(r"[^a-z]+", a.lower())}
         beside = beside or name in _BESIDE or name == "header" and not article
-        hinted = hinted and name in _PARTS or name == "form" or name not in ("html", "head", "body", *_ARTICLES) and bool(labels & _BESIDE_NAMES)
+        hinted = hinted and name in _PARTS or name == "form" or name not in ("html", "head", "body", "main") and bool(labels & _BESIDE_NAMES)
         open_tags.append((name, beside, hinted, article))
+        n_open[name] += 1
     yield from close()
 
 
@@ -143,16 +153,18 @@ def extract_main_text(page: str | None, rules: BlockRules = BlockRules()) -> str
     labels, hints = _first_labels(blocks, common, rules, True), True
     if True not in labels and True in (others := _first_labels(blocks, common, rules, False)):
         labels, hints = others, False
-    kept = []
-    for i, block in enumerate(blocks):
-        label = labels[i]
-        if label is None:  # ties go to main text
-            near = [(abs(j - i), not other) for j, other in enumerate(labels)
-                    if other is not None and blocks[j].article == block.article and not (blocks[j].beside or hints and blocks[j].hinted)]
-            label = not min(near)[1] if near else True
-        if label:
-            kept.append(block.text)
-    return "\n".join(kept)
+    nearest: list[list[tuple[int, bool]]] = [[] for _ in blocks]  # distance and label of the next decided block on either side
+    for order in (range(len(blocks)), reversed(range(len(blocks)))):
+        last: dict[int, int] = {}
+        for i in order:
+            block = blocks[i]
+            if labels[i] is None:
+                if (near := last.get(block.article)) is not None:
+                    nearest[i].append((abs(i - near), not labels[near]))
+            elif not (block.beside or hints and block.hinted):
+                last[block.article] = i
+    # ties go to main text
+    return "\n".join(b.text for b, label, near in zip(blocks, labels, nearest) if (label if label is not None else not near or not min(near)[1]))
 
 
 def extract_pages(pages: DataFrame, body: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:

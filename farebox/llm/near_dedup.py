@@ -11,14 +11,17 @@ many there are. Candidates for links come from min-hashes with tensored banding:
 
 Two sets meet in a table when at least two collections agree. With the defaults, a
 pair of similarity 0.8 misses all 66 tables once in about 10,000 times. Within a
-table key, sets are paired with each other as long as there are few, and with
-several of the first ones beyond. Every candidate is confirmed on the full sets, first
-each set's likeliest partner, then all candidates that are still in different
-components. The later sets of a crowded key come back as long as they belong to
-different components: those of the smallest components are then paired with all others,
-unless small bit maps of their shingles already prove too many differences.
-So no meeting of two unconnected sets is left out, and a large group of copies, which is
-one component after the first look, never pairs up with itself.
+table key, sets are paired with each other as long as there are few; in a crowded key,
+each is only paired with its neighbour and the first one. Every pair is confirmed on the
+full sets, first each set's likeliest partner, then those pairs of small keys that are still
+in different components.
+
+Crowded keys that still hold several components are then looked at with the full sets at
+hand: those of the smallest components are compared with all others where they lie, after
+small bit maps of their shingles have ruled out most. Only links that join two components
+leave the task, so there are fewer than sets, however many pairs were compared. This is
+repeated until no two components meet uncompared: no meeting is left out, and a large group
+of copies, which is one component after the first look, never meets itself.
 
 Defined results for odd input: a document without words is linked with nothing; a
 document without an id stands alone, without a component; rows that share an id are
@@ -51,11 +54,10 @@ class Similarity:
     percent: int = 80
     collections: int = 12
     hashes_each: int = 2
-    #: Sets of one table key that are all paired with each other, and first sets that every later one is paired with.
-    paired: int = 24
-    leaders: int = 6
-    #: First sets of a crowded key that are paired with all later ones in each further look.
-    more_leaders: int = 1536
+    #: Sets of one table key that are all paired with each other; a key with more is crowded.
+    paired: int = 12
+    #: Sets of a crowded key that are compared with all others in each further look.
+    leaders: int = 1024
 
 
 def _shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,96 +132,144 @@ def table_rows(sets: DataFrame, how: Similarity) -> DataFrame:
     return sets.select("set_id", "n_shingles", "collections").mapInArrow(keys, "table long, set_id long, size int")
 
 
-def meetings(rows: DataFrame, percent: int, paired: int, leaders: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that meet in a table, with the number of ``tables`` they are paired in.
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each row's place among the rows of the same key, which follow each other."""
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return np.arange(len(keys)) - np.repeat(start, np.diff(np.append(start, len(keys))))
 
-    ``rows`` are sorted by table key within their partitions. With labels and bit maps as
-    further columns, sets of the same label, and those with too many differences, are not
-    paired. Sets of a crowded key that were not paired with all others are rows of their
-    own: ``a``, their ``table`` key and their ``size``.
-    """
-    labelled = len(rows.columns) > 3
-    fields = [("table", np.int64), ("set_id", np.int64), ("n", np.int64), ("label", np.int64), ("rank", np.int64),
-              ("marks", np.uint64, (MARK_BITS // 64 if labelled else 1,))]
 
-    def could_link(x: np.recarray, y: np.recarray) -> np.ndarray:
-        only_x, only_y = (np.bitwise_count(one.marks & ~other.marks).sum(1, dtype=np.int64) for one, other in ((x, y), (y, x)))
-        return (100 + percent) * np.minimum(x.n - only_x, y.n - only_y) >= percent * (x.n + y.n)
+def meetings(rows: DataFrame, paired: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that meet in a table, the number of ``tables`` they are paired in, and whether one is ``small``.
 
+    ``rows`` are sorted by table key within their partitions. All sets of a crowded key are
+    also rows of their own: ``a``, their ``table`` key and their ``size``.
+    """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried: np.ndarray | None = None  # the open table key's first sets, and its last one
+        kept: list[np.ndarray] = [np.zeros(0, np.int64)] * 3  # of the open table key: its first sets, and its last one
+        before = 0  # sets of the open key seen so far
         for batch in batches:
-            rows = np.zeros(batch.num_rows, fields).view(np.recarray)
-            for column, name in enumerate(("table", "set_id", "n")):
-                rows[name] = batch.column(column).to_numpy()
-            rows.label = batch.column(3).to_numpy() if labelled else rows.set_id
-            if labelled and len(rows):
-                rows.marks = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(len(rows), -1)
-            start = np.flatnonzero(np.append(True, rows.table[1:] != rows.table[:-1])) if len(rows) else np.zeros(0, np.int64)
-            rows.rank = np.arange(len(rows)) - np.repeat(start, np.diff(np.append(start, len(rows))))
-            if carried is not None and len(rows) and carried.table[0] == rows.table[0]:
-                own = rows.table == rows.table[0]
-                rows.rank[own] += carried.rank[-1] + 1
-                rows = np.concatenate([carried, rows]).view(np.recarray)
-                new = len(carried)
+            own = [batch.column(i).to_numpy().astype(np.int64) for i in range(3)]
+            if not len(own[0]):
+                continue
+            rank = _ranks(own[0])
+            if before and kept[0][0] == own[0][0]:
+                rank[own[0] == own[0][0]] += before
+                earlier = np.append(np.arange(len(kept[0]) - 1), before - 1)
             else:
-                new = 0
-            if not len(rows):
+                kept, earlier = [x[:0] for x in own], np.zeros(0, np.int64)
+            new, rank = len(earlier), np.concatenate([earlier, rank])
+            table, set_id, size = (np.concatenate(x) for x in zip(kept, own))
+            index = np.arange(len(table))
+            first = np.maximum.accumulate(np.where(rank == 0, index, 0))
+            crowded = index[new:][rank[new:] >= paired]
+            found = [(crowded, crowded - 1), (crowded, first[crowded])]
+            for back in range(1, paired):
+                near = index[new:][(rank[new:] >= back) & (rank[new:] < paired)]
+                found.append((near, near - back))
+            one, other = (set_id[np.concatenate(side)] for side in zip(*found))
+            yield pa.record_batch({"a": pa.array(np.minimum(one, other)), "b": pa.array(np.maximum(one, other)), "table": pa.nulls(len(one), pa.int64()),
+                                   "size": pa.nulls(len(one), pa.int32()), "small": pa.array(np.arange(len(one)) >= 2 * len(crowded))})
+            full = crowded[rank[crowded] == paired]
+            held = np.concatenate([crowded, (first[full][:, None] + np.arange(paired)).ravel()])
+            yield pa.record_batch({"a": pa.array(set_id[held]), "b": pa.nulls(len(held), pa.int64()), "table": pa.array(table[held]),
+                                   "size": pa.array(size[held].astype(np.int32)), "small": pa.nulls(len(held), pa.bool_())})
+            last = index[table == table[-1]]
+            before = int(rank[-1]) + 1
+            last = last if len(last) <= paired else np.append(last[:paired], last[-1])
+            kept = [x[last] for x in (table, set_id, size)]
+
+    return (rows.mapInArrow(pairs, "a long, b long, table long, size int, small boolean")
+            .groupBy("a", "b", "table").agg(F.count("*").alias("tables"), F.first("size").alias("size"), F.max("small").alias("small")))
+
+
+class _Crowd:
+    """Sets of one or more table keys with their components, which merge as links are found."""
+
+    def __init__(self, percent: int) -> None:
+        self.percent = percent
+        self.merged: dict[int, int] = {}
+        self.links: list[tuple[int, int]] = []
+
+    def current(self, labels: np.ndarray) -> np.ndarray:
+        """The labels that components have now."""
+        known, where = np.unique(labels, return_inverse=True)
+        for i, label in enumerate(known.tolist()):
+            while label in self.merged:
+                label = self.merged[label]
+            known[i] = label
+        return known[where]
+
+    def compare(self, rows: dict[str, np.ndarray], later: np.ndarray, earlier: np.ndarray) -> None:
+        """Link pairs of rows that belong to different components."""
+        labels, n, marks = rows["label"], rows["n"], rows["marks"]
+        apart = labels[later] != labels[earlier]
+        later, earlier = later[apart], earlier[apart]
+        # a bit of one set only stands for at least one shingle that the other lacks
+        x, y = marks[later], marks[earlier]
+        both = np.minimum(n[later] - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), n[earlier] - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+        fits = (100 + self.percent) * both >= self.percent * (n[later] + n[earlier])
+        for i, j in zip(later[fits].tolist(), earlier[fits].tolist()):
+            if labels[i] != labels[j] and _similar(rows["shingles"][i], rows["shingles"][j], self.percent):
+                self.links.append((int(rows["set_id"][i]), int(rows["set_id"][j])))
+                self.merged[int(labels[i])] = int(labels[j])
+                labels[labels == labels[i]] = labels[j]
+
+
+def joining_links(rows: DataFrame, percent: int, leaders: int) -> DataFrame:
+    """Links ``a``, ``b`` that join components whose sets meet in a crowded table key.
+
+    ``rows`` are sorted by table key within their partitions and carry full sets. The first
+    ``leaders`` sets of a key are compared with all others; the rest come back as rows of
+    their own, ``a`` with their ``table`` key and ``size``, to be looked at again.
+    """
+    fields = ("table", "set_id", "n", "label", "marks", "shingles")
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crowd, kept, before = _Crowd(percent), None, 0
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            first = np.repeat(*_runs(rows.table))
-            index = np.arange(len(rows))
-            many = index[new:][rows.rank[new:] >= paired]
-
-            def partners() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                for back in range(1, min(paired, int(rows.rank.max()) + 1)):
-                    near = index[max(new, back):]
-                    near = near[(rows.rank[near] >= back) & (rows.rank[near] < paired)]
-                    yield near, near - back
-                for leader in range(leaders if len(many) else 0):
-                    yield many, first[many] + leader
-
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-            for later, earlier in partners():
-                apart = rows.label[later] != rows.label[earlier]
-                one, other = rows[later[apart]], rows[earlier[apart]]
-                fit = could_link(one, other)
-                found.append((one.set_id[fit], other.set_id[fit]))
-                if sum(len(x) for x, _ in found) > 1_000_000:
-                    yield _meeting_rows(found)
-                    found = found[:1]
-            yield _meeting_rows(found)
-            crowded = many[rows.rank[many] == paired]
-            open_rows = rows[np.concatenate([many, (first[crowded][:, None] + np.arange(leaders, paired)).ravel()])]
-            yield pa.record_batch({"a": pa.array(open_rows.set_id), "b": pa.nulls(len(open_rows), pa.int64()),
-                                   "table": pa.array(open_rows.table), "size": pa.array(open_rows.n.astype(np.int32))})
-            last = rows[rows.table == rows.table[-1]]
-            carried = last if len(last) <= paired else np.concatenate([last[:paired], last[-1:]]).view(np.recarray)
-
-    return (rows.mapInArrow(pairs, "a long, b long, table long, size int")
-            .groupBy("a", "b", "table").agg(F.count("*").alias("tables"), F.first("size").alias("size")))
-
-
-def _meeting_rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    one, other = (np.concatenate(side) for side in zip(*found))
-    return pa.record_batch({"a": pa.array(np.minimum(one, other)), "b": pa.array(np.maximum(one, other)),
-                            "table": pa.nulls(len(one), pa.int64()), "size": pa.nulls(len(one), pa.int32())})
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First index and length of each run of equal values."""
-    start = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    return start, np.diff(np.append(start, len(values)))
+            own = {f: batch.column(i).to_numpy().astype(np.int64) for i, f in enumerate(fields[:4])}
+            own["marks"] = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            own["shingles"] = np.array([*batch.column(5).to_pylist(), None], object)[:-1]
+            rank = _ranks(own["table"])
+            if kept is not None and kept["table"][0] == own["table"][0]:
+                rank[own["table"] == own["table"][0]] += before
+                rank, new = np.concatenate([np.arange(len(kept["table"])), rank]), len(kept["table"])
+                own = {f: np.concatenate([kept[f], own[f]]) for f in fields}
+            else:
+                new = 0
+            own["label"] = crowd.current(own["label"])
+            index = np.arange(len(rank))
+            first = np.maximum.accumulate(np.where(rank == 0, index, 0))
+            for leader in range(min(leaders, int(rank.max()))):
+                others = index[new:][rank[new:] > leader]
+                crowd.compare(own, others, first[others] + leader)
+            left = index[new:][rank[new:] >= leaders]
+            yield pa.record_batch({"a": pa.array([a for a, _ in crowd.links] + own["set_id"][left].tolist(), pa.int64()),
+                                   "b": pa.array([b for _, b in crowd.links] + [None] * len(left), pa.int64()),
+                                   "table": pa.array([None] * len(crowd.links) + own["table"][left].tolist(), pa.int64()),
+                                   "size": pa.array([None] * len(crowd.links) + own["n"][left].tolist(), pa.int32())})
+            crowd.links = []
+            last = index[own["table"] == own["table"][-1]]
+            before = int(rank[-1]) + 1
+            kept = {f: own[f][last[:leaders]] for f in fields}
+
+    return rows.mapInArrow(look, "a long, b long, table long, size int")
+
+
+def _similar(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether two full sets, as sorted hashes, share enough."""
+    x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            linked = [_similar(one.as_buffer(), other.as_buffer(), percent) for one, other in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return (pairs.select("a", "b").join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
@@ -242,8 +292,8 @@ def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key:
     sets = sketches.where("set_id is not null and key is not null").groupBy("set_id").agg(
         F.min("key").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("collections").alias("collections"))
     tables = table_rows(sets, how).repartition("table").sortWithinPartitions("table", "set_id")
-    met = materialize(meetings(tables, how.percent, how.paired, how.leaders), "pairs")
-    pairs, crowded = met.where("b is not null").select("a", "b", "tables"), met.where("b is null")
+    met = materialize(meetings(tables, how.paired), "pairs")
+    pairs, crowded = met.where("b is not null").select("a", "b", "tables", "small"), met.where("b is null").select("a", "table", "size")
     involved = met.select(F.explode(F.array("a", "b")).alias("set_id")).where("set_id is not null").distinct().join(sets.select("set_id", "least"), "set_id")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,20 +314,20 @@ def group_near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key:
     links = materialize(_confirmed(likeliest, shingles, how.percent), "links")
     labels = connected_components(links)
     label_of = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab"]
-    apart = (pairs.join(label_of[0], "a", "left").join(label_of[1], "b", "left")
+    apart = (pairs.where("small").join(label_of[0], "a", "left").join(label_of[1], "b", "left")
              .where(~(F.coalesce("label_a", "a") == F.coalesce("label_b", "b"))).join(likeliest, ["a", "b"], "left_anti"))
+    more = materialize(_confirmed(apart, shingles, how.percent), "links")
     while True:
-        more = materialize(_confirmed(apart, shingles, how.percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             labels = connected_components(links)
         mixed = materialize(_still_apart(crowded, labels), "crowded")
         if mixed.isEmpty():
             break
-        rows = (mixed.join(shingles.select("set_id", "marks"), "set_id").repartition("table")
-                .sortWithinPartitions("table", "members", "label", "set_id").select("table", "set_id", "size", "label", "marks"))
-        met = materialize(meetings(rows, how.percent, how.more_leaders, how.more_leaders), "pairs")
-        apart, crowded = met.where("b is not null").join(pairs, ["a", "b"], "left_anti"), met.where("b is null")
+        rows = (mixed.join(shingles, "set_id").repartition("table").sortWithinPartitions("table", "members", "label", "set_id")
+                .select("table", "set_id", "size", "label", "marks", "shingles"))
+        met = materialize(joining_links(rows, how.percent, how.leaders), "pairs")
+        more, crowded = met.where("b is not null").select("a", "b").distinct(), met.where("b is null").select("a", "table", "size")
     grouped = sets.select("set_id", "least").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("least").alias("smallest"))
     component = grouped.join(smallest, "label", "left").select("set_id", F.coalesce("smallest", "least").alias("component_id"))

@@ -99,8 +99,8 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:
     return {"length": table[:, 0], "first": table[:, 1], "sequence": table[:, 2], "offset": table[:, 3]}
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The pieces of every document, numbered within their task and length."""
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
+    """The pieces of every document, numbered within their task and length, ``with_ids`` or without."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,19 +120,21 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, key: str
                 number = np.empty(len(doc), np.int64)
                 number[order] = np.arange(len(doc)) - np.searchsorted(ordered, ordered) + seen[ordered]
                 seen += np.bincount(length, minlength=size + 1)
+                own_ids = {"ids": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(ids.astype(np.int32)))} if with_ids else {}
                 yield pa.record_batch({
                     "key": batch.column(0)[block.first:block.first + len(block)].take(pa.array(doc)), "piece": pa.array(piece.astype(np.int32)),
                     "start": pa.array(start), "length": pa.array(length),
                     "ids_crc32": pa.array(checksums(ids, (np.cumsum(lengths) - lengths)[doc] + start, length)),
-                    "task": pa.array(np.full(len(doc), task, np.int32)), "number": pa.array(number)})
+                    "task": pa.array(np.full(len(doc), task, np.int32)), "number": pa.array(number)} | own_ids)
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"key {kind}, piece int, start long, length long, ids_crc32 long, task int, number long")
+    return rows.mapInArrow(cut, f"key {kind}, piece int, start long, length long, ids_crc32 long, task int, number long" + ", ids array<int>" * with_ids)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each piece with its sequence and its offset there."""
-    pieces = materialize(cut_pieces(docs, tokenizer, end_id, size, key, text), "pieces")
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
+    """One row for each piece with its sequence and its offset there, and ``with_ids`` its token ids."""
+    ids = ["ids"] * with_ids
+    pieces = materialize(cut_pieces(docs, tokenizer, end_id, size, key, text, with_ids), "pieces")
     by_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(size + 1, np.int64)
     for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect():
@@ -145,20 +147,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
             length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
             at = np.searchsorted(runs, np.rec.fromarrays([length, number], dtype=runs.dtype), "right") - 1 if len(length) else length
             columns = [batch.column(c) for c in ("key", "piece", "start", "length", "ids_crc32")]
-            yield pa.record_batch([*columns, pa.array(places["sequence"][at] + number - places["first"][at]), pa.array(places["offset"][at])],
-                                  [key, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            columns += [pa.array(places["sequence"][at] + number - places["first"][at]), pa.array(places["offset"][at]), *map(batch.column, ids)]
+            yield pa.record_batch(columns, [key, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *ids])
 
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     numbered = pieces.join(before, ["task", "length"]).withColumn("number", F.col("number") + F.col("before"))
     kind = pieces.schema["key"].dataType.simpleString()
-    return numbered.select("key", "piece", "start", "length", "ids_crc32", "number").mapInArrow(
-        place, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return numbered.select("key", "piece", "start", "length", "ids_crc32", "number", *ids).mapInArrow(
+        place, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long" + ", ids array<int>" * with_ids)
 
 
-def pack(docs: DataFrame) -> DataFrame:
+def pack(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """Sequences of at most 1024 tokens of the byte-level tokenizer in the folder TOKENIZER_DIR."""
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2)
+    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2, with_ids=with_ids)
 
 
 def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,9 +206,10 @@ def repeated_spans(docs: DataFrame, width: int, key: str = "doc_id", text: str =
 
 
 def _with_spans(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
-    """``docs`` with the column ``_spans``: starts and ends of the words to remove, or null."""
-    by_doc = repeated_spans(docs, width, key, text).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    return docs.join(by_doc.withColumnRenamed("doc", "_doc"), F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc")
+    """``docs`` with a last column: starts and ends of the words to remove, or null. Its name is longer than any other, so none is equal."""
+    name = max(docs.columns, key=len) + "_spans"
+    by_doc = repeated_spans(docs, width, key, text).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return docs.join(by_doc, docs[key].cast("long") == by_doc["doc"], "left").drop(by_doc["doc"])
 
 
 def _kept_words(n_words: int, spans: list[dict[str, int]] | None) -> np.ndarray:
@@ -224,12 +225,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, key: str = "doc_i
 
     White space between kept words stays as it was.
     """
-    marked = _with_spans(docs, width, key, text)
+    docs = docs.withColumn(text, F.col(text).cast("string"))
     names, at = docs.columns, docs.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = batch.column(at).to_pylist(), batch.column("_spans").to_pylist()
+            texts, spans = batch.column(at).to_pylist(), batch.column(len(names)).to_pylist()
             for i, own in enumerate(spans):
                 if own:
                     block = next(text_blocks(pa.array([texts[i]])))
@@ -242,7 +243,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, key: str = "doc_i
             columns = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(names))]
             yield pa.record_batch(columns, names).filter(pa.array(left, pa.bool_()))
 
-    return marked.withColumn(text, F.col(text).cast("string")).mapInArrow(remove, docs.withColumn(text, F.col(text).cast("string")).schema)
+    return _with_spans(docs, width, key, text).mapInArrow(remove, docs.schema)
 
 
 def summarize_removals(docs: DataFrame, width: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:

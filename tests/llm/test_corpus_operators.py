@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -254,6 +255,23 @@ def test_main_text_without_telling_tags(page):
     assert main_text.extract_main_text(page) == _PROSE_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    f"<body><p title=it's>{_PROSE[3:]}<div>It's what they have and we want</div></body>",  # a quote inside a bare value opens nothing
+    f"<body>{_PROSE}<div><a href='/x'><h3>Of all the things that we have, this is the one</h3></a></div></body>",
+    f"<body><article>{_PROSE}</article><article class='comment'><p>I like it and it is what we have all been waiting for</p></article></body>",
+])
+def test_main_text_of_odd_markup(page):
+    assert _PROSE_TEXT in main_text.extract_main_text(page) and "things that" not in main_text.extract_main_text(page)
+    assert "waiting" not in main_text.extract_main_text(page)
+
+
+@pytest.mark.parametrize("part", ["<p title='", "<div>", "<a ", "<!", "<p>Short.</p>", "</b></i>", "<script", '<b x="', "<ul><li>"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    main_text.extract_main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
+
+
 def test_main_text_in_other_languages():
     page = "<p>" + " ".join(f"slovo{i}" for i in range(40)) + "</p>"
     assert main_text.extract_main_text(page) == page[3:-4]
@@ -266,6 +284,6 @@ def test_near_duplicates_in_crowded_tables(spark):
     own = {i: f"{common} " + " ".join(f"own{i}x{k}" for k in range(24)) for i in range(150)}
     own |= {1000 + i: own[i] + f" tail{i}" for i in rng.sample(range(150), 40)}
     docs = spark.createDataFrame(list(own.items()), "doc_id long, text string").repartition(4)
-    how = near_dedup.Similarity(shingle_words=4, paired=5, leaders=2, more_leaders=30)
+    how = near_dedup.Similarity(shingle_words=4, paired=5, leaders=30)
     found = near_dedup.group_near_duplicates(docs, how).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i in own}
