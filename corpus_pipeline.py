@@ -3,6 +3,11 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder of
 tables; the last returns the packed sequences. Between stages the documents are written
 as Parquet in the shared folder, so a lost executor never repeats an earlier stage.
+
+Defined results for odd input: documents without words go; those without an id are judged
+like others; rows that share an id are judged by their own texts, and go together if one of
+them is a copy; other columns stay as they are until the last stage; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -32,7 +37,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 20 words that appeared earlier."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = remove_repeated_passages(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens packed into training sequences."""
-    return pack(docs)
+    """The documents' token ids packed into training sequences."""
+    return pack(docs, with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
