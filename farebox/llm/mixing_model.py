@@ -26,6 +26,8 @@ FIRST_SLOT = np.concatenate([[0], np.cumsum([1 << b for b in SLOT_BITS])])
 N_COUNTERS = int(FIRST_SLOT[-1]) * 32
 #: Symbols that are read from the same starting weights.
 STRETCH = 512
+#: Stretches that are read side by side; fewer cost more in calls, more in memory.
+LANES = 10_000
 #: Steps whose symbols and slots are fetched together.
 AHEAD = 16
 
@@ -39,6 +41,10 @@ _SIZE = np.full(258, 2)
 for _i, _c in enumerate([257, 256, *map(ord, _DIRECT)]):  # 256 and 257 stand for a space and the end
     _FIRST[_c], _SIZE[_c] = _i, 1
 
+#: For each bit of a symbol, by symbol: its node in the code tree, and its value.
+_NODES = np.array([[(32 + symbol) >> (5 - depth) for symbol in range(32)] for depth in range(5)])
+_BITS = np.array([[symbol >> (4 - depth) & 1 for symbol in range(32)] for depth in range(5)], np.float32)
+
 START_WEIGHTS, WEIGHT_RATE, OFFSET_RATE = (0.2, 0.55, 0.3), 0.01, 0.02
 ODDS_STEP, SHRINK, UNSEEN = 0.07, 0.4, 0.02
 
@@ -107,50 +113,55 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return np.rint(np.clip(out / ODDS_STEP, -127, 127)).astype(np.int8).ravel()
 
 
+def _read_stretches(stream: np.ndarray, slots: list[np.ndarray], table: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The log10 probability of each stretch of symbols; stretches come longest first and are read side by side.
+
+    The bits of a symbol have weights and offsets of their own, so all five are predicted at once.
+    """
+    lanes = len(start)
+    weights = np.empty((len(slots), 5, lanes), np.float32)
+    weights[:] = np.array(START_WEIGHTS, np.float32)[:, None, None] * ODDS_STEP
+    offsets, lane = np.zeros(32 * lanes, np.float32), np.arange(lanes) * 32
+    total = np.zeros(lanes)
+    one, rate, offset_rate = np.float32(1), np.float32(WEIGHT_RATE * ODDS_STEP ** 2), np.float32(OFFSET_RATE)
+    active = lanes - np.searchsorted(length[::-1], np.arange(1, int(length[0]) + 1))
+    for step, n in enumerate(active):
+        if step % AHEAD == 0:  # neighbours in a text share memory, so a few steps are fetched at once
+            at = np.minimum(start[:n, None] + np.arange(step, step + AHEAD), len(stream) - 1)
+            symbols_ahead = np.ascontiguousarray(stream[at].T)
+            slots_ahead = np.stack([slot[at].T for slot in slots], axis=1)
+        symbol = symbols_ahead[step % AHEAD, :n]
+        node, bit = _NODES.take(symbol, axis=1), _BITS.take(symbol, axis=1)
+        odds = table.take(slots_ahead[step % AHEAD, :, :n], mode="clip").view(np.int8).reshape(len(slots), -1)  # a slot comes from far memory once
+        place = np.add(lane[:n], node, out=node)
+        inputs = odds.take(place, axis=1, mode="clip").astype(np.float32)
+        offset = offsets.take(place, mode="clip")
+        own = weights[:, :, :n]
+        mixed = np.negative(offset)
+        for weighted in own * inputs:
+            mixed -= weighted
+        np.exp(mixed, out=mixed)
+        mixed += one
+        error = np.subtract(bit, np.reciprocal(mixed, out=mixed), out=mixed)
+        chance = np.multiply.reduce(one - np.abs(error), axis=0)
+        offset += error * offset_rate
+        offsets[place] = offset
+        error *= rate
+        own += np.multiply(inputs, error, out=inputs)
+        total[:n] += np.log10(np.maximum(chance, np.float32(1e-30)))
+    return total
+
+
 def log10_probabilities(block: TextBlock, table: np.ndarray) -> np.ndarray:
     """The log10 probability of each text of a block."""
     stream, bounds = symbols(block)
-    slots = _contexts(stream, bounds)
+    slots = [first >> 5 for first in _contexts(stream, bounds)]
     size = np.diff(bounds)
     pieces = -(-size // STRETCH)
     text = np.repeat(np.arange(len(size)), pieces)
     start = bounds[:-1][text] + (np.arange(len(text)) - (np.cumsum(pieces) - pieces)[text]) * STRETCH
     length = np.minimum(bounds[1:][text] - start, STRETCH)
     order = np.argsort(-length, kind="stable")
-    start, length = start[order], length[order]
-    lanes = len(order)
-    active = lanes - np.searchsorted(length[::-1], np.arange(1, int(length[0]) + 1)) if lanes else []
-    weights = np.empty((5, len(slots), lanes), np.float32)
-    weights[:] = np.array(START_WEIGHTS, np.float32)[:, None] * ODDS_STEP
-    offsets, lane = np.zeros(32 * lanes, np.float32), np.arange(lanes) * 32
-    total = np.zeros(lanes)
-    one, rate = np.float32(1), np.float32(WEIGHT_RATE * ODDS_STEP ** 2)
-    for step, n in enumerate(active):
-        if step % AHEAD == 0:  # neighbours in a text share memory, so a few steps are fetched at once
-            at = np.minimum(start[:n, None] + np.arange(step, step + AHEAD), len(stream) - 1)
-            fetched = [np.ascontiguousarray(values[at].T) for values in (stream, *slots)]
-        symbol, *base = [values[step % AHEAD, :n] for values in fetched]
-        node, chance = np.ones(n, np.int64), np.ones(n, np.float32)
-        product, place = np.empty(n, np.float32), np.empty(n, np.int64)
-        for depth in range(5):
-            own = weights[depth, :, :n]
-            inputs = [table.take(np.add(b, node, out=place), mode="clip").astype(np.float32) for b in base]
-            np.add(lane[:n], node, out=place)
-            offset = offsets.take(place, mode="clip")
-            mixed = np.negative(offset)
-            for w, x in zip(own, inputs):
-                mixed -= np.multiply(w, x, out=product)
-            bit = (symbol >> (4 - depth)) & 1
-            np.exp(mixed, out=mixed)
-            mixed += one
-            error = np.subtract(bit, np.reciprocal(mixed, out=mixed), out=mixed, dtype=np.float32, casting="same_kind")
-            chance *= np.subtract(one, np.abs(error, out=product), out=product)
-            offset += np.multiply(error, np.float32(OFFSET_RATE), out=product)
-            offsets[place] = offset
-            error *= rate
-            for w, x in zip(own, inputs):
-                w += np.multiply(error, x, out=x)
-            node += node
-            node += bit
-        total[:n] += np.log10(np.maximum(chance, np.float32(1e-30)))
-    return np.bincount(text[order], total, minlength=len(size))
+    total = [_read_stretches(stream, slots, table.view("V32"), start[some], length[some]) for some in np.split(order, range(LANES, len(order), LANES))
+             if len(some)]
+    return np.bincount(text[order], np.concatenate([np.zeros(0), *total]), minlength=len(size))
