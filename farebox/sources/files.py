@@ -101,19 +101,24 @@ def month_of_file(file_name: F.Column) -> F.Column:
     return F.regexp_extract(file_name, _MONTH_IN_NAME, 1)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, file_column: str | None = None, n_files: int = 1) -> DataFrame:
     """Spread rows over the cluster's cores when the scan has far fewer tasks.
 
     A gzip file is read by one task; once each line carries what it needs from
     the scan (its file, its ordinal), a round-robin repartition lets typing and
     writing run on many cores. Each scan task is split at most 64 ways, so a
     single month on a large cluster becomes a few dozen sizeable tasks rather
-    than thousands of tiny ones.
+    than thousands of tiny ones. The lines of several files are dealt by file, each to
+    its share of the tasks, so that not every task writes a part of every file's output.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     parts = df.rdd.getNumPartitions()
     target = min(cores, 64 * parts)
-    return df.repartition(target) if parts * 2 <= target else df
+    if parts * 2 > target:
+        return df
+    if file_column is None or n_files == 1:
+        return df.repartition(target)
+    return df.repartition(target, file_column, F.monotonically_increasing_id() % max(1, target // n_files))
 
 
 def read_yellow_csv(spark: SparkSession, paths: Sequence[str] | str, strict: bool = True,
@@ -122,13 +127,11 @@ def read_yellow_csv(spark: SparkSession, paths: Sequence[str] | str, strict: boo
     """Typed yellow trips from CSV files, bound by column name.
 
     Undeclared columns are kept as text ahead of the declared ones.
-    ``spread_rows`` repartitions few-task scans before typing (see :func:`spread`). With a
-    file column, each file's lines are dealt to as many tasks as their size needs, so a
-    table partitioned by file gets a few files of a good size in each partition.
+    ``spread_rows`` repartitions few-task scans before typing (see :func:`spread`).
     """
     raw = read_csv_text(spark, paths, file_column=file_column, ordinal=ordinal)
     if spread_rows:
-        raw = raw.hint("rebalance", file_column) if file_column else spread(raw)
+        raw = spread(raw, file_column, 1 if isinstance(paths, str) else len(paths))
     lead = ([ordinal] if ordinal else []) + ([file_column] if file_column else [])
     typed = type_yellow(raw, strict=strict)
     return typed.select(*lead, *[c for c in typed.columns if c not in lead])
