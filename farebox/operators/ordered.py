@@ -39,6 +39,22 @@ def next_value(rows: DataFrame, value: str, name: str, order: str, cut: Column,
             .select(*rows.columns, name))
 
 
+def gap_runs(rows: DataFrame, size: str, order: str, gap: float, cut: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Runs of rows that follow each other by at most ``gap`` in the numeric ``order``: ``first``, ``last`` and the summed ``size``.
+
+    Runs are first found within each range ``cut`` of a group, then joined where one reaches
+    into the next, so one task sees all rows of a range but only one row a run of a group.
+    """
+    def joined(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+        upto = Window.partitionBy(*by).orderBy("first")
+        starts = F.coalesce((F.col("first") - F.lag("last").over(upto) > gap).cast("int"), F.lit(0))
+        numbered = parts.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*by, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum(size).alias(size))
+
+    single = rows.select(*within, cut.alias("_cut"), F.col(order).alias("first"), F.col(order).alias("last"), size)
+    return joined(joined(single, [*within, "_cut"]).drop("_run"), within).drop("_run")
+
+
 def lower_median(rows: DataFrame, value: str, name: str, by: Sequence[str], times: Column | None = None) -> DataFrame:
     """The exact median of ``value`` in each group, the lower middle one of an even number; NULL values do not count.
 

@@ -7,12 +7,14 @@ find what a load would reject or silently keep.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.casting import type_yellow, untypeable
 from farebox.functions.nulls import normalize_nulls, null_if_token
+from farebox.operators.relational import money_sum
 from farebox.plans import tables
 from farebox.plans.yellow_reports import typed_sql
 from farebox.schemas import NULL_TOKENS, YELLOW_COLUMNS, YELLOW_NON_TIME_COLUMNS, YELLOW_TIME_COLUMNS, YELLOW_TYPES
@@ -37,6 +39,12 @@ def line_key(columns=YELLOW_COLUMNS) -> F.Column:
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
 
 
+def distinct_trips(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns, typed leniently, of every trip once; lines with equal texts are one trip."""
+    texts = lines.select(line_key().alias("k"), *columns).distinct()
+    return type_yellow(texts.drop("k"), strict=False)
+
+
 def normalized_lines(lines: DataFrame) -> DataFrame:
     """Null spellings as NULL in every field except ``source_file``."""
     return normalize_nulls(lines, [c for c in lines.columns if c != "source_file"])
@@ -59,7 +67,8 @@ def parse_timestamps(lines: DataFrame) -> DataFrame:
     return typed.select("source_file", *YELLOW_TIME_COLUMNS)
 
 
-def _first_bad(lines: DataFrame) -> tuple[F.Column, F.Column]:
+def first_bad_value(lines: DataFrame) -> tuple[F.Column, F.Column]:
+    """The first column of a line whose text cannot be typed, and that text; both NULL for a good line."""
     checks = []
     for c in YELLOW_COLUMNS:
         text = null_if_token(F.col(c))
@@ -71,7 +80,7 @@ def _first_bad(lines: DataFrame) -> tuple[F.Column, F.Column]:
 
 def bad_lines(numbered: DataFrame) -> DataFrame:
     """Lines holding a value that cannot be typed: file, line number, first bad column and its text."""
-    bad_column, bad_value = _first_bad(numbered)
+    bad_column, bad_value = first_bad_value(numbered)
     return (numbered.select("source_file", F.col("index").alias("line_index"),
                             bad_column.alias("bad_column"), bad_value.alias("bad_value"))
             .where(F.col("bad_column").isNotNull()))
@@ -79,7 +88,7 @@ def bad_lines(numbered: DataFrame) -> DataFrame:
 
 def split_typeable(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed good lines, quarantined bad lines) from numbered feed lines."""
-    bad_column, bad_value = _first_bad(numbered)
+    bad_column, bad_value = first_bad_value(numbered)
     tagged = numbered.select("*", bad_column.alias("bad_column"), bad_value.alias("bad_value"))
     good = type_yellow(tagged.where(F.col("bad_column").isNull()).drop("bad_column", "bad_value"),
                        strict=False, order=["source_file", "index"])
@@ -146,6 +155,23 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
                                         (F.col("later.month") - F.col("first.month")).alias("months_apart"))
 
 
+def pickup_month_restatements(lines: DataFrame) -> DataFrame:
+    """How each pickup month's trips and revenue grew with every monthly file, a trip counted in the first file that held it.
+
+    Files follow each other by the month in their names. Lines are reduced to one for each trip
+    by their keys; the running totals only see one row for each pickup month and file.
+    """
+    file = F.struct(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).alias("month"), "source_file")
+    firsts = (lines.groupBy(line_key().alias("k"), "tpep_pickup_datetime", "total_amount").agg(F.min(file).alias("file"))
+              .select("file", "tpep_pickup_datetime", "total_amount"))
+    new = (type_yellow(firsts, strict=False).where("tpep_pickup_datetime is not null")
+           .groupBy(F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("pickup_month"), "file")
+           .agg(F.count("*").alias("new_trips"), money_sum("total_amount").alias("new_revenue")))
+    so_far = Window.partitionBy("pickup_month").orderBy("file").rowsBetween(Window.unboundedPreceding, 0)
+    return new.select("pickup_month", "file.source_file", "new_trips", "new_revenue",
+                      F.sum("new_trips").over(so_far).alias("trips_so_far"), F.sum("new_revenue").over(so_far).alias("revenue_so_far"))
+
+
 # Runners over a folder of tables.
 
 def run_normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,8 +206,11 @@ def run_duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    late = spark.read.parquet(tables.table_path(folder, "yellow_late_files_raw"))
-    return redelivered_lines(tables.yellow_lines(spark, folder).unionByName(late))
+    return redelivered_lines(tables.all_yellow_lines(spark, folder))
+
+
+def run_pickup_month_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return pickup_month_restatements(tables.all_yellow_lines(spark, folder))
 
 
 # The same results stated as DuckDB SQL over the raw tables as views.
@@ -205,3 +234,13 @@ DUPLICATE_TRIP_ROWS_SQL = (
     "GROUP BY ALL), f AS (SELECT source_file, n, COUNT(*) OVER (PARTITION BY " + ", ".join(YELLOW_COLUMNS)
     + ") AS files FROM c) SELECT source_file, SUM(n) AS line_count, COUNT(*) AS distinct_lines, "
     "SUM(CASE WHEN files > 1 THEN n ELSE 0 END) AS lines_in_other_files FROM f GROUP BY 1")
+
+_ALL_LINES_SQL = "SELECT * FROM yellow_trips_raw UNION ALL BY NAME SELECT * FROM yellow_late_files_raw"
+
+PICKUP_MONTH_RESTATEMENTS_SQL = f"""
+WITH l AS ({_ALL_LINES_SQL}), t AS (SELECT {', '.join(YELLOW_COLUMNS)}, MIN(source_file) AS source_file FROM l GROUP BY ALL),
+y AS (SELECT source_file, {typed_sql('tpep_pickup_datetime')}, {typed_sql('total_amount')} FROM t),
+n AS (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, source_file, COUNT(*) AS new_trips, SUM(total_amount) AS new_revenue
+      FROM y WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(SUM(new_trips) OVER w AS BIGINT) AS trips_so_far, SUM(new_revenue) OVER w AS revenue_so_far
+FROM n WINDOW w AS (PARTITION BY pickup_month ORDER BY source_file)"""

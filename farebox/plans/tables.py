@@ -32,6 +32,11 @@ def yellow_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "yellow_trips_raw"))
 
 
+def all_yellow_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow feed lines together with those of files that were delivered late."""
+    return yellow_lines(spark, folder).unionByName(spark.read.parquet(table_path(folder, "yellow_late_files_raw")))
+
+
 def yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every yellow line typed leniently: text that cannot be typed reads as NULL."""
     return type_yellow(yellow_lines(spark, folder), strict=False)

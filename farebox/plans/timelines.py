@@ -1,16 +1,20 @@
-"""Reports that follow yellow trips through time: trips under way together, and waits between trips."""
+"""Reports that follow yellow trips through time: trips under way together, waits between trips, cabs needed and cabs shared."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.ordered import lower_median, next_value, running_totals
+from farebox.operators.ordered import gap_runs, lower_median, next_value, running_totals
 from farebox.plans import tables
+from farebox.plans.feed_quality import distinct_trips
 from farebox.plans.yellow_reports import typed_sql
+from farebox.schemas import YELLOW_COLUMNS
 from farebox.session import materialize
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+#: Two parties can share a cab if they leave at most so many minutes apart.
+SHARING_MINUTES = 5
 
 
 def peak_trips_under_way(trips: DataFrame) -> DataFrame:
@@ -56,6 +60,43 @@ def next_pickup_after_dropoff(trips: DataFrame) -> DataFrame:
     return counts.join(medians, hour, "left")
 
 
+def cabs_needed_at_midnight(trips: DataFrame) -> DataFrame:
+    """Per zone and date: pickups, drop-offs, and the fewest free cabs at 00:00 with which every pickup finds one.
+
+    A drop-off leaves a free cab in its zone, also for a pickup at the same moment; cabs of the
+    day before do not count. What is needed is the most by which pickups ever lead drop-offs.
+    That lead is followed within each hour; a date then adds up its hours, so a busy zone is
+    spread over many tasks.
+    """
+    moments = (trips.select(F.explode(F.array(
+        F.struct(F.col("PULocationID").alias("LocationID"), F.col(PICKUP).alias("moment"), F.lit(1).alias("pickups"), F.lit(0).alias("dropoffs")),
+        F.struct(F.col("DOLocationID").alias("LocationID"), F.col(DROPOFF).alias("moment"), F.lit(0).alias("pickups"), F.lit(1).alias("dropoffs")))).alias("e"))
+        .select("e.*").where("LocationID is not null and moment is not null")
+        .groupBy("LocationID", F.to_date("moment").alias("service_date"), F.hour("moment").alias("hour"), "moment")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")))
+    day, lead = ["LocationID", "service_date"], F.sum(F.col("pickups") - F.col("dropoffs"))
+    upto = Window.partitionBy(*day, "hour").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    hours = moments.withColumn("lead", lead.over(upto)).groupBy(*day, "hour").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.max("lead").alias("most"))
+    earlier = Window.partitionBy(*day).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return hours.withColumn("most", F.col("most") + F.coalesce(lead.over(earlier), F.lit(0))).groupBy(*day).agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(F.max("most"), F.lit(0)).alias("cabs_needed"))
+
+
+def shareable_trips(trips: DataFrame, minutes: int = SHARING_MINUTES) -> DataFrame:
+    """Per route: trips, and how many would be saved if as many pairs as possible had shared a cab.
+
+    Two trips of a route can share if their pickups are at most ``minutes`` apart. Where each
+    pickup follows the one before that closely, neighbours pair up and at most one trip is left
+    over, which no other choice of pairs can better.
+    """
+    route, micros = ["PULocationID", "DOLocationID"], F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {PICKUP})")
+    pickups = (trips.where(" and ".join(f"{c} is not null" for c in (*route, PICKUP)))
+               .groupBy(*route, micros.alias("at")).agg(F.count("*").alias("trips")))
+    runs = gap_runs(pickups, "trips", "at", minutes * 60_000_000, F.floor(F.col("at") / 3_600_000_000), route)
+    return runs.groupBy(*route).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("saved_trips"))
+
+
 def run_peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
     return peak_trips_under_way(tables.yellow_trips(spark, folder))
 
@@ -64,6 +105,14 @@ def run_next_pickup_after_dropoff(spark: SparkSession, folder: str) -> DataFrame
     return next_pickup_after_dropoff(tables.yellow_trips(spark, folder))
 
 
+def run_cabs_needed_at_midnight(spark: SparkSession, folder: str) -> DataFrame:
+    return cabs_needed_at_midnight(distinct_trips(tables.yellow_lines(spark, folder), ["PULocationID", "DOLocationID", PICKUP, DROPOFF]))
+
+
+def run_shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return shareable_trips(distinct_trips(tables.yellow_lines(spark, folder), ["PULocationID", "DOLocationID", PICKUP]))
+
+
 _TIMES_SQL = f"WITH y AS (SELECT {', '.join(typed_sql(c) for c in (PICKUP, DROPOFF, 'PULocationID', 'DOLocationID'))} FROM yellow_trips_raw), "
 
 PEAK_TRIPS_UNDER_WAY_SQL = _TIMES_SQL + f"""
@@ -79,3 +128,19 @@ p AS (SELECT DISTINCT PULocationID AS z, {PICKUP} AS t FROM y WHERE PULocationID
 d AS (SELECT DOLocationID AS z, {DROPOFF} AS t FROM y WHERE DOLocationID IS NOT NULL AND {DROPOFF} IS NOT NULL),
 w AS (SELECT d.z, CAST(hour(d.t) AS INTEGER) AS h, epoch(p.t - d.t) AS wait FROM d ASOF LEFT JOIN p ON d.z = p.z AND d.t < p.t)
 SELECT z AS LocationID, h AS dropoff_hour, COUNT(*) AS dropoffs, COUNT(wait) AS followed, quantile_disc(wait, 0.5) AS median_wait_seconds FROM w GROUP BY 1, 2"""
+
+
+_DISTINCT_SQL = _TIMES_SQL.replace("FROM yellow_trips_raw", f"FROM (SELECT DISTINCT {', '.join(YELLOW_COLUMNS)} FROM yellow_trips_raw)")
+
+CABS_NEEDED_AT_MIDNIGHT_SQL = _DISTINCT_SQL + f"""
+e AS (SELECT PULocationID AS z, {PICKUP} AS m, 1 AS p, 0 AS d FROM y UNION ALL SELECT DOLocationID, {DROPOFF}, 0, 1 FROM y),
+n AS (SELECT z, m, SUM(p) AS p, SUM(d) AS d, SUM(SUM(p - d)) OVER (PARTITION BY z, m::DATE ORDER BY m) AS lead FROM e WHERE z IS NOT NULL AND m IS NOT NULL GROUP BY z, m)
+SELECT z AS LocationID, m::DATE AS service_date, CAST(SUM(p) AS BIGINT) AS pickups, CAST(SUM(d) AS BIGINT) AS dropoffs, CAST(GREATEST(MAX(lead), 0) AS BIGINT) AS cabs_needed
+FROM n GROUP BY 1, 2"""
+
+SHAREABLE_TRIPS_SQL = _DISTINCT_SQL + f"""
+t AS (SELECT PULocationID AS a, DOLocationID AS b, {PICKUP} AS m FROM y WHERE a IS NOT NULL AND b IS NOT NULL AND m IS NOT NULL),
+g AS (SELECT *, CASE WHEN m - LAG(m) OVER (PARTITION BY a, b ORDER BY m) > INTERVAL {SHARING_MINUTES} MINUTE THEN 1 ELSE 0 END AS starts FROM t),
+r AS (SELECT a, b, SUM(starts) OVER (PARTITION BY a, b ORDER BY m) AS run FROM g),
+n AS (SELECT a, b, COUNT(*) AS n FROM r GROUP BY a, b, run)
+SELECT a AS PULocationID, b AS DOLocationID, CAST(SUM(n) AS BIGINT) AS trips, CAST(SUM(n // 2) AS BIGINT) AS saved_trips FROM n GROUP BY 1, 2"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.jobs import unified_trips
+from farebox.jobs import intake, unified_trips
 from farebox.operators import graph, sketches
 from farebox.plans import feed_drift, timelines
 from farebox.plans import feed_quality as fq
@@ -45,6 +45,10 @@ CASES = [
     (timelines.run_next_pickup_after_dropoff, timelines.NEXT_PICKUP_AFTER_DROPOFF_SQL),
     (feed_drift.run_monthly_value_drift, feed_drift.MONTHLY_VALUE_DRIFT_SQL),
     (unified_trips.run_unified_trip_table, unified_trips.UNIFIED_TRIPS_SQL),
+    (timelines.run_cabs_needed_at_midnight, timelines.CABS_NEEDED_AT_MIDNIGHT_SQL),
+    (timelines.run_shareable_trips, timelines.SHAREABLE_TRIPS_SQL),
+    (fq.run_pickup_month_restatements, fq.PICKUP_MONTH_RESTATEMENTS_SQL),
+    (intake.run_monthly_feed_intake, intake.MONTHLY_FEED_INTAKE_SQL),
 ]
 
 
