@@ -21,6 +21,8 @@ PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
 SPLIT_AT = "2025-11-24"
 TEST_END = "2025-12-01"
+#: Zones with ids up to this one have a weight of their own; all other ids, stray ones included, share one.
+LAST_ZONE_ID = 999
 
 
 def _minutes() -> F.Column:
@@ -97,15 +99,15 @@ def fare_anomaly_model(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     pickup/drop-off zone; a trip is flagged when its residual exceeds
     ``threshold`` robust standard deviations (1.4826 x median absolute residual).
     """
-    # Zone ids are one-hot categories; a missing id becomes category 0.
+    zoned = {"PULocationID": "_from", "DOLocationID": "_to"}
     rows = (trips.select(PICKUP, F.coalesce("PULocationID", F.lit(0)).alias("PULocationID"),
                          F.coalesce("DOLocationID", F.lit(0)).alias("DOLocationID"), "trip_distance",
                          "fare_amount", _minutes().alias("minutes"))
-            .where(F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull()))
+            .where(F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull())
+            .withColumns({name: F.when(F.col(c).between(1, LAST_ZONE_ID), F.col(c)).otherwise(0) for c, name in zoned.items()}))
     fit_rows = rows.where((F.col("minutes") > 0) & (F.col("minutes") <= 180)
                           & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
-    zoned = ["PULocationID", "DOLocationID"]
-    model = _huber(["trip_distance", "minutes"], "fare_amount", zoned).fit(fit_rows)
+    model = _huber(["trip_distance", "minutes"], "fare_amount", list(zoned.values())).fit(fit_rows)
     scored = model.transform(rows)
     scored = scored.withColumn("residual", F.col("fare_amount") - F.col("prediction"))
     mad = scored.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0

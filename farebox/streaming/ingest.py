@@ -7,8 +7,8 @@ de-duplication, state) lives in the checkpoint folder the caller names, which
 is what makes a stop and restart lose nothing and repeat nothing:
 
 * appends go to a file sink, whose commit log makes each micro-batch land once;
-* running aggregates are kept in checkpointed state and the full current
-  result replaces the result table after each micro-batch;
+* running aggregates are kept in checkpointed state; after each micro-batch the full
+  current result is stored and takes the place of the one before in a single step;
 * de-duplication keeps a 128-bit key of every line seen in (RocksDB) state.
 """
 
@@ -24,6 +24,7 @@ from farebox.operators.relational import money_sum
 from farebox.plans.feed_quality import line_key
 from farebox.schemas import YELLOW_COLUMNS, YELLOW_TEXT_SCHEMA
 from farebox.session import sql_settings
+from farebox.sinks.tables import publish_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,32 +74,32 @@ def load_new_files(spark: SparkSession, landing: str, target: str, checkpoint: s
          .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
-def _replace_with(path: str):
+def _publish_as(name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish_table(batch, name)
     return write
 
 
 def daily_counts(spark: SparkSession, landing: str, result: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
-    """Running trip counts per pickup date over every arrived file (lenient typing)."""
+    """Running trip counts per pickup date over every arrived file (lenient typing), published as the view ``result``."""
     trips = type_yellow(yellow_text_stream(spark, landing, max_files_per_trigger), strict=False)
     counts = (trips.where(F.col("tpep_pickup_datetime").isNotNull())
               .groupBy(F.to_date("tpep_pickup_datetime").alias("trip_date"))
               .agg(F.count(F.lit(1)).alias("num_trips")))
     _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(_replace_with(result)))
+         .foreachBatch(_publish_as(result)))
 
 
 def zone_revenue(spark: SparkSession, source: str, schema: T.StructType, result: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
-    """Running trips and revenue per pickup zone over arriving Parquet trip files."""
+    """Running trips and revenue per pickup zone over arriving Parquet trip files, published as the view ``result``."""
     trips = nan_to_null(spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger or 1000)
                         .parquet(source))
     totals = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"),
                                                 money_sum("total_amount").alias("revenue"))
     _run(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(_replace_with(result)))
+         .foreachBatch(_publish_as(result)))
 
 
 def dedup_lines(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -121,19 +122,25 @@ def windowed_pickups(spark: SparkSession, source: str, schema: T.StructType, tar
                      max_files_per_trigger: int | None = 1) -> None:
     """Pickups per zone in event-time windows; rows later than the watermark are dropped.
 
-    A window is appended to ``target`` once the watermark passes its end, so each
-    window is written exactly once with its final count.
+    Each run appends the new counts of every window that grew to ``target``, so the last windows
+    are there as well; :func:`window_counts` reads the current ones. A pickup dated after its
+    file arrived counts in its own window but moves the watermark no further than that arrival.
     """
     trips = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger or 1000).parquet(source)
     # Event time must be an instant: read the wall clock as if it were UTC, which
     # keeps every window exactly 15 wall-clock minutes whatever the session zone.
-    event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col("lpep_pickup_datetime")))
-    counts = (trips.select(event.alias("event_time"), "PULocationID")
+    stated = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col("lpep_pickup_datetime")))
+    counts = (trips.select(F.least(stated, "_metadata.file_modification_time").alias("event_time"), F.window(stated, window).alias("own"), "PULocationID")
               .withWatermark("event_time", watermark)
-              .groupBy(F.window("event_time", window), "PULocationID")
+              .groupBy(F.window("event_time", window).alias("counted"), "own", "PULocationID")
               .agg(F.count(F.lit(1)).alias("pickups"))
-              .select(_as_wall_clock(F.col("window.start")).alias("window_start"),
-                      _as_wall_clock(F.col("window.end")).alias("window_end"),
-                      "PULocationID", "pickups"))
-    _run(counts.writeStream.format("parquet").option("path", target)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+              .select(_as_wall_clock(F.col("own.start")).alias("window_start"), _as_wall_clock(F.col("own.end")).alias("window_end"),
+                      "PULocationID", "pickups", F.col("counted.start").alias("counted_in")))
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, batch_id: batch.write.mode("append").parquet(target)))
+
+
+def window_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The current count of each window and zone. Counts only grow, so the largest is the latest, also if a batch was written twice."""
+    keys = ["window_start", "window_end", "PULocationID"]
+    return spark.read.parquet(target).groupBy(*keys, "counted_in").agg(F.max("pickups").alias("pickups")).groupBy(*keys).agg(F.sum("pickups").alias("pickups"))

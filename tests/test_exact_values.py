@@ -49,5 +49,5 @@ def test_streams_read_files_with_old_dates(spark, tmp_path):
         (tmp_path / "in" / f"{name}.parquet").write_bytes(part.read_bytes())
         stamp = os.path.getmtime(part) - age
         os.utime(tmp_path / "in" / f"{name}.parquet", (stamp, stamp))
-        zone_revenue(spark, str(tmp_path / "in"), rows.schema, str(tmp_path / "out"), str(tmp_path / "state"))
-    assert spark.read.parquet(str(tmp_path / "out")).first().trips == 2
+        zone_revenue(spark, str(tmp_path / "in"), rows.schema, "revenue_of_old_files", str(tmp_path / "state"))
+    assert spark.table("revenue_of_old_files").first().trips == 2

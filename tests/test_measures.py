@@ -116,6 +116,9 @@ def test_models_beat_constant_baselines(green):
     assert dur.test_rows > 0 and dur.mae <= 0.8 * dur.baseline_mae
     flagged = models.fare_anomaly_model(green)
     assert flagged.count() > 0 and flagged.where("is_anomaly").count() < 0.2 * flagged.count()
+    # Made-up stray ids share one weight, however large or negative they are.
+    stray = green.limit(300).withColumn("PULocationID", F.expr("if(PULocationID % 2 = 0, 9000000000000, -7)"))
+    assert models.fare_anomaly_model(stray).where("PULocationID in (9000000000000, -7) and expected_fare is not null").count() > 0
 
 
 def test_duplicate_lines_match_brute_force(spark, sf):

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,12 +40,12 @@ def test_load_new_files_resumes_without_loss_or_repeats(spark, months, tmp_path)
 
 
 def test_daily_counts_survive_restart(spark, months, tmp_path):
-    landing, result, ckpt = str(tmp_path / "in"), str(tmp_path / "res"), str(tmp_path / "ckpt")
+    landing, result, ckpt = str(tmp_path / "in"), f"counts_{uuid.uuid4().hex[:8]}", str(tmp_path / "ckpt")
     _deliver(months[:1], landing)
     ingest.daily_counts(spark, landing, result, ckpt)
     _deliver(months[1:], landing)
     ingest.daily_counts(spark, landing, result, ckpt)
-    assert spark.read.parquet(result).agg(F.sum("num_trips")).first()[0] == 60 + 70 + 80
+    assert spark.table(result).agg(F.sum("num_trips")).first()[0] == 60 + 70 + 80
 
 
 def test_dedup_drops_lines_seen_in_an_earlier_file(spark, tmp_path):
@@ -69,18 +70,20 @@ def test_windowed_pickups_drop_rows_later_than_the_watermark(spark, tmp_path):
     schema = T.StructType([T.StructField("lpep_pickup_datetime", T.TimestampNTZType()),
                            T.StructField("PULocationID", T.LongType())])
     # Made-up pickups: a first file at 10:00-10:20, a second at 13:00, then a third
-    # holding 16:00 and one row back at 10:05, by then more than two hours late.
+    # holding 16:00 and one row back at 10:05, by then more than two hours late. A last
+    # file, which arrives now, has pickups that lie in the future.
+    far = dt.datetime(2088, 1, 1)
     first = [(dt.datetime(2025, 11, 3, 10, m), 7) for m in (0, 5, 14, 20)]
     second = [(dt.datetime(2025, 11, 3, 13, 0), 7)]
     third = [(dt.datetime(2025, 11, 3, 16, 0), 7), (dt.datetime(2025, 11, 3, 10, 5), 7)]
+    future = [(far, 7), (far, 7)]
     landing, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for i, rows in enumerate((first, second, third)):
+    for i, rows in enumerate((first, second, third, future)):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / f"p{i}"))
         part = next(p for p in os.listdir(tmp_path / f"p{i}") if p.endswith(".parquet"))
         os.makedirs(landing, exist_ok=True)
         shutil.copy(os.path.join(tmp_path / f"p{i}", part), os.path.join(landing, f"part{i}.parquet"))
         ingest.windowed_pickups(spark, landing, schema, target, ckpt)
-    out = {(r.window_start, r.pickups) for r in spark.read.parquet(target).collect()}
-    assert (dt.datetime(2025, 11, 3, 10, 0), 3) in out
-    assert (dt.datetime(2025, 11, 3, 10, 15), 1) in out
-    assert (dt.datetime(2025, 11, 3, 13, 0), 1) in out
+    at = lambda hour, minute: dt.datetime(2025, 11, 3, hour, minute)
+    out = {(r.window_start, r.window_end, r.pickups) for r in ingest.window_counts(spark, target).collect()}
+    assert out == {(at(10, 0), at(10, 15), 3), (at(10, 15), at(10, 30), 1), (at(13, 0), at(13, 15), 1), (at(16, 0), at(16, 15), 1), (far, far + dt.timedelta(minutes=15), 2)}
