@@ -4,11 +4,12 @@ A document labelled good is preferred to one labelled bad. The Bradley-Terry mod
 gives each document a worth, and the chance that one is preferred to another is the
 logistic function of the difference of their worths. With worths linear in the
 documents' features, learning is logistic regression on feature differences of
-preference pairs. The share of bad documents among the labelled ones then says at
-which quantile of the worths good documents begin; there the score is 0.7.
+preference pairs. The share of bad documents among all labelled ones then says at
+which quantile of their worths good documents begin; there the score is 0.7.
 
 Features are measured once over all documents. Only those of a bounded number of
-labelled documents reach the driver, where the few weights are fitted.
+labelled documents reach the driver, where the few weights are fitted; the quantile
+is taken over every labelled document that may be learned from.
 
 Defined results for odd input: null and empty texts are scored like any other, from
 features that are all zero; documents without an id are scored but never learned from;
@@ -53,10 +54,10 @@ def features(block: TextBlock) -> np.ndarray:
     return np.hstack([out, np.sqrt(out)])  # roots tell small shares apart
 
 
-def fit_preferences(rows: np.ndarray, good: np.ndarray, penalty: float = 1e-3, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Weights of the features, and the worth from which documents count as good."""
+def fit_preferences(rows: np.ndarray, good: np.ndarray, penalty: float = 1e-3, seed: int = 7) -> np.ndarray:
+    """Weights of the features; their weighted sum is a document's worth."""
     if good.all() or not good.any():
-        return np.zeros(rows.shape[1]), 0.0
+        return np.zeros(rows.shape[1])
     scale = rows.std(axis=0) + 1e-6
     scaled, rng = rows / scale, np.random.default_rng(seed)
     better, worse = (rng.choice(np.flatnonzero(kind), MAX_PAIRS) for kind in (good, ~good))
@@ -69,7 +70,21 @@ def fit_preferences(rows: np.ndarray, good: np.ndarray, penalty: float = 1e-3, s
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
-    return weights / scale, float(np.quantile(rows @ (weights / scale), 1 - good.mean()))
+    return weights / scale
+
+
+def good_from(worths: DataFrame) -> float:
+    """The worth between the ranks up to which labelled documents are bad and from which they are good.
+
+    ``worths`` has ``worth`` and ``good`` for each labelled document. The ranks are found with a
+    mergeable sketch, within one document in 100,000.
+    """
+    n, bad = worths.agg(F.count("*"), F.count_if(~F.col("good"))).first()
+    if bad in (0, n):
+        return 0.0
+    ranks = F.array(*[F.lit((bad + side) / n) for side in (-0.5, 0.5)])
+    below, above = worths.agg(F.percentile_approx("worth", ranks, 100_000)).first()[0]
+    return below + (above - below) * (1 - bad / n)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
@@ -86,10 +101,17 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn: Column, key: str
     kind = rows.schema[0].dataType.simpleString()
     found = materialize(rows.mapInArrow(measured, f"`{key}` {kind}, features array<float>"), "features")
     marks = labels.where(F.col(label).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("_label"))
-    known = found.join(marks.where(learn), key).orderBy(F.xxhash64(key), "_label").limit(MAX_LABELLED).select("features", "_label").toArrow()
+    labelled = materialize(found.join(marks.where(learn), key), "labelled")
+    known = labelled.orderBy(F.xxhash64(key), "_label").limit(MAX_LABELLED).select("features", "_label").toArrow()
     width = features(next(text_blocks(pa.array([""])))).shape[1]
     learned = known.column("features").combine_chunks().flatten().to_numpy().reshape(-1, width).astype(float)
-    weights, start = fit_preferences(learned, known.column("_label").to_numpy() == 1)
+    weights = fit_preferences(learned, known.column("_label").to_numpy() == 1)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(batch.column(0).flatten().to_numpy().reshape(-1, width) @ weights), batch.column(1)], ["worth", "good"])
+
+    start = good_from(labelled.select("features", (F.col("_label") == 1).alias("good")).mapInArrow(weighed, "worth double, good boolean"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

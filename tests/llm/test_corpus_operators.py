@@ -168,15 +168,62 @@ def test_benchmark_items_are_found(spark, docs, texts, none):
     assert contamination.find_contamination(none, items).count() == 0
 
 
-def test_archive_audit_finds_the_damage(spark):
-    pages = spark.createDataFrame([(i, f"http://a.example/{i}", "x" * i if i % 5 else None) for i in range(300)] + [(7, None, "again")], "page_id long, url string, html string")
-    archive = web_archive.archive_pages(pages, 100).persist()
-    assert archive.count() == 301 and web_archive.audit_replica(archive, archive).count() == 0
-    lot = F.pmod(F.xxhash64("url"), F.lit(40))  # made-up damage
-    replica = archive.where(lot != 0).withColumn("record", F.when(lot == 1, F.lit(b"damaged")).otherwise(F.col("record")))
-    want = {(r.file, r.start, "missing" if r.lot == 0 else "changed") for r in archive.where(lot < 2).select("*", lot.alias("lot")).collect()}
-    assert {(r.file, r.start, r.fault) for r in web_archive.audit_replica(archive, replica).collect()} == want
-    assert {r.fault for r in web_archive.audit_replica(replica, archive).collect()} == {"extra", "changed"}
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory):
+    """An archive of 301 made-up pages, and the bytes of its files."""
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", "Ä\r\nx" * 40 * i if i % 5 else None) for i in range(300)] + [(7, None, "again")], "page_id long, url string, html string")
+    folder = tmp_path_factory.mktemp("archive") / "whole"
+    web_archive.write_archive(web_archive.page_records(pages, 100), str(folder))
+    return folder, {p.relative_to(folder): p.read_bytes() for p in folder.glob("file=*/part-*")}
+
+
+def _spans(data):
+    """Where the records of a file lie, by their stated lengths; checks the mandatory fields."""
+    at, spans = 0, []
+    while at < len(data):
+        head = data[at:data.index(b"\r\n\r\n", at)].decode()
+        fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
+        assert head.startswith("WARC/1.1\r\n") and {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys()
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        end = at + len(head.encode()) + 4 + int(fields["Content-Length"]) + 4
+        assert data[end - 4:end] == b"\r\n\r\n"
+        spans.append((at, end))
+        at = end
+    return spans
+
+
+def test_archive_files_hold_whole_records(spark, archive):
+    folder, files = archive
+    want = {(int(str(name).split("=")[1].split("/")[0]), *span) for name, data in files.items() for span in _spans(data)}
+    assert len(want) == 301 and len(files) == 4
+    assert {(r.file, r.start, r.end) for r in web_archive.read_fixity(spark, str(folder)).collect()} == want
+
+
+def test_archive_audit_finds_the_damage(spark, archive, tmp_path):
+    """Made-up damage: a changed byte, a record cut out and a cut file end, each in a file of its own."""
+    folder, files = archive
+    assert web_archive.audit_replica(spark, str(folder), str(folder)).count() == 0
+    want, replica = set(), tmp_path / "replica"
+    for (name, data), fault in zip(sorted(files.items()), ("changed", "missing", "cut", None)):
+        number, spans = int(str(name).split("=")[1].split("/")[0]), _spans(data)
+        start, end = spans[len(spans) // 2]
+        if fault == "changed":
+            data = data[:end - 5] + b"\xff" + data[end - 4:]
+        elif fault == "missing":
+            data = data[:start] + data[end:]
+        elif fault == "cut":
+            (start, end), data, fault = spans[-1], data[:-3], "changed"
+        want |= {(number, start, end, fault)} if fault else set()
+        (replica / name).parent.mkdir(parents=True)
+        (replica / name).write_bytes(data)
+    assert {tuple(r) for r in web_archive.audit_replica(spark, str(folder), str(replica)).collect()} == want
+    assert sorted(r.fault for r in web_archive.audit_replica(spark, str(replica), str(folder)).collect()) == ["changed", "changed", "extra"]
+
+
+def test_empty_archives_are_equal(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    web_archive.write_archive(web_archive.page_records(pages), str(tmp_path / "none"))
+    assert web_archive.audit_replica(spark, str(tmp_path / "none"), str(tmp_path / "none")).count() == 0
 
 
 def test_quality_counts_match_a_scan(docs, texts, none):
