@@ -24,12 +24,18 @@ from farebox.session import materialize
 #: Every record begins with this line; readers split files there.
 FIRST_LINE = "WARC/1.1\r\n"
 #: Bits of the offset within a file, of a leaf range, and of the ranges joined at each further level.
-OFFSET_BITS, LEAF_BITS, LEVEL_BITS = 40, 16, 8
+OFFSET_BITS, LEAF_BITS, LEVEL_BITS = 36, 16, 8
+#: Files that the records of one input partition are written to at most; the last one takes the rest.
+FILES_EACH = 128
 
 
 def page_records(pages: DataFrame, records_per_file: int = 1000, captured: Column | None = None, key: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:
-    """WARC resource records of the pages: ``file``, ``key``, ``url`` and the ``record`` as text. ``captured`` is the time of capture, else now."""
-    n_files = max(1, -(-pages.count() // records_per_file))
+    """WARC resource records of the pages: ``file``, ``row``, ``url`` and the ``record`` as text. ``captured`` is the time of capture, else now.
+
+    Pages are numbered where they are read, so records need no shuffle to reach their files.
+    """
+    row = F.monotonically_increasing_id()  # the number of the partition above 33 bits, and that of the row in it
+    file = F.shiftright(row, 33) * FILES_EACH + F.least(F.floor(row.bitwiseAND(2**33 - 1) / records_per_file), F.lit(FILES_EACH - 1))
     field = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     address = F.translate(field(url), "\r\n", "  ")
     digest = F.md5(F.concat_ws("|", field(key), field(url)))
@@ -37,12 +43,12 @@ def page_records(pages: DataFrame, records_per_file: int = 1000, captured: Colum
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp() if captured is None else captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(F.lit(f"{FIRST_LINE}WARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Date: "), date, F.lit("\r\nWARC-Target-URI: "), address,
                       F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(field(body)).cast("string"), F.lit("\r\n\r\n"), field(body), F.lit("\r\n\r\n"))
-    return pages.select(F.pmod(F.xxhash64(key, url), F.lit(n_files)).alias("file"), F.col(key).alias("key"), F.col(url).alias("url"), record.alias("record"))
+    return pages.select(file.alias("file"), row.alias("row"), F.col(url).alias("url"), record.alias("record"))
 
 
 def write_archive(records: DataFrame, folder: str) -> None:
-    """Write each ``file`` of the records as one WARC file below the new ``folder``, in the order of their keys."""
-    lines = records.repartition("file").sortWithinPartitions("file", "key", "record")
+    """Write each ``file`` of the records as one WARC file below the new ``folder``, in the order of their rows."""
+    lines = records.sortWithinPartitions("file", "row")
     # The text writer ends each row with a line feed, the last byte of a record.
     lines.select("file", F.expr("substring(record, 1, length(record) - 1)").alias("value")).write.partitionBy("file").option("lineSep", "\n").text(folder)
 
