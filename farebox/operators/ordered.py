@@ -29,13 +29,17 @@ def running_totals(rows: DataFrame, totals: Sequence[str], order: str, cut: Colu
 
 
 def next_value(rows: DataFrame, value: str, name: str, order: str, cut: Column, within: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with the smallest non-null ``value`` of all rows later in ``order``, for values that rise with it."""
+    """``rows`` with the smallest non-null ``value`` of all rows later in ``order``, for values that rise with it.
+
+    Rows are gone through from the last to the first: the smallest value so far is then kept
+    from row to row, where a window over all rows that follow would look at them anew each time.
+    """
     cut_rows = rows.withColumn("_cut", cut)
     firsts = cut_rows.groupBy(*within, "_cut").agg(F.min(value).alias("_first"))
-    later = lambda *by: Window.partitionBy(*by).rowsBetween(1, Window.unboundedFollowing)
-    after = firsts.select(*within, "_cut", F.min("_first").over(later(*within).orderBy("_cut")).alias("_after"))
+    later = lambda by, last_first: Window.partitionBy(*by).orderBy(F.desc(last_first)).rowsBetween(Window.unboundedPreceding, -1)
+    after = firsts.select(*within, "_cut", F.min("_first").over(later(within, "_cut")).alias("_after"))
     return (cut_rows.join(after, [*within, "_cut"])
-            .withColumn(name, F.coalesce(F.min(value).over(later(*within, "_cut").orderBy(order)), F.col("_after")))
+            .withColumn(name, F.coalesce(F.min(value).over(later([*within, "_cut"], order)), F.col("_after")))
             .select(*rows.columns, name))
 
 

@@ -50,7 +50,7 @@ def next_pickup_after_dropoff(trips: DataFrame) -> DataFrame:
                             F.lit(None).cast("timestamp_ntz").alias("pickup"))
     moments = (pickups.union(dropoffs).where("LocationID is not null and moment is not null")
                .groupBy("LocationID", "moment").agg(F.sum("dropoffs").alias("dropoffs"), F.max("pickup").alias("pickup")))
-    followed = next_value(moments, "pickup", "next_pickup", "moment", F.to_date("moment"), ["LocationID"])
+    followed = next_value(materialize(moments, "moments"), "pickup", "next_pickup", "moment", F.to_date("moment"), ["LocationID"])
     waits = materialize(followed.where("dropoffs > 0").select(
         "LocationID", F.hour("moment").alias("dropoff_hour"), F.expr("timestampdiff(MICROSECOND, moment, next_pickup) / 1000000D").alias("wait"), "dropoffs"), "waits")
     hour = ["LocationID", "dropoff_hour"]

@@ -57,6 +57,13 @@ def test_totals_and_neighbours_cross_ranges(spark):
     assert {r.g: r.middle for r in medians} == {g: v[(len(v) - 1) // 2] for g, v in spread.items()}
 
 
+def test_next_values_are_kept_from_row_to_row(spark):
+    """A window over all following rows looks at each of them again for every row of a range."""
+    df = spark.range(10).select(F.lit("a").alias("g"), F.col("id").alias("t"), F.col("id").alias("mark"))
+    plan = next_value(df, "mark", "later", "t", F.floor(F.col("t") / 5), ["g"])._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def _least_cuts(x, shortest):
     """All ways to cut a series, by their cost, then the number and places of the cuts."""
     price = 3 * math.log(len(x)) * np.mean(np.diff(x) ** 2) / 2
