@@ -5,6 +5,9 @@ name (see :mod:`farebox.functions.casting`). Spark binds a declared CSV schema
 by *position*, so a file with reordered columns would silently swap values;
 reading text first avoids that. Files whose headers differ are read apart and
 combined with ``unionByName``.
+
+A large file can also be delivered as a folder of its name that holds its parts, each with the
+header, in the order of their names. A compressed file is read by one task, its parts by many.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import csv
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,12 +56,23 @@ def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[st
     return {r.path: tuple(r.header) for r in rows}
 
 
+def last_name(path: Column) -> Column:
+    """The file or folder name at the end of a path as Spark reports it, where blanks and the like are escaped."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def delivered_file(path: Column, names: Sequence[str]) -> Column:
+    """The delivered file that a scanned one belongs to: the folder around it if that has one of the ``names``, else the file itself."""
+    folder = F.regexp_extract(path, "^(.*)/[^/]*$", 1)
+    return F.when(last_name(folder).isin(list(names)), folder).otherwise(path)
+
+
 def read_csv_text(spark: SparkSession, paths: Sequence[str] | str, file_column: str | None = None,
                   ordinal: str | None = None) -> DataFrame:
     """Read CSV files with a header as text columns named by each file's header.
 
-    ``paths`` are files; files whose headers differ are read apart and combined
-    by name. ``file_column`` adds the file name each line came from; ``ordinal``
+    ``paths`` are files, or folders with the parts of one file; files whose headers
+    differ are read apart and combined by name. ``file_column`` adds the file name each line came from; ``ordinal``
     adds the line's 0-based position within its file. An empty field reads as ``""``.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
@@ -72,11 +86,13 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str] | str, file_column:
         # the schema lists the file's own names in the file's own order.
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         # CSV cannot tell an empty field from a missing one; both read as the empty text.
-        df = text_as_read(_csv_reader(spark).schema(schema).csv(group), header)
+        # A part whose own header differs from that of its file fails instead of being misread.
+        df = text_as_read(_csv_reader(spark).schema(schema).option("enforceSchema", False).csv(group), header)
+        names = [p.rstrip("/").rsplit("/", 1)[-1] for p in group]
         if file_column:
-            df = df.withColumn(file_column, F.col("_metadata.file_name"))
+            df = df.withColumn(file_column, last_name(delivered_file(F.col("_metadata.file_path"), names)))
         if ordinal:
-            df = with_ordinal(df, name=ordinal)
+            df = with_ordinal(df, name=ordinal, whole=lambda path, names=names: delivered_file(path, names))
         frames.append(df)
     out = frames[0]
     for other in frames[1:]:
@@ -236,7 +252,9 @@ def numbered_lines(df: DataFrame, group: str = "source_file", name: str = "index
 __all__ = [
     "MONTH_FILE",
     "apply_types",
+    "delivered_file",
     "infer_types",
+    "last_name",
     "month_of_file",
     "month_paths",
     "numbered_lines",

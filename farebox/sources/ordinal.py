@@ -23,9 +23,9 @@ is bounded by a split's size and so never skewed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import BROADCAST_ROW_LIMIT
@@ -34,11 +34,14 @@ from farebox.session import checkpoint_root
 _FILE, _BLOCK, _SEQ = "_ord_file", "_ord_block", "_ord_seq"
 
 
-def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = ()) -> DataFrame:
+def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = (),
+                 whole: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in scan order.
 
     Without ``by`` rows are numbered per input file; with ``by`` they are numbered
-    per value of those columns across the files in path order. ``df`` must be a
+    per value of those columns across the files in path order. ``whole`` turns the
+    path of a scanned file into that of the file it is a part of; parts are numbered
+    on in path order. ``df`` must be a
     plain file scan (optionally with projections), so that file metadata is
     available and the scan order is the file order.
     """
@@ -61,7 +64,7 @@ def with_ordinal(df: DataFrame, name: str = "index", by: Sequence[str] = ()) ->
         F.min(_SEQ).alias("_ord_first"),
         F.max(_SEQ).alias("_ord_last"),
     )
-    numbering = keys if keys else [_FILE]
+    numbering = keys if keys else [whole(F.col(_FILE)) if whole else F.col(_FILE)]
     before = (Window.partitionBy(*numbering).orderBy(_FILE, _BLOCK)
               .rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.withColumn("_ord_offset", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)))

@@ -22,9 +22,22 @@ def filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
+def parts(path: str):
+    """(file system, paths within it) of a file, or of the parts of one delivered as a folder, in order."""
+    from pyarrow import fs
+
+    fs_, inner = filesystem(path)
+    if fs_.get_file_info(inner).type != fs.FileType.Directory:
+        return fs_, [inner]
+    found = [i.path for i in fs_.get_file_info(fs.FileSelector(inner)) if i.type == fs.FileType.File and i.base_name[0] not in "._"]
+    if not found:
+        raise FileNotFoundError(f"no parts in {path}")
+    return fs_, sorted(found)
+
+
 def first_line(path: str, chunk: int = 65_536) -> str:
     """The first line of a file (decompressed by its extension), without the line break."""
-    fs_, inner = filesystem(path)
+    fs_, (inner, *_) = parts(path)
     data = b""
     with fs_.open_input_stream(inner, compression="detect") as fh:
         while b"\n" not in data:
@@ -38,14 +51,18 @@ def first_line(path: str, chunk: int = 65_536) -> str:
 
 def first_records(path: str, n: int) -> list[list[str]]:
     """The first ``n`` + 1 CSV records of a file (header first), reading no further."""
-    fs_, inner = filesystem(path)
+    fs_, files = parts(path)
     out: list[list[str]] = []
-    with fs_.open_input_stream(inner, compression="detect") as raw:
-        text = io.TextIOWrapper(io.BufferedReader(_Readable(raw)), encoding="utf-8-sig", newline="")
-        for record in csv.reader(text):
-            out.append(record)
-            if len(out) > n:
-                break
+    for inner in files:
+        with fs_.open_input_stream(inner, compression="detect") as raw:
+            text = io.TextIOWrapper(io.BufferedReader(_Readable(raw)), encoding="utf-8-sig", newline="")
+            records = csv.reader(text)
+            if out:  # every part repeats the header
+                next(records, None)
+            for record in records:
+                out.append(record)
+                if len(out) > n:
+                    return out
     return out
 
 

@@ -248,3 +248,31 @@ def test_a_backfill_writes_few_files_a_month(spark, landing, tmp_path):
     files = [f for f in (tmp_path / "months").rglob("*.parquet")]
     assert {f.parent.name for f in files} == {"source_month=2021-01", "source_month=2021-02"} and len(files) <= 4
     assert loads.read_accumulated(spark, str(tmp_path / "months")).count() == 370
+
+
+def write_parts(folder, month, sizes):
+    """A month delivered as a folder with its parts; returns its path."""
+    path = os.path.join(folder, f"yellow_tripdata_{month}.csv.gz")
+    os.makedirs(path)
+    for k, n in enumerate(sizes):
+        shutil.move(write_month(str(folder), f"{month[:-2]}{10 + k}", n), os.path.join(path, f"part-{k:05d}.csv.gz"))
+    return path
+
+
+def test_a_month_in_parts_is_one_file_read_by_many_tasks(spark, tmp_path):
+    path = write_parts(str(tmp_path), "2021-01", [3, 40, 7])
+    df = read_csv_text(spark, path, file_column="file", ordinal="index")
+    rows = df.orderBy("index").select("index", "file", "trip_distance").collect()
+    assert [r["index"] for r in rows] == list(range(50))
+    assert {r.file for r in rows} == {"yellow_tripdata_2021-01.csv.gz"}
+    assert [r.trip_distance for r in rows] == [f"{i / 10:.2f}" for n in (3, 40, 7) for i in range(n)]
+    sample = {r.column_name: r.non_null_count for r in sample_types(spark, path, 10).collect()}
+    assert sample["trip_distance"] == 10
+
+
+def test_a_part_with_another_header_fails(spark, tmp_path):
+    path = write_parts(str(tmp_path), "2021-01", [3, 4])
+    with gzip.open(os.path.join(path, "part-00001.csv.gz"), "wt", newline="") as fh:
+        csv.writer(fh).writerows([YELLOW_COLUMNS[::-1], _row(1)[::-1]])
+    with pytest.raises(Exception):
+        read_csv_text(spark, path).collect()
