@@ -25,6 +25,7 @@ from farebox.plans.feed_quality import line_key
 from farebox.schemas import YELLOW_COLUMNS, YELLOW_TEXT_SCHEMA
 from farebox.session import sql_settings
 from farebox.sinks.tables import publish_table
+from farebox.sources.files import last_name
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,6 +41,8 @@ def _as_wall_clock(instant: F.Column) -> F.Column:
 
 #: Spark skips files much older than the newest one seen unless this age is long.
 ANY_AGE = "36500d"
+#: Most file bytes of one micro-batch, so that its tasks do not grow with what has piled up.
+BATCH_BYTES = 1 << 30
 
 
 def yellow_text_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,15 +50,20 @@ def yellow_text_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
     The schema is fixed (a stream cannot infer one per file); ``enforceSchema``
     off makes a file whose header disagrees with it fail instead of binding
-    values to the wrong columns.
+    values to the wrong columns. A large file can arrive as a folder of its name with
+    its parts, which many tasks then read.
     """
     reader = (spark.readStream.schema(YELLOW_TEXT_SCHEMA).option("header", True)
               .option("enforceSchema", False).option("escape", '"')
-              .option("mode", "FAILFAST").option("maxFileAge", ANY_AGE))
+              .option("mode", "FAILFAST").option("maxFileAge", ANY_AGE).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     df = reader.csv(landing)
-    return df.select(F.col("_metadata.file_name").alias("source_file"),
+    path = F.col("_metadata.file_path")
+    folder = last_name(F.regexp_extract(path, "^(.*)/[^/]*$", 1))
+    return df.select(F.when(folder == landing.rstrip("/").rsplit("/", 1)[-1], last_name(path)).otherwise(folder).alias("source_file"),
                      *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in YELLOW_COLUMNS])
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.streaming import ingest
-from tests.test_loads import write_month
+from tests.test_loads import write_month, write_parts
 
 
 @pytest.fixture()
@@ -87,3 +87,13 @@ def test_windowed_pickups_drop_rows_later_than_the_watermark(spark, tmp_path):
     at = lambda hour, minute: dt.datetime(2025, 11, 3, hour, minute)
     out = {(r.window_start, r.window_end, r.pickups) for r in ingest.window_counts(spark, target).collect()}
     assert out == {(at(10, 0), at(10, 15), 3), (at(10, 15), at(10, 30), 1), (at(13, 0), at(13, 15), 1), (at(16, 0), at(16, 15), 1), (far, far + dt.timedelta(minutes=15), 2)}
+
+
+def test_a_month_can_arrive_in_parts(spark, tmp_path):
+    landing, target = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(landing)
+    write_parts(landing, "2021-04", [20, 30])
+    write_month(landing, "2021-05", 10)
+    ingest.load_new_files(spark, landing, target, str(tmp_path / "ckpt"))
+    counts = {r.source_file: r["count"] for r in spark.read.parquet(target).groupBy("source_file").count().collect()}
+    assert counts == {"yellow_tripdata_2021-04.csv.gz": 50, "yellow_tripdata_2021-05.csv.gz": 10}
