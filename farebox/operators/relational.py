@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Largest lookup (in rows) that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Tasks that get the rows of one reading task when rows are dealt by their keys.
+SHARES = 8
+
 
 def ts_literal(text: str) -> Column:
     """A zoneless timestamp literal from ``YYYY-MM-DD[ HH:MM:SS]`` text."""
@@ -55,6 +58,16 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(col)
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to ``SHARES`` tasks for each one that reads it, so a task's share does not grow with the input.
+
+    Meant for grouping rows that are nearly all distinct: combining them where they are read
+    would only fill memory.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, SHARES * df.rdd.getNumPartitions())
+    return df.repartition(tasks, *keys)
+
+
 def checked_broadcast(small: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``small`` for broadcast when it has at most ``limit_rows`` rows.
 

@@ -12,16 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.casting import type_yellow, untypeable
+from farebox.functions.casting import type_yellow, typed_value, untypeable
 from farebox.functions.nulls import normalize_nulls, null_if_token
-from farebox.operators.relational import money_sum
+from farebox.operators.relational import dealt, money_sum
 from farebox.plans import tables
 from farebox.plans.yellow_reports import typed_sql
 from farebox.schemas import NULL_TOKENS, YELLOW_COLUMNS, YELLOW_NON_TIME_COLUMNS, YELLOW_TIME_COLUMNS, YELLOW_TYPES
-from farebox.session import work_folder
+from farebox.session import materialize, sql_settings, work_folder
 from farebox.sinks.tables import write_parquet
 from farebox.sources.files import numbered_lines
 
+#: How many numbers stand for the keys of lines in a first, rough comparison.
+KEY_SLOTS = 1 << 22
 LOADED_MONTH_FILES = tuple(f"yellow_tripdata_2021-{m:02d}.csv.gz" for m in range(1, 6))
 
 
@@ -40,8 +42,11 @@ def line_key(columns=YELLOW_COLUMNS) -> F.Column:
 
 
 def distinct_trips(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The named columns, typed leniently, of every trip once; lines with equal texts are one trip."""
-    texts = lines.select(line_key().alias("k"), *columns).distinct()
+    """The named columns, typed leniently, of every trip once; lines with equal texts are one trip.
+
+    Lines are dealt by their keys before they are compared, since nearly all differ.
+    """
+    texts = dealt(lines.select(line_key().alias("k"), *columns), "k").distinct()
     return type_yellow(texts.drop("k"), strict=False)
 
 
@@ -78,6 +83,32 @@ def first_bad_value(lines: DataFrame) -> tuple[F.Column, F.Column]:
     return bad_column, bad_value
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines typed leniently, with the first bad column and its text; ``line`` holds the fields of a bad line as they came.
+
+    Each field is typed once, in a projection of its own that the checks then refer to.
+    """
+    others = [c for c in lines.columns if c not in YELLOW_COLUMNS]
+    kinds = {c: YELLOW_TYPES[c] for c in YELLOW_COLUMNS}
+    texts = lines.select("*", *[null_if_token(c).alias(f"_text_{c}") for c in kinds])
+    values = texts.select("*", *[typed_value(F.col(f"_text_{c}"), kind).alias(f"_value_{c}") for c, kind in kinds.items()])
+    bad = {c: F.col(f"_text_{c}").isNotNull() & F.col(f"_value_{c}").isNull() for c in kinds}
+    found = values.withColumn("bad_column", F.coalesce(*[F.when(flag, F.lit(c)) for c, flag in bad.items()]))
+    is_bad = F.col("bad_column").isNotNull()
+    return found.select(*others, *[F.col(f"_value_{c}").alias(c) for c in kinds], "bad_column",
+                        F.when(is_bad, F.coalesce(*[F.when(F.col("bad_column") == c, F.col(c)) for c in kinds])).alias("bad_value"),
+                        F.when(is_bad, F.struct(*YELLOW_COLUMNS)).alias("line"))
+
+
+def store_checked(lines: DataFrame) -> DataFrame:
+    """:func:`checked_lines`, stored, so that what follows does not type them again.
+
+    Java leaves methods of over 8,000 bytes uncompiled; beyond that Spark shall split the code for so many fields.
+    """
+    with sql_settings(lines.sparkSession, spark__sql__codegen__hugeMethodLimit="8000"):
+        return materialize(checked_lines(lines), "checked-lines")
+
+
 def bad_lines(numbered: DataFrame) -> DataFrame:
     """Lines holding a value that cannot be typed: file, line number, first bad column and its text."""
     bad_column, bad_value = first_bad_value(numbered)
@@ -87,21 +118,18 @@ def bad_lines(numbered: DataFrame) -> DataFrame:
 
 
 def split_typeable(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed good lines, quarantined bad lines) from numbered feed lines."""
-    bad_column, bad_value = first_bad_value(numbered)
-    tagged = numbered.select("*", bad_column.alias("bad_column"), bad_value.alias("bad_value"))
-    good = type_yellow(tagged.where(F.col("bad_column").isNull()).drop("bad_column", "bad_value"),
-                       strict=False, order=["source_file", "index"])
-    bad = tagged.where(F.col("bad_column").isNotNull()).select(
-        "source_file", F.col("index").alias("line_index"), "bad_column", "bad_value",
-        *[F.col(c) for c in YELLOW_COLUMNS])
+    """(typed good lines, quarantined bad lines) from numbered feed lines, which are read and typed once for both."""
+    checked = store_checked(numbered)
+    good = checked.where(F.col("bad_column").isNull()).select("source_file", "index", *YELLOW_COLUMNS)
+    bad = checked.where(F.col("bad_column").isNotNull()).select(
+        "source_file", F.col("index").alias("line_index"), "bad_column", "bad_value", "line.*")
     return good, bad
 
 
 def quarantine_load(lines: DataFrame, trips_path: str, quarantine_path: str) -> dict[str, int]:
     """Write typeable lines to the trip table and the others, with their reason, to quarantine.
 
-    Lines read are counted while the trip table is written (an observed metric
+    Lines read are counted while they are typed (an observed metric
     on the unfiltered lines), so counting costs no extra pass. Returns the
     counts read, stored and quarantined; stored plus quarantined must equal
     read or the job fails.
@@ -109,8 +137,7 @@ def quarantine_load(lines: DataFrame, trips_path: str, quarantine_path: str) ->
     spark = lines.sparkSession
     numbered = row_ordinal(lines)
     observed = Observation(f"lines_read_{uuid.uuid4().hex}")
-    good, _ = split_typeable(numbered.observe(observed, F.count(F.lit(1)).alias("n")))
-    _, bad = split_typeable(numbered)
+    good, bad = split_typeable(numbered.observe(observed, F.count(F.lit(1)).alias("n")))
     write_parquet(good, trips_path)
     write_parquet(bad, quarantine_path)
     read = int(observed.get["n"])
@@ -143,12 +170,17 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
 
     Only a line's 16-byte key and its file names are grouped, combined map-side; the
     text is fetched for the lines found. A line in several later files has a row for each.
+    The keys found are first reduced to short numbers, at most ``KEY_SLOTS``, which every task
+    gets: lines without such a number are left where they are, the others meet the whole keys.
     """
     part = lambda group: F.regexp_extract("source_file", r"(\d{4})-(\d{2})", group).try_cast("int")
     keyed = lines.select(line_key().alias("k"), F.struct((part(1) * 12 + part(2)).alias("month"), "source_file").alias("file"))
     files = (keyed.where("file.month IS NOT NULL").groupBy("k").agg(F.sort_array(F.collect_set("file")).alias("files"))
              .where(F.element_at("files", -1)["month"] > F.col("files")[0]["month"]))
-    text = (lines.withColumn("k", line_key()).join(files.select("k"), "k", "left_semi")
+    files = materialize(files, "redelivered")
+    slot = F.pmod("k.h1", F.lit(KEY_SLOTS)).cast("int").alias("slot")
+    near = lines.withColumn("k", line_key()).select("*", slot).join(F.broadcast(files.select(slot).distinct()), "slot", "left_semi")
+    text = (near.join(files.select("k"), "k", "left_semi")
             .groupBy("k").agg(F.first(F.struct(*YELLOW_COLUMNS)).alias("line")))
     later = files.select("k", F.col("files")[0].alias("first"), F.explode("files").alias("later")).where("later.month > first.month")
     return later.join(text, "k").select("line.*", F.col("first.source_file").alias("first_file"), F.col("later.source_file").alias("later_file"),

@@ -78,3 +78,9 @@ def test_reports_ignore_the_shuffle_partition_count(spark, sf):
         assert _rows(yellow_reports.run_monthly_trip_summary(spark, sf)) == a
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_dealt_rows_go_to_more_tasks_the_more_are_read(spark):
+    from farebox.operators.relational import SHARES, dealt
+    few, many = (dealt(spark.range(0, 1000, 1, n), "id") for n in (1, 20))
+    assert many.rdd.getNumPartitions() == 20 * SHARES > few.rdd.getNumPartitions() and many.distinct().count() == 1000
