@@ -38,3 +38,12 @@ def test_only_fitting_names_are_stored(spark):
         stored = table_round_trip(zones)
         assert stored.dtypes == [("id", "int"), ("name", "string")]
         assert {(r.id, r.name.rstrip() if r.id == 6 else r.name) for r in stored.collect()} == want
+
+
+def test_rough_comparison_of_keys_never_decides(spark, monkeypatch):
+    """With one number for all keys every line passes the first comparison, and the result stays the same."""
+    fields = lambda i: [str(i)] * len(YELLOW_COLUMNS)
+    rows = [(f"yellow_tripdata_2021-{m:02d}.csv.gz", *fields(i)) for m, lines in ((1, (1, 2, 3)), (2, (3, 4)), (3, (3, 5))) for i in lines]
+    lines = spark.createDataFrame(rows, "source_file string, " + ", ".join(f"{c} string" for c in YELLOW_COLUMNS))
+    monkeypatch.setattr("farebox.plans.feed_quality.KEY_SLOTS", 1)
+    assert sorted((r.VendorID, r.later_file[16:23], r.months_apart) for r in redelivered_lines(lines).collect()) == [("3", "2021-02", 1), ("3", "2021-03", 2)]
