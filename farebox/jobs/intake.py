@@ -19,12 +19,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.casting import type_yellow
+from farebox.operators.relational import dealt
 from farebox.plans import tables
-from farebox.plans.feed_quality import first_bad_value
+from farebox.plans.feed_quality import store_checked
 from farebox.plans.yellow_reports import NULL_SPELLINGS_SQL, typed_sql
 from farebox.schemas import YELLOW_COLUMNS, YELLOW_TYPES
-from farebox.session import materialize
+from farebox.session import materialize, work_folder
 from farebox.sinks.tables import append_table
 
 COUNTS = ("lines_read", "bad_lines", "known_lines", "added_trips", "repeated_lines", "trips_stored")
@@ -54,22 +54,23 @@ def _trip_key(seed: int) -> Column:
 def take_in(lines: DataFrame, feed: str, file: str) -> None:
     """Take in the text ``lines`` of one monthly ``file``, unless the feed already holds that file.
 
-    Equal trips of the file are counted together before they meet the stored ones, of which
-    only the keys are read.
+    Each line is read and typed once. Equal trips of the file are counted together before they
+    meet the stored ones, of which only the keys are read.
     """
     spark = lines.sparkSession
     files = spark.table(f"{feed}_files")
     if files.where(F.col("source_file") == file).limit(1).count():
         return
     intake = uuid.uuid4().hex
-    bad_column, bad_value = first_bad_value(lines)
-    checked = lines.select(F.lit(intake).alias("intake"), F.lit(file).alias("source_file"), bad_column.alias("bad_column"), bad_value.alias("bad_value"), *YELLOW_COLUMNS)
-    append_table(checked.where("bad_column is not null"), f"{feed}_quarantine")
+    checked = store_checked(lines.select(*YELLOW_COLUMNS))
+    bad = checked.where("bad_column is not null")
+    append_table(bad.select(F.lit(intake).alias("intake"), F.lit(file).alias("source_file"), "bad_column", "bad_value", "line.*"), f"{feed}_quarantine")
 
-    good = type_yellow(checked.where("bad_column is null").select(*YELLOW_COLUMNS), strict=False)
-    trips = good.groupBy(*YELLOW_COLUMNS).agg(F.count("*").alias("lines")).select("*", _trip_key(1).alias("key_1"), _trip_key(2).alias("key_2"))
+    keys = ["key_1", "key_2"]
+    good = checked.where("bad_column is null").select(*YELLOW_COLUMNS, _trip_key(1).alias("key_1"), _trip_key(2).alias("key_2"))
+    trips = dealt(good, *keys).groupBy(*keys, *YELLOW_COLUMNS).agg(F.count("*").alias("lines"))
     stored = finished_rows(spark, feed, "trips").select("key_1", "key_2", F.lit(True).alias("known"))
-    found = materialize(trips.join(stored, ["key_1", "key_2"], "left"), "intake")
+    found = materialize(trips.join(stored, keys, "left"), "intake")
     append_table(found.where("known is null").withColumn("intake", F.lit(intake)), f"{feed}_trips")
 
     total = lambda value: F.coalesce(F.sum(value), F.lit(0))
@@ -86,9 +87,15 @@ def take_in(lines: DataFrame, feed: str, file: str) -> None:
 
 
 def take_in_months(lines: DataFrame, feed: str) -> DataFrame:
-    """Take in all files of ``lines`` by the month in their names; return the counts of every file of the feed."""
+    """Take in all files of ``lines`` by the month in their names; return the counts of every file of the feed.
+
+    The lines are first stored file by file, so that no intake reads those of other files.
+    """
     spark = lines.sparkSession
     create_feed(spark, feed)
+    landing = work_folder(spark, "landing")
+    lines.write.partitionBy("source_file").parquet(landing)
+    lines = spark.read.schema(lines.schema).parquet(landing)
     month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
     for row in lines.select(month.alias("month"), "source_file").distinct().orderBy("month", "source_file").collect():  # one row a file
         take_in(lines.where(F.col("source_file") == row.source_file), feed, row.source_file)
