@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import checked_broadcast
+from farebox.operators.relational import checked_broadcast, dealt
 from farebox.plans import tables
 from farebox.plans.yellow_reports import NULL_SPELLINGS_SQL, typed_sql
 from farebox.schemas import YELLOW_COLUMNS
@@ -22,14 +22,15 @@ COLUMNS = (
 def unify_trips(yellow: DataFrame, green: DataFrame, zones: DataFrame) -> DataFrame:
     """The distinct trips of both fleets with zone names; a NULL equals a NULL.
 
-    Rows are made distinct before the names are joined, so repeated deliveries never reach the
-    join, and by all columns, so no single value can gather many rows in one task. Only one
+    Rows are dealt by all their columns and made distinct before the names are joined, so repeated deliveries never reach the
+    join, and no single value can gather many rows in one task. Only one
     name of a repeated zone id is used, the first in order.
     """
     own_times = lambda df, prefix: df.withColumnsRenamed({f"{prefix}_pickup_datetime": "pickup_datetime", f"{prefix}_dropoff_datetime": "dropoff_datetime"})
     feeds = [own_times(yellow, "tpep").withColumn("fleet", F.lit("yellow")), own_times(green, "lpep").withColumn("fleet", F.lit("green"))]
     stored = [c for c in COLUMNS if c not in ("pickup_zone", "dropoff_zone")]
-    both = feeds[0].drop("source_file").unionByName(feeds[1], allowMissingColumns=True).select(*stored).distinct()
+    both = feeds[0].drop("source_file").unionByName(feeds[1], allowMissingColumns=True).select(*stored)
+    both = dealt(both, *stored).distinct()
     names = zones.groupBy("LocationID").agg(F.min("Zone").alias("zone"))
     for key, name in (("PULocationID", "pickup_zone"), ("DOLocationID", "dropoff_zone")):
         both = both.join(checked_broadcast(names.select(F.col("LocationID").alias(key), F.col("zone").alias(name))), key, "left")
