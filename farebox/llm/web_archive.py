@@ -9,6 +9,9 @@ the start, end and SHA-256 of each record that begins there. Each further level
 the audit goes down level by level and only looks below ranges whose hashes differ. Records
 that are whole but moved, as behind a lost one, are no damage.
 
+Files can be compressed; offsets are then those of the unpacked bytes, and records that damage
+keeps from being unpacked are missing.
+
 Defined results for odd input: null columns of a page become empty fields and bodies, and
 line breaks within a URL become spaces; repeated pages are records of their own, with the
 same record id; empty archives have no root and are equal.
@@ -46,16 +49,22 @@ def page_records(pages: DataFrame, records_per_file: int = 1000, captured: Colum
     return pages.select(file.alias("file"), row.alias("row"), F.col(url).alias("url"), record.alias("record"))
 
 
-def write_archive(records: DataFrame, folder: str) -> None:
-    """Write each ``file`` of the records as one WARC file below the new ``folder``, in the order of their rows."""
+def write_archive(records: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write each ``file`` of the records as one WARC file below the new ``folder``, in the order of their rows.
+
+    With the ``compression`` "gzip" an archive of web pages takes a fraction of the space.
+    """
     lines = records.sortWithinPartitions("file", "row")
     # The text writer ends each row with a line feed, the last byte of a record.
-    lines.select("file", F.expr("substring(record, 1, length(record) - 1)").alias("value")).write.partitionBy("file").option("lineSep", "\n").text(folder)
+    lines.select("file", F.expr("substring(record, 1, length(record) - 1)").alias("value")).write.partitionBy("file").option("lineSep", "\n").option("compression", compression).text(folder)
 
 
 def read_fixity(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, ``start``, ``end``, ``place``, ``id`` and SHA-256 ``hash`` of each record in the files, and of any bytes before the first one."""
-    parts = (spark.read.option("lineSep", FIRST_LINE).option("recursiveFileLookup", True).text(folder)
+    """``file``, ``start``, ``end``, ``place``, ``id`` and SHA-256 ``hash`` of each record in the files, and of any bytes before the first one.
+
+    A damaged compressed file is read as far as it can be unpacked.
+    """
+    parts = (spark.read.option("lineSep", FIRST_LINE).option("ignoreCorruptFiles", True).option("recursiveFileLookup", True).text(folder)
              .select(F.regexp_extract("_metadata.file_path", r"/file=(\d+)/", 1).cast("long").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("row"), F.octet_length("value").cast("long").alias("n"),
                      F.regexp_extract("value", r"WARC-Record-ID: <([^>\r\n]*)>", 1).alias("id"), F.sha2(F.col("value").cast("binary"), 256).alias("hash")))

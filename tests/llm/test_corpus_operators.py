@@ -1,6 +1,7 @@
 """Corpus operators against plain versions on small, made-up documents with odd rows."""
 
 import collections
+import gzip
 import hashlib
 import math
 import os
@@ -220,6 +221,41 @@ def test_archive_audit_finds_the_damage(spark, archive, tmp_path):
     assert sorted(r.fault for r in web_archive.audit_replica(spark, str(replica), str(folder)).collect()) == ["changed", "changed", "extra"]
 
 
+def test_audit_of_compressed_files(spark, archive, tmp_path):
+    """Made-up damage to packed files: a changed record, and a file cut in the middle."""
+    folder, files = archive
+    want, packed, replica = set(), tmp_path / "packed", tmp_path / "replica"
+    for (name, data), fault in zip(sorted(files.items()), ("changed", "cut", None, None)):
+        number, spans = int(str(name).split("=")[1].split("/")[0]), _spans(data)
+        for root in (packed, replica):
+            (root / name).parent.mkdir(parents=True)
+        (packed / f"{name}.gz").write_bytes(gzip.compress(data))
+        if fault == "changed":
+            start, end = spans[3]
+            data = data[:end - 5] + b"?" + data[end - 4:]
+            want.add((number, start, end, fault))
+        stored = gzip.compress(data)
+        (replica / f"{name}.gz").write_bytes(stored[:len(stored) // 2] if fault == "cut" else stored)
+        if fault == "cut":
+            cut_file, cut_spans = number, spans
+    assert web_archive.audit_replica(spark, str(folder), str(packed)).count() == 0
+    found = {tuple(r) for r in web_archive.audit_replica(spark, str(packed), str(replica)).collect()}
+    lost = {r for r in found if r[0] == cut_file}
+    assert found - lost == want
+    assert lost and (cut_file, *cut_spans[-1], "missing") in lost and (cut_file, *cut_spans[0], "missing") not in lost
+
+
+def test_compressed_archive_is_smaller(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", "<p>made up</p>" * 500) for i in range(50)], "page_id long, url string, html string")
+    records = web_archive.page_records(pages, captured=F.lit("2021-01-01 00:00:00").cast("timestamp"))
+    size = {}
+    for kind in ("none", "gzip"):
+        web_archive.write_archive(records, str(tmp_path / kind), kind)
+        size[kind] = sum(p.stat().st_size for p in (tmp_path / kind).glob("file=*/part-*"))
+    assert size["gzip"] * 5 < size["none"]
+    assert web_archive.audit_replica(spark, str(tmp_path / "none"), str(tmp_path / "gzip")).count() == 0
+
+
 def test_empty_archives_are_equal(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     web_archive.write_archive(web_archive.page_records(pages), str(tmp_path / "none"))
