@@ -70,6 +70,15 @@ def typed_value(col: Column | str, kind: str) -> Column:
     raise ValueError(f"unsupported column kind: {kind}")
 
 
+def _typed_apart(text: Column, kind: str) -> Column:
+    """Like :func:`typed_value`, but keeps the projection it is in out of the code that Spark writes for a whole stage.
+
+    Any higher-order function does that. Together with the strict checks that code would pass
+    the 8,000 bytes up to which Java compiles a method, and typing would take several times as long.
+    """
+    return text if kind == "string" else F.transform(F.array(text), lambda t: typed_value(t, kind))[0]
+
+
 def strict_value(col: Column | str, kind: str, name: str) -> Column:
     """Like :func:`typed_value` but fails the query on text that cannot be typed."""
     text = _text(col)
@@ -110,7 +119,8 @@ def type_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True,
     passthrough = [F.col(c) for c in df.columns if kinds[c] is None]
     texts = df.select(*passthrough, *[
         (null_if_token(c) if normalize else F.col(c)).alias(text_name[c]) for c in targets])
-    values = texts.select("*", *[typed_value(F.col(text_name[c]), kinds[c]).alias(value_name[c]) for c in targets])
+    apart = targets[0] if strict else None
+    values = texts.select("*", *[(_typed_apart if c == apart else typed_value)(F.col(text_name[c]), kinds[c]).alias(value_name[c]) for c in targets])
     out = []
     for c in df.columns:
         if kinds[c] is None:

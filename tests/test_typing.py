@@ -82,3 +82,11 @@ def test_quarantine_reports_the_first_bad_field_in_file_order(spark, tmp_path):
     good, quarantined = split_typeable(numbered)
     assert good.count() == 2 and quarantined.count() == 2
     assert {r.VendorID for r in good.collect()} == {1, None}
+
+
+def test_strict_typing_stays_out_of_whole_stage_code(spark):
+    """Typing all fields in one stage's code makes a method too long for Java to compile."""
+    lines = spark.createDataFrame([["1"] * len(YELLOW_COLUMNS)], ", ".join(f"{c} string" for c in YELLOW_COLUMNS))
+    plan = type_yellow(lines, strict=True)._jdf.queryExecution().executedPlan().toString()
+    typing = [line for line in plan.splitlines() if "Project" in line and "RLIKE" in line]
+    assert typing and not any("*(" in line for line in typing)
