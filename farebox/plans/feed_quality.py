@@ -168,23 +168,22 @@ def duplicate_trip_rows(lines: DataFrame) -> DataFrame:
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """Lines that a later monthly file holds again, with both files and the months between them.
 
-    Only a line's 16-byte key and its file names are grouped, combined map-side; the
-    text is fetched for the lines found. A line in several later files has a row for each.
+    Of most lines only the 16-byte key is grouped, with its first and last month, combined map-side; the
+    text and the files are fetched for the lines found. A line in several later files has a row for each.
     The keys found are first reduced to short numbers, at most ``KEY_SLOTS``, which every task
     gets: lines without such a number are left where they are, the others meet the whole keys.
     """
     part = lambda group: F.regexp_extract("source_file", r"(\d{4})-(\d{2})", group).try_cast("int")
-    keyed = lines.select(line_key().alias("k"), F.struct((part(1) * 12 + part(2)).alias("month"), "source_file").alias("file"))
-    files = (keyed.where("file.month IS NOT NULL").groupBy("k").agg(F.sort_array(F.collect_set("file")).alias("files"))
-             .where(F.element_at("files", -1)["month"] > F.col("files")[0]["month"]))
-    files = materialize(files, "redelivered")
+    keyed = lines.withColumns({"k": line_key(), "month": part(1) * 12 + part(2)}).where("month IS NOT NULL")
+    months = keyed.groupBy("k").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    keys = materialize(months.where("last > first").select("k"), "redelivered")
     slot = F.pmod("k.h1", F.lit(KEY_SLOTS)).cast("int").alias("slot")
-    near = lines.withColumn("k", line_key()).select("*", slot).join(F.broadcast(files.select(slot).distinct()), "slot", "left_semi")
-    text = (near.join(files.select("k"), "k", "left_semi")
-            .groupBy("k").agg(F.first(F.struct(*YELLOW_COLUMNS)).alias("line")))
-    later = files.select("k", F.col("files")[0].alias("first"), F.explode("files").alias("later")).where("later.month > first.month")
-    return later.join(text, "k").select("line.*", F.col("first.source_file").alias("first_file"), F.col("later.source_file").alias("later_file"),
-                                        (F.col("later.month") - F.col("first.month")).alias("months_apart"))
+    near = keyed.select("*", slot).join(F.broadcast(keys.select(slot).distinct()), "slot", "left_semi")
+    found = near.join(keys, "k", "left_semi").groupBy("k").agg(
+        F.sort_array(F.collect_set(F.struct("month", "source_file"))).alias("files"), F.first(F.struct(*YELLOW_COLUMNS)).alias("line"))
+    later = found.select("line", F.col("files")[0].alias("first"), F.explode("files").alias("later")).where("later.month > first.month")
+    return later.select("line.*", F.col("first.source_file").alias("first_file"), F.col("later.source_file").alias("later_file"),
+                        (F.col("later.month") - F.col("first.month")).alias("months_apart"))
 
 
 def pickup_month_restatements(lines: DataFrame) -> DataFrame:
