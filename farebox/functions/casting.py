@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from farebox.functions.nulls import null_if_token
 from farebox.schemas import YELLOW_TYPES
 
-# Wide enough for any integer code or money value in the feed, with room for
-# fractional digits so that a fraction can be detected rather than truncated.
-_DECIMAL = "decimal(38,10)"
-
 # Spark's casts also accept dates as times, years as dates and letters after numbers.
 _WHOLE = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|^\s*[+-]?(?i:inf|infinity)\s*$"
@@ -38,12 +34,12 @@ def _text(col: Column | str) -> Column:
 def integer_value(col: Column | str) -> Column:
     """Integer code as BIGINT, NULL when the text is not a whole number.
 
-    The text is read as a wide decimal, so ``1`` and ``1.0`` give 1 while ``1.5``
-    is detected rather than truncated; a whole number beyond BIGINT gives NULL. (A direct ``try_cast`` to BIGINT is
-    several times slower here, as it fails on every ``1.0``.)
+    ``1`` and ``1.0`` give 1 while ``1.5`` is detected rather than truncated; a whole number
+    beyond BIGINT gives NULL. Only the text before the point is cast, as a ``try_cast`` of
+    ``1.0`` to BIGINT fails, which takes several times as long.
     """
     text = _text(col)
-    return F.when(text.rlike(_WHOLE), text.try_cast(_DECIMAL).try_cast("bigint"))
+    return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def double_value(col: Column | str) -> Column:
@@ -70,13 +66,28 @@ def typed_value(col: Column | str, kind: str) -> Column:
     raise ValueError(f"unsupported column kind: {kind}")
 
 
-def _typed_apart(text: Column, kind: str) -> Column:
-    """Like :func:`typed_value`, but keeps the projection it is in out of the code that Spark writes for a whole stage.
+def _checked_value(text: Column, kind: str, name: str, apart: bool) -> Column:
+    """The value of a named text column; text that cannot be typed fails the query.
+
+    Spark's cast reads text as the pattern for numbers does if it has no outer blanks, ends in a
+    digit or point and is not hexadecimal, so most numbers need not be matched with the pattern.
 
-    Any higher-order function does that. Together with the strict checks that code would pass
-    the 8,000 bytes up to which Java compiles a method, and typing would take several times as long.
+    ``apart`` keeps the projection out of the code that Spark writes for a whole stage, as any
+    higher-order function does. With the checks of many columns that code would pass the 8,000 bytes
+    up to which Java compiles a method, and typing would take several times as long.
     """
-    return text if kind == "string" else F.transform(F.array(text), lambda t: typed_value(t, kind))[0]
+    if kind == "string":
+        return text
+
+    def typed(t: Column) -> Column:
+        if kind != "double":
+            return typed_value(t, kind)
+        plain = (t >= "!") & F.substring(t, -1, 1).between("!", "9") & ~F.contains(t, F.lit("x")) & ~F.contains(t, F.lit("X"))
+        return F.when(plain | t.rlike(_NUMBER), t.try_cast("double"))
+
+    value = F.transform(F.array(text), typed)[0] if apart else typed(text)
+    message = F.concat(F.lit(f"cannot type column {name} as {kind}: '"), text, F.lit("'"))
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
 
 
 def strict_value(col: Column | str, kind: str, name: str) -> Column:
@@ -105,9 +116,9 @@ def type_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True,
     Columns are matched by name (case-insensitively, as Spark resolves names), so a
     file whose header lists the columns in another order types correctly.
 
-    The work is laid out in stacked projections (null spellings, then values,
-    then the strict check) so each field's text is normalised once and every
-    later step refers to it by name; plans stay small and nothing is computed twice.
+    The work is laid out in stacked projections (null spellings, then values) so
+    each field's text is normalised once and the later step refers to it by name;
+    plans stay small and nothing is computed twice.
     """
     lookup = {k.lower(): v for k, v in types.items()}
     kinds = {c: lookup.get(c.lower()) for c in df.columns}
@@ -115,23 +126,18 @@ def type_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True,
     if not targets:
         return df
     text_name = {c: f"__text_{i}" for i, c in enumerate(targets)}
-    value_name = {c: f"__value_{i}" for i, c in enumerate(targets)}
     passthrough = [F.col(c) for c in df.columns if kinds[c] is None]
     texts = df.select(*passthrough, *[
         (null_if_token(c) if normalize else F.col(c)).alias(text_name[c]) for c in targets])
-    apart = targets[0] if strict else None
-    values = texts.select("*", *[(_typed_apart if c == apart else typed_value)(F.col(text_name[c]), kinds[c]).alias(value_name[c]) for c in targets])
     out = []
     for c in df.columns:
         if kinds[c] is None:
             out.append(F.col(c))
             continue
-        text, value = F.col(text_name[c]), F.col(value_name[c])
-        if strict and kinds[c] != "string":
-            message = F.concat(F.lit(f"cannot type column {c} as {kinds[c]}: '"), text, F.lit("'"))
-            value = F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+        text = F.col(text_name[c])
+        value = _checked_value(text, kinds[c], c, apart=c == targets[0]) if strict else typed_value(text, kinds[c])
         out.append(value.alias(c))
-    return values.select(*out)
+    return texts.select(*out)
 
 
 def type_yellow(df: DataFrame, strict: bool = True, order: Iterable[str] | None = None) -> DataFrame:

@@ -58,12 +58,19 @@ def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[st
 
 def last_name(path: Column) -> Column:
     """The file or folder name at the end of a path as Spark reports it, where blanks and the like are escaped."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    # This runs for every line, and decoding takes far longer than a look for what needs it.
+    return F.when(F.contains(name, F.lit("%")), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
+def folder_of(path: Column) -> Column:
+    """The path of the folder around a file, empty if the path names none."""
+    return path.substr(F.lit(1), F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def delivered_file(path: Column, names: Sequence[str]) -> Column:
     """The delivered file that a scanned one belongs to: the folder around it if that has one of the ``names``, else the file itself."""
-    folder = F.regexp_extract(path, "^(.*)/[^/]*$", 1)
+    folder = folder_of(path)
     return F.when(last_name(folder).isin(list(names)), folder).otherwise(path)
 
 
@@ -253,6 +260,7 @@ __all__ = [
     "MONTH_FILE",
     "apply_types",
     "delivered_file",
+    "folder_of",
     "infer_types",
     "last_name",
     "month_of_file",

@@ -25,7 +25,7 @@ from farebox.plans.feed_quality import line_key
 from farebox.schemas import YELLOW_COLUMNS, YELLOW_TEXT_SCHEMA
 from farebox.session import sql_settings
 from farebox.sinks.tables import publish_table
-from farebox.sources.files import last_name
+from farebox.sources.files import folder_of, last_name
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,7 +62,7 @@ def yellow_text_stream(spark: SparkSession, landing: str, max_files_per_trigger:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     df = reader.csv(landing)
     path = F.col("_metadata.file_path")
-    folder = last_name(F.regexp_extract(path, "^(.*)/[^/]*$", 1))
+    folder = last_name(folder_of(path))
     return df.select(F.when(folder == landing.rstrip("/").rsplit("/", 1)[-1], last_name(path)).otherwise(folder).alias("source_file"),
                      *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in YELLOW_COLUMNS])
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
-from farebox.functions.casting import type_yellow
+from farebox.functions.casting import integer_value, type_yellow
 from farebox.functions.nulls import normalize_nulls
 from farebox.schemas import NULL_TOKENS, YELLOW_COLUMNS
 
@@ -90,3 +90,23 @@ def test_strict_typing_stays_out_of_whole_stage_code(spark):
     plan = type_yellow(lines, strict=True)._jdf.queryExecution().executedPlan().toString()
     typing = [line for line in plan.splitlines() if "Project" in line and "RLIKE" in line]
     assert typing and not any("*(" in line for line in typing)
+
+
+def test_strict_and_lenient_typing_read_the_same_numbers(spark):
+    """Numbers that are told without the pattern are just those that match it."""
+    texts = ["1", "-2.50", "+.5", "1.", "1e5", "1E-3", " 7 ", "\t8", "9\n", "inf", "-Infinity", "0x1p3", "0X1P3", "1d", "2F", "3D", "1e", ".", "-",
+             "5\x01", "\x015", "1,5", "5%", "१", "1_0", "--1", "1 2"]
+    for text in texts:
+        lines = spark.createDataFrame([("1", text)], "VendorID string, fare_amount string")
+        value = type_yellow(lines, strict=False).first().fare_amount
+        if value is None:
+            with pytest.raises(Exception, match="cannot type column fare_amount"):
+                type_yellow(lines, strict=True).collect()
+        else:
+            assert type_yellow(lines, strict=True).first().fare_amount == value
+
+
+def test_whole_numbers_keep_every_digit(spark):
+    texts = ["9223372036854775807.0", "-9223372036854775808", "9223372036854775808", "007.", " +5.00 ", "1.0e1"]
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select(integer_value("t").alias("v")).collect()
+    assert [r.v for r in read] == [9223372036854775807, -9223372036854775808, None, 7, 5, None]
